@@ -1,0 +1,41 @@
+"""Where the jobs put what they write."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from pollhouse.scratch import scratch_folder
+
+
+@dataclass(frozen=True)
+class Lake:
+    """The zones of one lakehouse, as folders below `root`."""
+
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Lake":
+        """The lake at `root`; without one, a trial lake that lives as long as the application."""
+        return cls(root or scratch_folder(spark))
+
+    def folder(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def quarantine(self, kind: str) -> str:
+        return self.folder(f"quarantine/{kind}")
+
+    @property
+    def landing(self) -> str:
+        return self.folder("landing")
+
+    @property
+    def trusted(self) -> str:
+        return self.folder("trusted")
+
+    @property
+    def curated(self) -> str:
+        return self.folder("curated")
+
+    @property
+    def warehouse(self) -> str:
+        return self.folder("warehouse")

@@ -1,0 +1,99 @@
+"""A Parquet table that can be merged into atomically, rewriting only the buckets concerned.
+
+A merge writes the new content of the touched buckets to a fresh folder and then appends a manifest
+that names the live folder of every bucket. Readers follow the last manifest, so a merge that stops
+anywhere leaves the old table or the new one, never a mixture.
+"""
+
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pollhouse.sources import storage
+
+BUCKETS = 256
+
+
+def id_ranges(column: str, ids_per_range: int = 65_536, buckets: int = BUCKETS) -> str:
+    """A bucketing that keeps neighbouring ids together, so that new ids touch few buckets."""
+    return f"pmod({column} div {ids_per_range}, {buckets})"
+
+
+class BucketedTable:
+    """`bucketing` is a SQL expression that maps each row to one of a fixed set of integers."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, bucketing: str):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self._bucketing = bucketing
+        self._manifests = storage.RecordLog(spark, f"{folder}/manifests")
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later merges do not change the returned rows."""
+        return self._read(self._live_folders(len(self._manifests)).values())
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self._commit(len(self._manifests), self._write(rows))
+
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        replace: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Exchange all stored rows whose keys occur in `changes`, which is read repeatedly.
+
+        They give way to `changes` itself or, if given, to `replace(those stored rows)`. The keys
+        must determine the bucket.
+        """
+        buckets = changes.select(F.expr(self._bucketing)).distinct().collect()
+        touched = {f"bucket={bucket}" for (bucket,) in buckets}
+        if not touched:
+            return
+        version = len(self._manifests)
+        live = self._live_folders(version)
+        stored = self._read(live[bucket] for bucket in touched & live.keys())
+        new = replace(stored.join(changes, list(keys), "left_semi")) if replace else changes
+        written = self._write(stored.join(changes, list(keys), "left_anti").unionByName(new))
+        untouched = {bucket: live[bucket] for bucket in live.keys() - touched}
+        self._commit(version, {**untouched, **written})
+
+    def superseded_folders(self) -> list[str]:
+        """The bucket folders that only earlier versions use, for a retention job to clear."""
+        version = len(self._manifests)
+        earlier = {
+            folder for number in range(1, version) for folder in self._live_folders(number).values()
+        }
+        unused = earlier - set(self._live_folders(version).values())
+        return [f"{self.folder}/{folder}" for folder in sorted(unused)]
+
+    def _live_folders(self, version: int) -> dict[str, str]:
+        if version == 0:
+            return {}
+        manifest = self._manifests.read(version - 1)
+        if manifest["bucketing"] != self._bucketing:
+            raise ValueError(f"{self.folder} is bucketed by {manifest['bucketing']}")
+        return manifest["buckets"]
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        written = f"data/{uuid.uuid4().hex}"
+        bucketed = rows.select(*self.schema.names, F.expr(self._bucketing).alias("bucket"))
+        # Rebalancing gathers small buckets into few files and spreads large ones over many tasks.
+        writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(f"{self.folder}/{written}")
+        buckets = storage.list_names(self.spark, f"{self.folder}/{written}")
+        return {bucket: f"{written}/{bucket}" for bucket in buckets}
+
+    def _commit(self, version: int, buckets: dict[str, str]) -> None:
+        self._manifests.write(version, {"bucketing": self._bucketing, "buckets": buckets})
