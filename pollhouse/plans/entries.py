@@ -188,8 +188,9 @@ def _member_texts() -> dict[str, Column]:
 
 
 def _survey_values() -> dict[str, Column]:
+    percents = F.coalesce(_field("Results"), F.parse_json(F.lit("{}")))
     results = F.transform(
-        F.map_entries(_field("Results").try_cast("map<string,string>")),
+        F.map_entries(percents.try_cast("map<string,string>")),
         lambda result: F.struct(
             as_id(result["key"]).alias("party_id"), as_number(result["value"]).alias(PERCENT)
         ),
@@ -228,7 +229,7 @@ def _survey_reason() -> Column:
         F.col(column).isNull() & ~F.is_variant_null(field) for column, field in dates.items()
     )
     return (
-        F.when(_field("Results").isNull() | (F.size(results) == 0), None)
+        F.when(F.size(results) == 0, None)
         .when(results.isNull() | has_bad_result, "bad_results")
         .when(any_of(field.isNull() for field in required), "missing_field")
         .when(any_of(F.col(column).isNull() for column in _INTEGER_FIELDS), "bad_integer")
