@@ -3,8 +3,8 @@
 Surveys report shares, not who switched. So flows are inferred by ecological regression: per
 parliament, find the transition matrix that best turns each survey's shares into the next one's,
 where row i tells which part of party i's support goes to each party. Rows are non-negative and sum
-to 1, and a penalty favours voters staying put where the data cannot tell. Sampling error passes for
-movement in both directions, so the net flows are more telling than the gross ones.
+to 1. Of explanations that fit alike, the one that moves the fewest voters wins. Sampling error
+passes for movement in both directions, so the net flows are more telling than the gross ones.
 """
 
 from collections.abc import Iterator
@@ -26,15 +26,17 @@ from pollhouse.sources.tables import read_table
 # parties. At most 200 can have as much, which bounds every ballot and every matrix.
 SMALLEST_PARTY = 0.005
 
-# The weight, in squared percentage points, of the assumption that voters stay with their party.
-LOYALTY = 100.0
+# The penalty per point of support that moves, against half the sum of squared errors. Being linear,
+# it prefers a direct flow to a detour through a third party. The ridge makes the best fit unique.
+MOVING_COST = 1.0
+_RIDGE = 1.0
 _MOST_STEPS = 20_000
 _TOLERANCE = 1e-9
 
 _PAIR = "parliament_id bigint, from_party_id bigint, to_party_id bigint, survey_pairs bigint"
 
 
-def voter_flows(surveys: DataFrame, loyalty: float = LOYALTY) -> DataFrame:
+def voter_flows(surveys: DataFrame, moving_cost: float = MOVING_COST) -> DataFrame:
     """Per parliament and two of its parties, the movement from the first to the second.
 
     `transition_share` is the part of the first party's support that goes to the second, and
@@ -55,7 +57,7 @@ def voter_flows(surveys: DataFrame, loyalty: float = LOYALTY) -> DataFrame:
     )
 
     def estimate(parliament: pa.Table) -> pa.Table:
-        return _estimate_flows(parliament, loyalty)
+        return _estimate_flows(parliament, moving_cost)
 
     return sums.groupBy("parliament_id").applyInArrow(
         estimate, f"{_PAIR}, transition_share double, flow_points double, net_points double"
@@ -98,18 +100,21 @@ def _product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _matrix_rows(parliament, parties, len(earlier), products)
 
 
-def _estimate_flows(sums: pa.Table, loyalty: float) -> pa.Table:
+def _estimate_flows(sums: pa.Table, moving_cost: float) -> pa.Table:
     parties, rows = np.unique(sums["from_party_id"].to_numpy(), return_inverse=True)
     columns = np.searchsorted(parties, sums["to_party_id"].to_numpy())
     alongside, across = np.zeros((2, len(parties), len(parties)))
     alongside[rows, columns] = sums["alongside"].to_numpy()
     across[rows, columns] = sums["across"].to_numpy()
-    staying = loyalty * np.eye(len(parties))
-    shares = _fit_transitions(alongside + staying, across + staying)
 
     # Every ballot lists the other parties and sums to 100.
     pairs = sums["survey_pairs"].to_numpy().max()
-    flows = shares * alongside.sum(axis=1, keepdims=True) / (100 * pairs)
+    support = alongside.sum(axis=1, keepdims=True) / (100 * pairs)
+    staying = np.eye(len(parties))
+    shares = _fit_transitions(
+        alongside + _RIDGE * staying, across + (_RIDGE + moving_cost * support) * staying
+    )
+    flows = shares * support
     estimates = {"transition_share": shares, "flow_points": flows, "net_points": flows - flows.T}
     rounded = {name: matrix.round(9) + 0.0 for name, matrix in estimates.items()}
     return pa.table(_matrix_rows(sums["parliament_id"][0].as_py(), parties, pairs, rounded))

@@ -18,6 +18,7 @@ from pollhouse.plans.load import load
 from pollhouse.plans.report import read_report
 from pollhouse.plans.transform import transform
 from pollhouse.schemas import TRUSTED_TABLES
+from pollhouse.scratch import scratch_scope
 from pollhouse.sources.csv_tables import read_csv
 from pollhouse.sources.database import Database
 from pollhouse.sources.segments import read_segments, write_segments
@@ -47,12 +48,12 @@ class DailyRun:
 
         With `resume`, a last run that never finished goes on without redoing its finished stages.
         """
-        journal = Journal(self.spark, self.lake.folder("journal"), resume)
+        journal = Journal(self.spark, self.lake.journal, resume)
         stages = {"land": self.land, "load": self.load, "transform": self.transform}
         with journal.step(RUN):
             for name, stage in stages.items():
                 if name not in journal.finished_steps:
-                    with journal.step(name):
+                    with journal.step(name), scratch_scope(self.spark):
                         stage()
 
     def land(self) -> None:

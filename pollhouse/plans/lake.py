@@ -39,3 +39,7 @@ class Lake:
     @property
     def warehouse(self) -> str:
         return self.folder("warehouse")
+
+    @property
+    def journal(self) -> str:
+        return self.folder("journal")

@@ -64,9 +64,9 @@ def typo_links(names: DataFrame) -> DataFrame:
     and tails are running hashes, so a name's patterns cost time linear in its length.
     """
     # The appended space makes room for the pattern with the wildcard at the very end.
-    letters = names.select(
+    letters = names.withColumn("length", F.length("name")).select(
         "name_id",
-        F.length("name").alias("length"),
+        "length",
         F.posexplode(F.split(F.concat("name", F.lit(" ")), "")).alias("at", "letter"),
     )
     in_head = F.xxhash64("at", "letter")

@@ -95,6 +95,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert _close(got, wanted), f"{got} instead of {wanted}"
 
 
+def smallest_connected(edges: list[tuple]) -> dict:
+    """Each node's smallest connected node, by passing labels along until nothing changes."""
+    labels = {node: node for edge in edges for node in edge}
+    while any(labels[one] != labels[other] for one, other in edges):
+        for one, other in edges:
+            labels[one] = labels[other] = min(labels[one], labels[other])
+    return labels
+
+
 def files_below(folder: Path | str, pattern: str = "part-*") -> dict[Path, int]:
     """Each matching file with the time at which it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}
