@@ -4,10 +4,13 @@ Values are kept as variants. These remember their JSON type, so one malformed en
 spoil its document, and a missing field can be told from a null one.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
+
+from pollhouse.functions.binding import let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -40,16 +43,21 @@ def object_members(text: Column, value_type: str = "variant") -> Column:
         sealed = (F.size(items) == 2) & F.array_contains(F.map_keys(F.get(items, 1)), seal)
         return F.when(frame["damaged"].isNull() & sealed, _last_of_each_key(F.get(items, 0)))
 
-    return _using(F.from_json(framed, schema, _STRICT), first_item)
+    return let(F.from_json(framed, schema, _STRICT), first_item)
 
 
-def object_fields(value: Column, names: Iterable[str]) -> Column:
+def object_fields(value: Column, *names: str, **nested: Iterable[str]) -> Column:
     """The named fields of a variant as a struct of variants; null if it is no object.
 
-    An absent field is SQL null, while a field holding JSON null is a variant null.
+    An absent field is SQL null, while a field holding JSON null is a variant null. Each keyword
+    names an object within, and the fields to take from that.
     """
-    fields = ", ".join(f"`{name}`: variant" for name in names)
-    return value.try_cast(f"struct<{fields}>")
+
+    def variants(field_names: Iterable[str]) -> list[StructField]:
+        return [StructField(name, VariantType()) for name in field_names]
+
+    objects = [StructField(name, StructType(variants(inner))) for name, inner in nested.items()]
+    return value.try_cast(StructType([*variants(names), *objects]))
 
 
 def text_of(value: Column) -> Column:
@@ -60,7 +68,7 @@ def text_of(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return _using(
+    return let(
         kind,
         lambda name: F.when(name.isin("string", "boolean", "object", "array"), name)
         .when(name == "void", "null")
@@ -82,8 +90,3 @@ def _last_of_each_key(members: Column) -> Column:
     )
     has_repeats = F.size(F.array_distinct(keys)) < count
     return F.when(has_repeats, F.map_from_entries(F.array_compact(last_ones))).otherwise(members)
-
-
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]

@@ -4,53 +4,68 @@ Spark's file reader would accept NaN as a number and could not say why it reject
 files are taken as text: a table of `csv_id`, `table_name` and `body`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.functions.csv_text import csv_fields, csv_records
 from pollhouse.functions.typed_text import as_type
-from pollhouse.operators.frames import any_of, evaluate_once
+from pollhouse.operators.frames import all_of, any_of
 from pollhouse.plans.lake import Lake
-from pollhouse.schemas import SURVEYS, TRUSTED_TABLES
+from pollhouse.schemas import TRUSTED_TABLES
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_spread, replace_table
 
 SOUND = "sound"
 
 
-def check_records(files: DataFrame, table: str) -> DataFrame:
-    """One row per record of a table's files, with `status` sound, wrong_width or bad_value.
+def check_records(files: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """One row per record of the tables' files, with `status` sound, wrong_width or bad_value.
 
-    Sound records have the table's typed columns, empty fields as null. The others have only their
-    text, in `raw`.
+    A sound record has its typed values, empty fields as null, in a struct named after its table.
+    The others have only their text, in `raw`.
     """
-    schema = TRUSTED_TABLES[table]
-    records = files.where(F.col("table_name") == table).select(
-        "csv_id", "table_name", F.explode(csv_records(F.col("body"))).alias("record")
-    )
-    records = evaluate_once(records, fields=csv_fields(F.col("record")))
-    texts = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(schema.names)}
-    records = evaluate_once(
-        records, **{field.name: as_type(texts[field.name], field.dataType) for field in schema}
-    )
-    has_bad_value = any_of(F.col(name).isNull() & text.isNotNull() for name, text in texts.items())
+    names = list(tables)
     status = (
-        F.when(F.size("fields") != len(schema), "wrong_width")
-        .when(has_bad_value, "bad_value")
+        F.when(all_of(map(F.isnull, names)), "wrong_width")
+        .when(any_of(map(_has_bad_value, names)), "bad_value")
         .otherwise(SOUND)
     )
     is_sound = F.col("status") == SOUND
-    return records.withColumn("status", status).select(
-        "csv_id",
-        "table_name",
-        "status",
-        F.when(~is_sound, F.col("record")).alias("raw"),
-        *(F.when(is_sound, F.col(name)).alias(name) for name in schema.names),
+    return (
+        files.where(F.col("table_name").isin(names))
+        .withColumn("record", F.explode(csv_records(F.col("body"))))
+        .withColumn("fields", csv_fields(F.col("record")))
+        .withColumns({name: _typed_fields(name) for name in names})
+        .withColumn("status", status)
+        .select(
+            "csv_id",
+            "table_name",
+            "status",
+            F.when(~is_sound, F.col("record")).alias("raw"),
+            *(F.when(is_sound, F.col(name)).alias(name) for name in names),
+        )
     )
 
 
-def sound_records(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("status") == SOUND).drop("csv_id", "table_name", "status", "raw")
+def _typed_fields(table: str) -> Column:
+    """The fields in the table's types; null for a record of another table or another width."""
+    schema, fields = TRUSTED_TABLES[table], F.col("fields")
+    typed = (as_type(fields[at], each.dataType).alias(each.name) for at, each in enumerate(schema))
+    fits = (F.col("table_name") == table) & (F.size(fields) == len(schema))
+    return F.when(fits, F.struct(*typed))
+
+
+def _has_bad_value(table: str) -> Column:
+    typed, names = F.col(table), TRUSTED_TABLES[table].names
+    lost = (typed[name].isNull() & (F.get("fields", at) != "") for at, name in enumerate(names))
+    return typed.isNotNull() & any_of(lost)
+
+
+def sound_records(checked: DataFrame, table: str) -> DataFrame:
+    sound = checked.where((F.col("table_name") == table) & (F.col("status") == SOUND))
+    return sound.select(f"{table}.*")
 
 
 def faulty_records(checked: DataFrame) -> DataFrame:
@@ -59,6 +74,6 @@ def faulty_records(checked: DataFrame) -> DataFrame:
 
 def read_surveys_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the survey CSV files, telling sound records from faulty ones, which are quarantined."""
-    checked = materialize(check_records(read_spread(spark, data_dir, "trusted_csv"), "surveys"))
+    checked = materialize(check_records(read_spread(spark, data_dir, "trusted_csv"), ["surveys"]))
     replace_table(faulty_records(checked), Lake.at(spark, out_dir).quarantine("records"))
-    return checked.select("csv_id", "status", *SURVEYS.names)
+    return checked.select("csv_id", "status", "surveys.*")

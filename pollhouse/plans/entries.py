@@ -13,10 +13,12 @@ A survey whose `Results` is absent or empty has been withdrawn. It is sound what
 """
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollhouse.functions.binding import let
 from pollhouse.functions.json_values import (
     allow_repeated_keys,
     object_fields,
@@ -52,7 +54,6 @@ _INTEGER_FIELDS = {
     SIZE: "Surveyed_Persons",
 }
 _PERIOD_FIELDS = {STARTED: "Date_Start", ENDED: "Date_End"}
-_SURVEY_FIELDS = ("Results", "Date", "Survey_Period", *_INTEGER_FIELDS.values())
 
 
 def read_landed(
@@ -87,16 +88,27 @@ def check_entries(files: DataFrame) -> DataFrame:
     offending text in `raw`. Sound entries have a `member_id` and, for a dimension, the member's
     texts or, for a survey, the header columns and `results`, an array of party ids and percents.
     """
-    about_file = files.drop("body").columns
-    field_names = [*(text.capitalize() for text in MEMBER_TEXTS), *_SURVEY_FIELDS]
-    entries = evaluate_once(raw_entries(files), fields=object_fields(F.col("value"), field_names))
     entries = evaluate_once(
-        entries, period=object_fields(F.col("fields.Survey_Period"), _PERIOD_FIELDS.values())
+        raw_entries(files), member_id=as_id(F.col("entry_key")), member=_member(), survey=_survey()
+    )
+    reason = (
+        F.when(~F.col("readable"), UNREADABLE)
+        .when(F.isnull("position"), None)
+        .when(F.isnull("member_id"), "bad_id")
+        .when(F.isnull("member") & F.isnull("survey"), "not_object")
+        .otherwise(F.coalesce("member.fault", "survey.fault"))
+    )
+    raw = F.when(reason.isNotNull(), F.coalesce(F.to_json("value"), "unreadable_body"))
+    return entries.select(
+        *files.drop("body").columns,
+        "position",
+        "entry_key",
+        reason.alias("reason"),
+        raw.alias("raw"),
+        "member_id",
+        "member.values.*",
+        "survey.values.*",
     )
-    typed = {"member_id": as_id(F.col("entry_key")), **_member_texts(), **_survey_values()}
-    entries = evaluate_once(evaluate_once(entries, **typed), reason=_reason())
-    raw = F.when(F.col("reason").isNotNull(), F.coalesce(F.to_json("value"), "unreadable_body"))
-    return entries.select(*about_file, "position", "entry_key", "reason", raw.alias("raw"), *typed)
 
 
 def is_sound() -> Column:
@@ -168,70 +180,86 @@ def member_rows(table: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
-    return F.col("fields")[name]
+@cache
+def _member() -> Column:
+    """A dimension entry's `values` and `fault`; null for other entries and if it is no object."""
+
+    def has(text: str) -> Column:
+        return F.col("entity").isin([name for name in DIMENSIONS if text in DIMENSIONS[name].texts])
+
+    def read(fields: Column) -> Column:
+        given = {text: fields[text.capitalize()] for text in MEMBER_TEXTS}
+        values = (F.when(has(text), text_of(field)).alias(text) for text, field in given.items())
+        lacks_text = any_of(field.isNull() & has(text) for text, field in given.items())
+        return _reading(fields, F.struct(*values), F.when(lacks_text, "missing_field"))
 
+    fields = object_fields(F.col("value"), *map(str.capitalize, MEMBER_TEXTS))
+    return F.when(F.col("entity") != "surveys", let(fields, read))
 
-def _date_fields() -> dict[str, Column]:
-    period = {column: F.col("period")[name] for column, name in _PERIOD_FIELDS.items()}
-    return {PUBLISHED: _field("Date"), **period}
+
+@cache
+def _survey() -> Column:
+    """A survey entry's `values` and `fault`; null for other entries and if it is no object."""
+
+    def read(fields: Column) -> Column:
+        return let(
+            _survey_values(fields),
+            lambda values: _reading(fields, values, _survey_fault(fields, values)),
+        )
+
+    fields = object_fields(
+        F.col("value"),
+        "Results",
+        "Date",
+        *_INTEGER_FIELDS.values(),
+        Survey_Period=_PERIOD_FIELDS.values(),
+    )
+    return F.when(F.col("entity") == "surveys", let(fields, read))
 
 
-def _entity_has(text: str) -> Column:
-    return F.col("entity").isin(*(name for name, each in DIMENSIONS.items() if text in each.texts))
+def _reading(fields: Column, values: Column, fault: Column) -> Column:
+    return F.when(fields.isNotNull(), F.struct(values.alias("values"), fault.alias("fault")))
 
 
-def _member_texts() -> dict[str, Column]:
-    return {
-        text: F.when(_entity_has(text), text_of(_field(text.capitalize()))) for text in MEMBER_TEXTS
-    }
+def _date_fields(fields: Column) -> dict[str, Column]:
+    period = {column: fields["Survey_Period"][name] for column, name in _PERIOD_FIELDS.items()}
+    return {PUBLISHED: fields["Date"], **period}
 
 
-def _survey_values() -> dict[str, Column]:
-    percents = F.coalesce(_field("Results"), F.parse_json(F.lit("{}")))
+def _survey_values(fields: Column) -> Column:
+    integers = (
+        _json_integer(fields[name]).alias(column) for column, name in _INTEGER_FIELDS.items()
+    )
+    dates = (
+        let(text_of(field), as_date).alias(column) for column, field in _date_fields(fields).items()
+    )
+    percents = F.coalesce(fields["Results"], F.parse_json(F.lit("{}")))
     results = F.transform(
         F.map_entries(percents.try_cast("map<string,string>")),
         lambda result: F.struct(
             as_id(result["key"]).alias("party_id"), as_number(result["value"]).alias(PERCENT)
         ),
     )
-    return {
-        **{column: _json_integer(_field(name)) for column, name in _INTEGER_FIELDS.items()},
-        **{column: as_date(text_of(field)) for column, field in _date_fields().items()},
-        "results": results,
-    }
+    return F.struct(*integers, *dates, results.alias("results"))
 
 
 def _json_integer(value: Column) -> Column:
     # The number 12.0 has the text "12", so only its type gives it away.
-    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), as_integer(text_of(value)))
-
-
-def _reason() -> Column:
-    lacks_text = any_of(
-        _entity_has(text) & _field(text.capitalize()).isNull() for text in MEMBER_TEXTS
-    )
-    return (
-        F.when(~F.col("readable"), UNREADABLE)
-        .when(F.col("position").isNull(), None)
-        .when(F.col("member_id").isNull(), "bad_id")
-        .when(F.col("fields").isNull(), "not_object")
-        .when(F.col("entity") == "surveys", _survey_reason())
-        .when(lacks_text, "missing_field")
-    )
+    may_be_integer = F.schema_of_variant(value).isin("BIGINT", "STRING")
+    return F.when(may_be_integer, let(text_of(value), as_integer))
 
 
-def _survey_reason() -> Column:
-    results, dates = F.col("results"), _date_fields()
-    required = [*map(_field, _INTEGER_FIELDS.values()), *dates.values()]
+def _survey_fault(fields: Column, values: Column) -> Column:
+    results, dates = values["results"], _date_fields(fields)
+    required = [*(fields[name] for name in _INTEGER_FIELDS.values()), *dates.values()]
     has_bad_result = F.exists(results, lambda one: one["party_id"].isNull() | one[PERCENT].isNull())
     has_bad_date = any_of(
-        F.col(column).isNull() & ~F.is_variant_null(field) for column, field in dates.items()
+        values[column].isNull() & ~F.is_variant_null(field) for column, field in dates.items()
     )
     return (
         F.when(F.size(results) == 0, None)
         .when(results.isNull() | has_bad_result, "bad_results")
         .when(any_of(field.isNull() for field in required), "missing_field")
-        .when(any_of(F.col(column).isNull() for column in _INTEGER_FIELDS), "bad_integer")
+        .when(any_of(values[column].isNull() for column in _INTEGER_FIELDS), "bad_integer")
         .when(has_bad_date, "bad_date")
     )

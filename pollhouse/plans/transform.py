@@ -11,7 +11,7 @@ from pollhouse.plans.csv_intake import check_records, faulty_records, sound_reco
 from pollhouse.plans.curated import segment_records
 from pollhouse.plans.lake import Lake
 from pollhouse.plans.report import publish, read_report, report
-from pollhouse.schemas import REPORT, TRUSTED_TABLES
+from pollhouse.schemas import DIMENSIONS, REPORT
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together
 from pollhouse.sources.database import Database
@@ -34,16 +34,14 @@ def take_in_csv(files: DataFrame, quarantine: str) -> dict[str, DataFrame]:
 
     A dimension record that is repeated counts once, or it would repeat every result it names.
     """
-
-    def checked_table(name: str) -> DataFrame:
-        return materialize(check_records(files, name))
-
-    checked = run_together(
-        files.sparkSession, [partial(checked_table, name) for name in TRUSTED_TABLES]
-    )
-    replace_table(union_all(map(faulty_records, checked)), quarantine)
-    sound = dict(zip(TRUSTED_TABLES, map(sound_records, checked)))
-    return {name: rows if name == "surveys" else rows.distinct() for name, rows in sound.items()}
+    spark = files.sparkSession
+    checks = (check_records(files, tables) for tables in (["surveys"], DIMENSIONS))
+    results, members = run_together(spark, [partial(materialize, check) for check in checks])
+    faulty = faulty_records(results).unionByName(faulty_records(members))
+    # Stored on their own, the dimensions have known sizes, so Spark can plan to broadcast them.
+    writes = [partial(materialize, sound_records(members, name).distinct()) for name in DIMENSIONS]
+    *dimensions, _ = run_together(spark, [*writes, partial(replace_table, faulty, quarantine)])
+    return dict(zip(DIMENSIONS, dimensions), surveys=sound_records(results, "surveys"))
 
 
 def transform_csv(files: DataFrame, lake: Lake, database: Database | None = None) -> None:
