@@ -37,7 +37,7 @@ def as_date(text: Column) -> Column:
 
 
 def as_type(text: Column, kind: DataType) -> Column:
-    """The strict conversion that a column of type `kind` demands."""
+    """The strict conversion that a column of type `kind` demands. Empty text is null in all."""
     if kind == StringType():
-        return text
+        return F.when(text != "", text)
     return {LongType(): as_integer, DoubleType(): as_number, DateType(): as_date}[kind](text)
