@@ -34,32 +34,32 @@ from pollhouse.schemas import (
 )
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together
-from pollhouse.sources.bucketed import BucketedTable, id_ranges
+from pollhouse.sources.mergeable import MergeableTable, id_ranges
 from pollhouse.sources.segments import write_segments
 from pollhouse.sources.tables import read_table
 
 
-def fact_table(spark: SparkSession, folder: str) -> BucketedTable:
+def fact_table(spark: SparkSession, folder: str) -> MergeableTable:
     """The fact table in mergeable form; `file_id` tells which landed file supplied a row."""
     schema = schema_of(*SURVEYS, LANDING_FILES["file_id"])
-    return BucketedTable(spark, folder, schema, id_ranges("survey_id"))
+    return MergeableTable(spark, folder, schema, id_ranges("survey_id"))
 
 
-def dimension_table(spark: SparkSession, folder: str, dimension: Dimension) -> BucketedTable:
-    return BucketedTable(spark, folder, dimension.schema, id_ranges(dimension.key))
+def dimension_table(spark: SparkSession, folder: str, dimension: Dimension) -> MergeableTable:
+    return MergeableTable(spark, folder, dimension.schema, id_ranges(dimension.key))
 
 
-def merge_surveys(table: BucketedTable, landed: DataFrame) -> None:
+def merge_surveys(table: MergeableTable, landed: DataFrame) -> None:
     """Replace all stored rows of each landed survey with that survey's result rows."""
-    table.merge(landed, ["survey_id"], lambda _: result_rows(landed, after=["file_id"]))
+    table.merge(landed, ["survey_id"], lambda stored: _with_landed(stored, landed, "file_id"))
 
 
-def merge_members(table: BucketedTable, dimension: Dimension, landed: DataFrame) -> DataFrame:
+def merge_members(table: MergeableTable, dimension: Dimension, landed: DataFrame) -> DataFrame:
     """Merge landed members into one dimension; return all members with what each underwent."""
     key = ["entity", "member_id"]
     texts = F.struct(*MEMBER_TEXTS)
     before = member_rows(table.read(), dimension).select(*key, texts.alias("before"))
-    table.merge(dimension_rows(landed, dimension), [dimension.key])
+    table.upsert(dimension_rows(landed, dimension), [dimension.key])
     action = (
         F.when(F.col("file_id").isNull(), "untouched")
         .when(F.col("before").isNull(), "inserted")
@@ -139,7 +139,7 @@ def refresh_segments(
     """In a zone curated from the distinct `results`, rewrite the segments that `landed` changes."""
     changes = materialize(segment_changes(results, landed, parliaments))
     changed = parliaments.join(changes.where("rewritten"), "parliament_id", "left_semi")
-    after = results.join(landed, "survey_id", "left_anti").unionByName(result_rows(landed))
+    after = _with_landed(results, landed)
     write_segments(segment_records(after, changed, parties), curated, keep_other_segments=True)
     return changes
 
@@ -201,5 +201,10 @@ def _landed_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(newest_surveys(check_entries(read_landed(spark, data_dir, ["surveys"]))))
 
 
+def _with_landed(results: DataFrame, landed: DataFrame, *also: str) -> DataFrame:
+    others = results.join(landed, "survey_id", "left_anti")
+    return others.unionByName(result_rows(landed, after=also))
+
+
 def _rows_of_landed(surveys: DataFrame, landed: DataFrame) -> DataFrame:
     return surveys.join(landed, "survey_id", "left_semi").distinct()

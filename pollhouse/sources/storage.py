@@ -25,13 +25,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without the hidden ones; none if it does not exist."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of everything in a folder that is not hidden, by name; empty if it is missing."""
     filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
-        return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+        return {}
+    sizes = {status.getPath().getName(): status.getLen() for status in filesystem.listStatus(path)}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(file_sizes(spark, folder))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -6,16 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pollhouse.analytics.results import SERIES, sized_results, valid_results, weighted_measures
-from pollhouse.functions.periods import days_between, week_start
+from pollhouse.functions.periods import days_between, month_start, week_start
 from pollhouse.operators.frames import filled, union_all
 from pollhouse.plans.lake import Lake
-from pollhouse.schemas import PERCENT, PUBLISHED
+from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
 from pollhouse.scratch import materialize
-from pollhouse.sources.bucketed import BucketedTable, id_ranges
+from pollhouse.sources.mergeable import MergeableTable
 from pollhouse.streaming.job import StreamJob
 
-_BY_INSTITUTE = id_ranges("institute_id", ids_per_range=256)
-
 
 class WeeklyTrend(StreamJob):
     """Keeps the size-weighted mean of every series for the 14 days from each Monday."""
@@ -26,18 +24,18 @@ class WeeklyTrend(StreamJob):
     KEY = (*SERIES, "period_start")
 
     @property
-    def table(self) -> BucketedTable:
+    def table(self) -> MergeableTable:
         schema = StructType.fromDDL(
             "parliament_id bigint, party_id bigint, period_start date, "
             "survey_count bigint, respondents bigint, weighted_percent double"
         )
-        by_half_year = id_ranges("unix_date(period_start)", ids_per_range=182)
-        return BucketedTable(self.spark, self.lake.folder("table"), schema, by_half_year)
+        return self.stored_table(schema, month_start("period_start"))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         monday = week_start(PUBLISHED)
         periods = (
             sized_results(stream)
+            .dropDuplicates(RESULT_KEY)
             .withColumn("period_start", F.explode(F.array(monday, F.date_sub(monday, 7))))
             .groupBy(*self.KEY)
             .agg(*weighted_measures())
@@ -48,7 +46,7 @@ class WeeklyTrend(StreamJob):
         return self.table.read()
 
     def _store(self, changed: DataFrame, _: int) -> None:
-        self.table.merge(materialize(changed, self.spark), self.KEY)
+        self.table.upsert(materialize(changed, self.spark), self.KEY)
 
 
 class LatestResults(StreamJob):
@@ -72,13 +70,13 @@ class LatestResults(StreamJob):
     }
 
     @property
-    def table(self) -> BucketedTable:
+    def table(self) -> MergeableTable:
         schema = StructType.fromDDL(
             "parliament_id bigint, institute_id bigint, party_id bigint, "
             f"survey_id bigint, {PUBLISHED} date, {PERCENT} double, previous_survey_id bigint, "
             "previous_publish_date date, previous_percent double, large_swing boolean"
         )
-        return BucketedTable(self.spark, self.lake.folder("table"), schema, _BY_INSTITUTE)
+        return self.stored_table(schema, F.col("institute_id"))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         results = valid_results(stream, "parliament_id", "institute_id", PUBLISHED)
@@ -88,15 +86,18 @@ class LatestResults(StreamJob):
         return self.table.read().drop("previous_survey_id", "previous_publish_date")
 
     def _merge(self, batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch.distinct(), self.spark)
+        arrived = materialize(self._board(batch.distinct()), self.spark)
 
         def updated(stored: DataFrame) -> DataFrame:
-            before = (F.col(kept).alias(name) for name, kept in self._PREVIOUS.items())
-            previous = stored.select(*self.KEY, *before).where(filled("survey_id"))
-            return self._board(union_all([arrived, stored.select(*arrived.columns), previous]))
+            return self._board(self._results_on(stored.unionByName(arrived)))
 
         self.table.merge(arrived, self.KEY, updated)
 
+    def _results_on(self, board: DataFrame) -> DataFrame:
+        last = F.struct(*self._PREVIOUS)
+        previous = F.struct(*(F.col(kept).alias(name) for name, kept in self._PREVIOUS.items()))
+        return board.select(*self.KEY, F.inline(F.array(last, previous))).where(filled("survey_id"))
+
     def _board(self, results: DataFrame) -> DataFrame:
         def of_age(age: int, name: str) -> Column:
             return F.max(F.when(F.col("age") == age, F.col(name)))
@@ -131,12 +132,12 @@ class PollingWaves(StreamJob):
     LONGEST_PAUSE = 14
 
     @property
-    def table(self) -> BucketedTable:
+    def table(self) -> MergeableTable:
         schema = StructType.fromDDL(
             "institute_id bigint, parliament_id bigint, "
             "first_date date, last_date date, survey_count bigint"
         )
-        return BucketedTable(self.spark, self.lake.folder("table"), schema, _BY_INSTITUTE)
+        return self.stored_table(schema, F.col("institute_id"))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.where(filled(*self.KEY, PUBLISHED))

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, StructType
 
 from pollhouse.functions.json_values import object_members
+from pollhouse.operators.frames import last_per_key
 from pollhouse.plans.entries import check_entries, faults, result_rows, sound_surveys
 from pollhouse.plans.lake import Lake
 from pollhouse.plans.landing import as_landed_files, land
-from pollhouse.operators.frames import last_per_key
 from pollhouse.schemas import (
     API_SNAPSHOTS,
     DELIVERY_ORDER,
@@ -23,7 +23,7 @@ from pollhouse.schemas import (
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together
 from pollhouse.sources import storage
-from pollhouse.sources.bucketed import BucketedTable, id_ranges
+from pollhouse.sources.mergeable import MergeableTable, id_ranges
 from pollhouse.sources.tables import replace_table
 from pollhouse.streaming.job import StreamJob
 
@@ -73,13 +73,13 @@ class UpsertSurveys(StreamJob):
     reads = "landing_files"
 
     @property
-    def table(self) -> BucketedTable:
+    def table(self) -> MergeableTable:
         schema = schema_of(
             *(SURVEYS[name] for name in ("survey_id", *SURVEY_HEADER)),
             *(LANDING_FILES[name] for name in DELIVERY_ORDER),
             results=ArrayType(schema_of(SURVEYS["party_id"], SURVEYS[PERCENT])),
         )
-        return BucketedTable(self.spark, self.lake.folder("table"), schema, id_ranges("survey_id"))
+        return self.stored_table(schema, id_ranges("survey_id"))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         entries = check_entries(stream.where(F.col("entity") == "surveys"))
@@ -114,12 +114,12 @@ class FetchCompleteness(StreamJob):
     ON_TIME_SECONDS = 3_600
 
     @property
-    def table(self) -> BucketedTable:
+    def table(self) -> MergeableTable:
         schema = StructType.fromDDL(
             "fetch_id bigint, file_count bigint, first_landed_at timestamp, "
             "missing_entities string, completed_at timestamp, status string"
         )
-        return BucketedTable(self.spark, self.lake.folder("table"), schema, id_ranges("fetch_id"))
+        return self.stored_table(schema, id_ranges("fetch_id"))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         readable = object_members(F.col("body"), "string").isNotNull()
@@ -153,7 +153,7 @@ class FetchCompleteness(StreamJob):
         return self.table.read()
 
     def _store(self, changed: DataFrame, _: int) -> None:
-        self.table.merge(materialize(changed, self.spark), ["fetch_id"])
+        self.table.upsert(materialize(changed, self.spark), ["fetch_id"])
 
 
 def stream_land_and_flatten(

@@ -4,15 +4,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from pollhouse.plans.lake import Lake
 from pollhouse.schemas import INPUT_TABLES
 from pollhouse.scratch import scratch_scope
 from pollhouse.session import default_settings
 from pollhouse.sources import storage
+from pollhouse.sources.mergeable import MergeableTable
 from pollhouse.sources.tables import read_spread
 
 BATCH_BYTES = 64 * 2**30
@@ -26,6 +28,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system, the default way of saving progress starts several processes per file.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamJob(ABC):
@@ -50,14 +59,16 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Go on from the saved progress: at each `interval`, or until the inbox has been taken in."""
+        """Go on from the saved progress: at each `interval`, or until the inbox is taken in."""
         reader = self.spark.readStream.schema(INPUT_TABLES[self.reads])
         stream = reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(
             inbox, recursiveFileLookup=True
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.sink(stream).option("checkpointLocation", self.lake.folder("progress"))
-        with default_settings(self.spark, _STATE_SETTINGS):
+        progress = storage.qualified(self.spark, self.lake.folder("progress"))
+        writer = self.sink(stream).option("checkpointLocation", progress)
+        folder_settings = _MOUNTED_FOLDER_SETTINGS if progress.startswith("file:") else {}
+        with default_settings(self.spark, _STATE_SETTINGS | folder_settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str) -> None:
@@ -81,6 +92,10 @@ class StreamJob(ABC):
             self.catch_up(inbox)
         return self.result()
 
+    def stored_table(self, schema: StructType, clustering: Column) -> MergeableTable:
+        """The table in which the job keeps its result."""
+        return MergeableTable(self.spark, self.lake.folder("table"), schema, clustering)
+
     def each_batch(
         self, stream: DataFrame, process: Callable[[DataFrame, int], None]
     ) -> DataStreamWriter:

@@ -1,17 +1,16 @@
 import csv
-import json
 import random
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pollhouse import scratch
 from pollhouse.schemas import PUBLISHED, REPORT, TRUSTED_TABLES
-from pollhouse.sources.bucketed import BucketedTable, id_ranges
+from pollhouse.sources import mergeable
 from pollhouse.sources.csv_tables import write_csv
 from pollhouse.sources.database import Database, read_database_table, replace_database_table
+from pollhouse.sources.mergeable import MergeableTable, id_ranges
 from pollhouse.sources.storage import RecordLog
 from tests.support import assert_same_rows, files_below, rows_of, settings
 
@@ -42,35 +41,55 @@ def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
     assert_same_rows(records, [(str(at), a, b or "") for at, a, b in parties])
 
 
-class TestBucketedTable:
+class TestMergeableTable:
+    OLD = dict.fromkeys(range(80), "old")
+
     @pytest.fixture
-    def table(self, spark, tmp_path):
-        rows = spark.createDataFrame([(at, "old") for at in range(30)], "id bigint, text string")
-        table = BucketedTable(spark, str(tmp_path), rows.schema, id_ranges("id", 10))
-        table.overwrite(rows)
+    def table(self, spark, tmp_path, monkeypatch):
+        """A table of several files, none of which counts as small."""
+        monkeypatch.setattr(mergeable, "SMALL_FILE_BYTES", 0)
+        rows = spark.createDataFrame(self.OLD.items(), "id bigint, text string")
+        table = MergeableTable(spark, str(tmp_path / "a table"), rows.schema, id_ranges("id", 3))
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            table.overwrite(rows)
+        assert len(table.read().inputFiles()) > 2
         return table
 
     def changes(self, table, *ids):
         return table.spark.createDataFrame([(at, "new") for at in ids], table.schema)
 
-    def test_a_merge_rewrites_only_the_buckets_that_it_touches(self, table):
-        before = table.read()
-        table.merge(self.changes(table, 3, 45), ["id"])
-        expected = {at: "old" for at in range(30)} | {3: "new", 45: "new"}
+    def assert_holds(self, table, expected):
         assert_same_rows(rows_of(table.read()), list(expected.items()))
-        kept = set(before.inputFiles()) & set(table.read().inputFiles())
-        assert {Path(file).parent.name for file in kept} == {"bucket=1", "bucket=2"}
-        assert [Path(folder).name for folder in table.superseded_folders()] == ["bucket=0"]
-        assert before.where("text = 'old'").count() == 30
 
-    def test_a_bucket_can_be_emptied(self, table):
-        table.merge(self.changes(table, *range(10)), ["id"], lambda stored: stored.limit(0))
-        assert sorted(row.id for row in table.read().collect()) == list(range(10, 30))
+    def test_a_merge_rewrites_only_the_files_that_it_touches(self, table):
+        before = table.read()
+        table.upsert(self.changes(table, 3, 5, 95), ["id"])
+        self.assert_holds(table, self.OLD | dict.fromkeys([3, 5, 95], "new"))
+        (replaced,) = set(before.inputFiles()) - set(table.read().inputFiles())
+        assert [file.split("/")[-2:] for file in table.superseded_files()] == [
+            replaced.split("/")[-2:]
+        ]
+        assert_same_rows(rows_of(before), list(self.OLD.items()))
+
+    def test_new_keys_rewrite_nothing(self, table):
+        table.upsert(self.changes(table, -1, 80), ["id"])
+        self.assert_holds(table, self.OLD | {-1: "new", 80: "new"})
+        assert table.superseded_files() == []
+
+    def test_small_files_do_not_pile_up(self, table, monkeypatch):
+        monkeypatch.undo()
+        table.upsert(self.changes(table, 80), ["id"])
+        self.assert_holds(table, self.OLD | {80: "new"})
+        assert len(table.read().inputFiles()) == 1
+
+    def test_a_table_can_be_emptied(self, table):
+        table.merge(self.changes(table, *self.OLD), ["id"], lambda stored: stored.limit(0))
+        self.assert_holds(table, {})
 
     def test_a_merge_that_stops_while_writing_leaves_the_old_table(self, table):
         with pytest.raises(Exception, match="lost"):
             table.merge(self.changes(table, 3, 15), ["id"], failing)
-        assert_same_rows(rows_of(table.read()), [(at, "old") for at in range(30)])
+        self.assert_holds(table, self.OLD)
 
     def test_a_merge_that_stops_before_its_commit_leaves_the_old_table(self, table, monkeypatch):
         def stop(*_):
@@ -78,12 +97,17 @@ class TestBucketedTable:
 
         monkeypatch.setattr(RecordLog, "write", stop)
         with pytest.raises(OSError, match="lost"):
-            table.merge(self.changes(table, 3, 15), ["id"])
-        assert_same_rows(rows_of(table.read()), [(at, "old") for at in range(30)])
+            table.upsert(self.changes(table, 3, 15), ["id"])
+        self.assert_holds(table, self.OLD)
+
+    def test_a_merge_that_another_overtook_is_refused(self, table):
+        def overtaken(stored):
+            table.upsert(self.changes(table, 3), ["id"])
+            return stored
 
-    def test_another_bucketing_is_refused(self, table):
-        with pytest.raises(ValueError, match="bucketed by"):
-            BucketedTable(table.spark, table.folder, table.schema, id_ranges("id", 7)).read()
+        with pytest.raises(FileExistsError):
+            table.merge(self.changes(table, 3), ["id"], overtaken)
+        self.assert_holds(table, self.OLD | {3: "new"})
 
 
 class TestDatabase:
@@ -135,13 +159,27 @@ class TestDatabase:
             self.refresh(database, rows)
         assert_same_rows(self.content(spark, database), self.OLD)
 
+    def test_a_refresh_survives_a_task_that_was_repeated_once(self, spark, database, monkeypatch):
+        rows = spark.createDataFrame(self.NEW, REPORT)
+        save = type(rows.write).save
+
+        def save_twice_this_time(writer):
+            monkeypatch.undo()
+            save(writer)
+            save(writer.mode("append"))
+
+        monkeypatch.setattr(type(rows.write), "save", save_twice_this_time)
+        self.refresh(database, rows)
+        assert_same_rows(self.content(spark, database), self.NEW)
+        assert self.tables(spark, database) == ["REPORT"]
+
     def test_the_login_is_not_shown(self):
         # The password is made up for this test.
         assert "hunter2" not in repr(Database("jdbc:postgresql://db/x", {"password": "hunter2"}))
 
 
 class TestScratch:
-    def test_scratch_lies_in_the_shared_folder_and_a_scope_clears_only_its_own(self, spark, tmp_path):
+    def test_a_scope_uses_the_shared_folder_and_clears_only_its_own(self, spark, tmp_path):
         (tmp_path / "other").mkdir()
         with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
             with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
