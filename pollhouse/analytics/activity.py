@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import SERIES, distinct_results, publish_year, valid_results
-from pollhouse.functions.periods import days_between
+from pollhouse.functions.bit_sets import bit_of, block_of
 from pollhouse.operators.components import component_roots
-from pollhouse.operators.coverage import coverage_changes
+from pollhouse.operators.coverage import coverage_blocks, day_at
 from pollhouse.operators.frames import filled, left_join_null_safe, union_all
 from pollhouse.operators.star import left_star
-from pollhouse.schemas import ENDED, PERCENT, PUBLISHED, RESULT_KEY, STARTED
+from pollhouse.schemas import ENDED, PERCENT, PUBLISHED, STARTED
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table
 
@@ -47,18 +47,29 @@ def drill_down(surveys: DataFrame) -> DataFrame:
 
 
 def activity_cube(surveys: DataFrame) -> DataFrame:
-    """Surveys and results for every subset of parliament, institute, method and year."""
+    """Surveys and results for every subset of parliament, institute, method and year.
+
+    Results are reduced to surveys before the first shuffle. A survey that then has a single row is
+    simply counted; only the ids of the others go into the cube's distinct count.
+    """
     axes = ["parliament_id", "institute_id", "method_id", "publish_year"]
-    # Reducing to surveys first keeps the cube from multiplying every single result by sixteen.
+    party = F.col("party_id")
+    measures = F.sum("results").alias("results"), F.max("published").alias("published")
+    is_spread = F.count("*").over(Window.partitionBy("survey_id")) > 1
     per_survey = (
-        surveys.select(*RESULT_KEY, *axes[:-1], PUBLISHED)
-        .distinct()
-        .groupBy("survey_id", *axes[:-1], publish_year())
-        .agg(F.count("*").alias("results"), F.max(PUBLISHED).alias("published"))
+        surveys.groupBy("survey_id", *axes[:-1], publish_year(), block_of(party))
+        .agg(
+            F.bit_count(F.bit_or(bit_of(party))).alias("results"),
+            F.max(PUBLISHED).alias("published"),
+        )
+        .repartition("survey_id")
+        .groupBy("survey_id", *axes)
+        .agg(*measures)
+        .withColumn("spread_id", F.when(is_spread, F.col("survey_id")))
     )
     cube = per_survey.cube(*axes).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count_distinct("survey_id").alias("survey_count"),
+        (F.count_if(F.isnull("spread_id")) + F.count_distinct("spread_id")).alias("survey_count"),
         F.sum("results").alias("result_count"),
         F.max("published").alias("last_publish_date"),
     )
@@ -67,25 +78,20 @@ def activity_cube(surveys: DataFrame) -> DataFrame:
 
 def in_field_per_day(surveys: DataFrame) -> DataFrame:
     """Per parliament and day, the distinct surveys and institutes whose fieldwork covers it."""
-    fieldwork = (
-        surveys.where(filled("parliament_id") & (F.col(STARTED) <= F.col(ENDED)))
-        .withColumnsRenamed({STARTED: "first_day", ENDED: "last_day"})
-    )
-    counted = {"survey_count": "survey_id", "institute_count": "institute_id"}
-    changes = union_all(
-        coverage_changes(fieldwork, ["parliament_id"], member).withColumnRenamed("change", count)
-        for count, member in counted.items()
-    )
-    days = Window.partitionBy("parliament_id").orderBy("day")
-    stretches = (
-        changes.fillna(0, list(counted))
-        .groupBy("parliament_id", "day")
-        .agg(*(F.sum(count).alias(count) for count in counted))
-        .withColumns({count: F.sum(count).over(days) for count in counted})
-        .withColumn("until", F.date_sub(F.lead("day").over(days), 1))
-    )
-    return stretches.where(F.col("survey_count") > 0).select(
-        "parliament_id", F.explode(days_between("day", "until")).alias("field_date"), *counted
+    in_order = surveys.where(filled("parliament_id") & (F.col(STARTED) <= F.col(ENDED)))
+    fieldwork = in_order.withColumnsRenamed({STARTED: "first_day", ENDED: "last_day"})
+    polls = coverage_blocks(fieldwork, ["parliament_id"], "survey_id", "surveys")
+    institutes = coverage_blocks(fieldwork, ["parliament_id"], "institute_id", "institutes")
+    return (
+        polls.join(institutes, ["parliament_id", "block"], "left")
+        .select("*", F.posexplode("surveys").alias("place", "survey_count"))
+        .where(F.col("survey_count") > 0)
+        .select(
+            "parliament_id",
+            day_at(F.col("place")).alias("field_date"),
+            "survey_count",
+            F.zeroifnull(F.get("institutes", "place")).alias("institute_count"),
+        )
     )
 
 

@@ -148,11 +148,8 @@ def outliers(surveys: DataFrame) -> DataFrame:
         .withColumn("score", SCORE_SCALE * offset / F.col("median_deviation"))
         .where(F.abs("score") > OUTLIER_SCORE)
     )
-    return (
-        results.join(materialize(flagged), [*group, PERCENT])
-        .select(*RESULT_KEY, "parliament_id", PERCENT, "median_percent", "median_deviation", "score")
-        .distinct()
-    )
+    shown = [*RESULT_KEY, "parliament_id", PERCENT, "median_percent", "median_deviation", "score"]
+    return results.join(materialize(flagged), [*group, PERCENT]).select(*shown).distinct()
 
 
 def institute_house_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import SERIES, distinct_results, publish_year, settled
-from pollhouse.operators.frames import filled
+from pollhouse.operators.frames import deal_out, filled
 from pollhouse.operators.ordered import ordered_groups
 from pollhouse.plans.lake import Lake
 from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
@@ -140,7 +140,7 @@ def bootstrap_intervals(
         .agg(F.sort_array(F.collect_list(F.struct(PERCENT, "count"))).alias("counts"))
         .select(*group, F.xxhash64(F.lit(seed), *group, "block").alias("seed"), "counts")
     )
-    drawn = blocks.mapInArrow(
+    drawn = deal_out(blocks, "seed").mapInArrow(
         partial(_resample_blocks, resamples=resamples),
         f"{blocks.select(*group).schema.toDDL()}, resample bigint, taken bigint, total double",
     )

@@ -28,8 +28,8 @@ def distinct_results(surveys: DataFrame, *required: str, also: Sequence[str] = (
 
 
 def sized_results(surveys: DataFrame) -> DataFrame:
-    """The distinct, dated results of a parliament that can be weighted by a positive size."""
-    return distinct_results(surveys.where(F.col(SIZE) > 0), "parliament_id", PUBLISHED, SIZE)
+    """The valid, dated results of a parliament that can be weighted by a positive size."""
+    return valid_results(surveys.where(F.col(SIZE) > 0), "parliament_id", PUBLISHED, SIZE)
 
 
 def named_parties(surveys: DataFrame) -> DataFrame:

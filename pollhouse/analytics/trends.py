@@ -20,8 +20,7 @@ from pollhouse.analytics.results import (
     weighted_measures,
 )
 from pollhouse.functions.periods import days_between, quarter_start
-from pollhouse.operators.coverage import coverage_changes
-from pollhouse.operators.frames import union_all
+from pollhouse.operators.coverage import coverage_blocks, with_coverage
 from pollhouse.operators.ordered import ordered_groups
 from pollhouse.operators.star import left_star
 from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
@@ -43,6 +42,7 @@ def quarterly_support(surveys: DataFrame) -> DataFrame:
     """Per series and quarter, the mean weighted by persons asked, beside the plain mean."""
     return (
         sized_results(surveys)
+        .distinct()
         .groupBy(*SERIES, quarter_start(PUBLISHED).alias("publish_quarter"))
         .agg(*weighted_measures(), F.avg(PERCENT).alias("mean_percent"))
     )
@@ -76,33 +76,22 @@ def rolling_average(surveys: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     counts_from = valid_results(surveys, "parliament_id", "institute_id", PUBLISHED).withColumns(
         {"first_day": day, "last_day": F.date_add(day, days - 1)}
     )
-    changes = coverage_changes(counts_from, SERIES, "institute_id")
-    results = distinct_results(surveys, "parliament_id", PUBLISHED)
-    daily = (
-        union_all([results, changes.withColumnRenamed("day", PUBLISHED)])
-        .groupBy(*SERIES, PUBLISHED)
-        .agg(
-            F.count(PERCENT).alias("results"),
-            F.sum(PERCENT).alias("total"),
-            F.min(PERCENT).alias("least"),
-            F.max(PERCENT).alias("greatest"),
-            F.sum("change").alias("change"),
-        )
-    )
-    so_far = Window.partitionBy(*SERIES).orderBy("day_number")
-    period = so_far.rangeBetween(1 - days, 0)
-    measures = {
-        "survey_count": F.sum("results").over(period),
-        "institute_count": F.coalesce(F.sum("change").over(so_far), F.lit(0)),
-        "mean_percent": F.try_divide(F.sum("total").over(period), F.sum("results").over(period)),
-        "min_percent": F.min("least").over(period),
-        "max_percent": F.max("greatest").over(period),
+    institutes = coverage_blocks(counts_from, SERIES, "institute_id", "institute_count")
+    period = Window.partitionBy(*SERIES).orderBy("day_number").rangeBetween(1 - days, 0)
+    count = F.sum("survey_count").over(period)
+    percents = {
+        "mean_percent": F.sum("total").over(period) / count,
+        "min_percent": F.min("min_percent").over(period),
+        "max_percent": F.max("max_percent").over(period),
     }
-    return (
-        daily.withColumn("day_number", F.unix_date(day))
-        .withColumns(measures)
-        .where(F.col("results") > 0)
-        .select(*SERIES, PUBLISHED, *measures)
+    total = F.col("mean_percent") * F.col("survey_count")
+    periods = (
+        series_summary(surveys, day)
+        .withColumns({"day_number": F.unix_date(day), "total": total})
+        .withColumns({"survey_count": count, **percents})
+    )
+    return with_coverage(periods, PUBLISHED, institutes).select(
+        *SERIES, PUBLISHED, "survey_count", "institute_count", *percents
     )
 
 
@@ -144,19 +133,23 @@ def yearly_changes(surveys: DataFrame) -> DataFrame:
 def trend_lines(surveys: DataFrame) -> DataFrame:
     """Per series and year with at least three different days, the least-squares line."""
     day = F.dayofyear(PUBLISHED) - 1
+    first, last = F.min(day), F.max(day)
+    # The sum of (day - first) * (last - day), multiplied out. Unlike a distinct count of the days,
+    # it needs no further shuffle.
+    in_between = (first + last) * F.sum(day) - F.sum(day * day) - F.count("*") * first * last
     fits = (
         distinct_results(surveys, "parliament_id", PUBLISHED)
         .groupBy(*SERIES, publish_year())
         .agg(
             F.count("*").alias("survey_count"),
-            F.count_distinct(PUBLISHED).alias("days"),
+            (in_between > 0).alias("has_third_day"),
             F.regr_slope(PERCENT, day).alias("slope"),
             F.avg(PERCENT).alias("mean"),
-            (F.max(day) - F.avg(day)).alias("days_after_middle"),
+            (last - F.avg(day)).alias("days_after_middle"),
         )
     )
     slope = F.col("slope")
-    return fits.where(F.col("days") >= 3).select(
+    return fits.where("has_third_day").select(
         *SERIES,
         "publish_year",
         "survey_count",

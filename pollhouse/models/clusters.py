@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.estimates import SEED
-from pollhouse.analytics.results import distinct_results, settled, valid_results
+from pollhouse.analytics.results import settled, valid_results
+from pollhouse.functions.bit_sets import bit_of, block_of
 from pollhouse.plans.lake import Lake
 from pollhouse.schemas import PERCENT
 from pollhouse.scratch import materialize
@@ -19,15 +20,23 @@ _MOST_STEPS = 30
 
 def main_parties(surveys: DataFrame, count: int = MAIN_PARTIES) -> list[int]:
     """The parties with the most results; ties go to the smaller id."""
-    ranked = distinct_results(surveys).groupBy("party_id").count()
-    top = ranked.orderBy(F.desc("count"), "party_id").limit(count)
+    survey = F.col("survey_id")
+    top = (
+        valid_results(surveys)
+        .groupBy("party_id", block_of(survey))
+        .agg(F.bit_or(bit_of(survey)).alias("surveys"))
+        .groupBy("party_id")
+        .agg(F.sum(F.bit_count("surveys")).alias("results"))
+        .orderBy(F.desc("results"), "party_id")
+        .limit(count)
+    )
     return [row["party_id"] for row in top.collect()]
 
 
 def landscapes(
     surveys: DataFrame, clusters: int = CLUSTERS, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Each survey's cluster and distance from its mean; and each cluster's size and mean profile."""
+    """Each survey's cluster and distance from its mean; and each cluster's size and mean."""
     parties = main_parties(surveys)
     percents = (F.max(F.when(F.col("party_id") == party, F.col(PERCENT))) for party in parties)
     profile = F.array(*(F.coalesce(percent, F.lit(0.0)) for percent in percents))
@@ -37,7 +46,10 @@ def landscapes(
         .groupBy("survey_id")
         .agg(profile.cast("array<double>").alias("profile"))
     )
-    assigned = _assign(profiles, clusters, seed) if parties else profiles.withColumn("cluster_id", F.lit(0))
+    if parties:
+        assigned = _assign(profiles, clusters, seed)
+    else:
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
 
     means = F.array(*(F.avg(F.col("profile")[at]) for at in range(len(parties))))
     centres = materialize(

@@ -40,7 +40,8 @@ def forecast(surveys: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     )
     is_past = F.col(PUBLISHED) < F.lit(cutoff)
     averages = materialize(_earlier_averages(results, is_past))
-    rows = materialize(results.join(averages, [*SERIES, PUBLISHED]))
+    # The results compress far better than their averages, and must not pass for the smaller side.
+    rows = materialize(results.join(averages.hint("shuffle_hash"), [*SERIES, PUBLISHED]))
 
     house = ["institute_id", "party_id"]
     surprise = F.col(PERCENT) - F.col(_ANCHOR)
@@ -57,7 +58,7 @@ def forecast(surveys: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
 
     rows = rows.join(materialize(leans), house, "left")
     weights = _fit_ridge(rows.where(is_past), features, surprise)
-    predicted = sum((feature * weight for feature, weight in zip(features, weights)), F.col(_ANCHOR))
+    predicted = F.col(_ANCHOR) + sum(feature * weight for feature, weight in zip(features, weights))
     return rows.where(~is_past).select(
         *RESULT_KEY,
         F.col(PERCENT).alias("actual_percent"),
@@ -81,27 +82,43 @@ def _earlier_averages(results: DataFrame, is_past: Column) -> DataFrame:
     days = results.groupBy(*SERIES, PUBLISHED).agg(
         F.count("*").alias("results"), F.sum(PERCENT).alias("total")
     )
-    series = Window.partitionBy(*SERIES)
-    in_order = series.orderBy("day")
-    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    averages = {"mean_all": F.sum("total").over(before) / F.sum("results").over(before)}
-    days = days.withColumn("day", F.unix_date(PUBLISHED))
-    longer = averages["mean_all"]
+    in_order = Window.partitionBy(*SERIES).orderBy("day")
+    whole = in_order.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Spark adds up a sliding frame anew for every row, but a growing one only once. So a span's sum
+    # is taken as the difference of two running sums.
+    running = {
+        f"{name}_beyond_{span}": F.sum(name).over(
+            in_order.rangeBetween(Window.unboundedPreceding, -span - 1)
+        )
+        for name in ("total", "results")
+        for span in (0, *SPANS)
+    }
+
+    def within(span: int, name: str) -> Column:
+        return F.col(f"{name}_beyond_0") - F.zeroifnull(f"{name}_beyond_{span}")
+
+    def in_training(name: str) -> Column:
+        return F.sum(F.when(is_past, F.col(name))).over(whole)
+
+    longer = F.col("total_beyond_0") / F.col("results_beyond_0")
+    averages = {"mean_all": longer}
     for span in SPANS:
-        recent = in_order.rangeBetween(-span, -1)
-        total, count = (F.coalesce(F.sum(name).over(recent), F.lit(0)) for name in ("total", "results"))
-        averages[f"mean_{span}"] = longer = (total + longer) / (count + 1)
-    total, count = (F.sum(F.when(is_past, F.col(name))).over(series) for name in ("total", "results"))
-    averages["baseline_percent"] = total / count
-    with_history = days.withColumns(averages).where(filled("mean_all", "baseline_percent"))
-    return with_history.select(*SERIES, PUBLISHED, *averages)
+        longer = (within(span, "total") + longer) / (within(span, "results") + 1)
+        averages[f"mean_{span}"] = longer
+    return (
+        days.withColumn("day", F.unix_date(PUBLISHED))
+        .withColumns({**running, "baseline_percent": in_training("total") / in_training("results")})
+        .withColumns(averages)
+        .where(filled("mean_all", "baseline_percent"))
+        .select(*SERIES, PUBLISHED, *averages, "baseline_percent")
+    )
 
 
 def _fit_ridge(rows: DataFrame, features: list[Column], target: Column) -> list[float]:
     """The regression weights, from the normal equations that one pass over the rows sums up."""
-    terms = rows.select(*features, target)
-    terms = terms.toDF(*(f"term_{number}" for number in range(len(terms.columns))))
-    products = (F.sum(terms[one] * terms[other]) for one in terms.columns[:-1] for other in terms.columns)
+    names = [f"term_{number}" for number in range(len(features) + 1)]
+    terms = rows.select(*features, target).toDF(*names)
+    products = (F.sum(F.col(one) * F.col(other)) for one in names[:-1] for other in names)
     sums = np.nan_to_num(np.array(terms.agg(*products).first(), float)).reshape(len(features), -1)
     weights = np.linalg.solve(sums[:, :-1] + RIDGE * np.eye(len(features)), sums[:, -1])
     return weights.round(6).tolist()

@@ -104,7 +104,7 @@ def _solve_party(cells: pd.DataFrame, penalty: float) -> pd.DataFrame:
 def _solve_by_joins(cells: DataFrame, penalty: float) -> DataFrame:
     """The same steps as `_solve_party`, on a table with one row per institute and party."""
     results, residual, direction = F.col("results"), F.col("residual"), F.col("direction")
-    preconditioned = residual / F.col("diagonal")
+    preconditioned, energy = residual / F.col("diagonal"), F.col("energy")
     state = materialize(
         _beyond_levels(cells).select(
             *_HOUSE,
@@ -124,15 +124,14 @@ def _solve_by_joins(cells: DataFrame, penalty: float) -> DataFrame:
             (F.col("beyond") + penalty * direction).alias("image"),
             (residual * preconditioned).alias("energy"),
         )
-        stepped = _with_party_ratio(
-            materialize(imaged), F.col("energy"), direction * F.col("image")
-        ).withColumns(
+        measured = _with_party_ratio(materialize(imaged), energy, direction * F.col("image"))
+        stepped = measured.withColumns(
             {
                 "lean": F.col("lean") + F.col("ratio") * direction,
                 "residual": residual - F.col("ratio") * F.col("image"),
             }
         )
-        turned = _with_party_ratio(stepped.drop("ratio"), residual * preconditioned, F.col("energy"))
+        turned = _with_party_ratio(stepped.drop("ratio"), residual * preconditioned, energy)
         new_direction = preconditioned + F.col("ratio") * direction
         state = materialize(turned.withColumn("direction", new_direction).select(*state.columns))
     raise ArithmeticError("The leans did not converge")

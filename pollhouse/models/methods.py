@@ -7,7 +7,7 @@ institute, however many there are, which a model held as one dense matrix could
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import settled
@@ -88,11 +88,16 @@ def _evidence(training: DataFrame) -> DataFrame:
     counts = materialize(
         training.groupBy("trait", "value", F.col("method_id").alias("candidate")).count()
     )
-    margins = {"of_value": ["trait", "value"], "of_method": ["trait", "candidate"], "of_all": ["trait"]}
-    weighed = counts
-    for name, keys in margins.items():
-        margin = counts.groupBy(*keys).agg(F.sum("count").alias(name))
-        weighed = weighed.join(materialize(margin), keys)
+    # Both windows hold one row per method.
+    of_trait, of_value = Window.partitionBy("trait"), Window.partitionBy("trait", "value")
+    methods = (
+        counts.groupBy("trait", "candidate")
+        .agg(F.sum("count").alias("of_method"))
+        .withColumn("of_all", F.sum("of_method").over(of_trait))
+    )
+    weighed = counts.withColumn("of_value", F.sum("count").over(of_value)).join(
+        materialize(methods), ["trait", "candidate"]
+    )
     lift = (F.col("count") / F.col("of_method")) / (F.col("of_value") / F.col("of_all"))
     evidence = F.log1p(lift * (1 - SMOOTHING) / SMOOTHING)
     weight = F.when(F.col("trait") == 0, F.log("count")).otherwise(evidence)

@@ -27,6 +27,7 @@ def smooth(surveys: DataFrame, daily_drift: float = DAILY_DRIFT) -> DataFrame:
     size = F.col(SIZE).cast("double")
     days = (
         sized_results(surveys)
+        .distinct()
         .groupBy(*SERIES, PUBLISHED)
         .agg(
             (F.sum(F.col(PERCENT) * size) / F.sum(size)).alias("observed_percent"),

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollhouse.analytics.results import SERIES, distinct_results
+from pollhouse.analytics.results import SERIES, distinct_results, named_parties, valid_results
 from pollhouse.functions.ballots import ballot_matrices
-from pollhouse.operators.frames import filled
+from pollhouse.operators.frames import deal_out, filled
 from pollhouse.operators.ordered import ordered_groups
 from pollhouse.schemas import OTHER_PARTIES, PERCENT, PUBLISHED
 from pollhouse.scratch import materialize
@@ -59,36 +59,40 @@ def voter_flows(surveys: DataFrame, moving_cost: float = MOVING_COST) -> DataFra
     def estimate(parliament: pa.Table) -> pa.Table:
         return _estimate_flows(parliament, moving_cost)
 
-    return sums.groupBy("parliament_id").applyInArrow(
+    parliaments = deal_out(sums, "parliament_id").groupBy("parliament_id")
+    return parliaments.applyInArrow(
         estimate, f"{_PAIR}, transition_share double, flow_points double, net_points double"
     )
 
 
 def _ballots(surveys: DataFrame) -> DataFrame:
-    """One row per survey, with its parties' percents scaled to a total of 100."""
-    results = materialize(distinct_results(surveys, "parliament_id", PUBLISHED))
-    support = results.groupBy(*SERIES).agg(F.sum(PERCENT).alias("support"))
+    """One row per survey: its sizeable parties, and the rest up to 100 as the other parties."""
     all_support = F.sum("support").over(Window.partitionBy("parliament_id"))
-    stands_alone = (F.col("support") > SMALLEST_PARTY * all_support) & (
-        F.col("party_id") != OTHER_PARTIES
+    sizeable = (
+        distinct_results(surveys, "parliament_id", PUBLISHED)
+        .groupBy(*SERIES)
+        .agg(F.sum(PERCENT).alias("support"))
+        .withColumn("is_sizeable", F.col("support") > SMALLEST_PARTY * all_support)
+        .where("is_sizeable")
     )
-    parties = materialize(support.select(*SERIES, stands_alone.alias("alone")))
-
-    alone, percent = F.col("alone"), F.col(PERCENT)
-    named = F.collect_list(F.when(alone, F.struct("party_id", percent.alias("value"))))
+    named = F.sort_array(F.collect_set(F.struct("party_id", F.col(PERCENT).alias("value"))))
+    listed = F.aggregate("named", F.lit(0.0), lambda so_far, item: so_far + item["value"])
+    total = F.greatest("listed", F.lit(100))
     others = F.struct(
         F.lit(OTHER_PARTIES).cast("bigint").alias("party_id"),
-        F.sum(F.when(alone, 0.0).otherwise(percent)).alias("value"),
+        (total - F.col("listed")).alias("value"),
     )
-    scaled = F.transform(
-        "ballot", lambda item: item.withField("value", 100 * item["value"] / F.col("total"))
+    ballot = F.transform(
+        F.concat("named", F.array(others)),
+        lambda item: item.withField("value", 100 * item["value"] / total),
     )
     return (
-        results.join(parties, SERIES)
+        valid_results(named_parties(surveys), "parliament_id", PUBLISHED)
+        .join(materialize(sizeable), SERIES, "left_semi")
         .groupBy("parliament_id", PUBLISHED, "survey_id")
-        .agg(F.concat(named, F.array(others)).alias("ballot"), F.sum(percent).alias("total"))
-        .where(F.col("total") > 0)
-        .select("parliament_id", PUBLISHED, "survey_id", scaled.alias("ballot"))
+        .agg(named.alias("named"))
+        .withColumn("listed", listed)
+        .select("parliament_id", PUBLISHED, "survey_id", ballot.alias("ballot"))
     )
 
 
@@ -121,7 +125,7 @@ def _estimate_flows(sums: pa.Table, moving_cost: float) -> pa.Table:
 
 
 def _fit_transitions(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Least squares over matrices whose rows are distributions, by accelerated projected descent."""
+    """Least squares over matrices of distributions, by accelerated projected descent."""
     step = 1 / gram.sum(axis=1, keepdims=True)
     shares = ahead = np.eye(len(gram))
     streak = 0

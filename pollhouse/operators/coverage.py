@@ -1,31 +1,45 @@
-"""Counting distinct members per day from their day ranges, without expanding the ranges."""
+"""Counting the distinct members whose day ranges cover a day, without a row per member and day.
+
+The calendar is cut into blocks of 64 days, and a member's days in a block are the bits of one
+integer. Overlapping ranges thus merge before the shuffle, however many a member has.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollhouse.functions.bit_sets import BLOCK_SIZE, bits_between, block_of, place_in_block
+
 
-def coverage_changes(ranges: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Rows of `keys`, `day` and `change` whose running sum is the number of members covering a day.
+def coverage_blocks(ranges: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
+    """Per `keys` and `block`, the array `name` with the number of members covering each day.
 
-    `ranges` holds inclusive `first_day` and `last_day` columns. Each range is first shortened to
-    the days that the member's earlier ranges leave uncovered, so overlaps count once. A window
-    here holds at most one row per calendar day.
+    `ranges` holds inclusive `first_day` and `last_day` columns. Null members are not counted.
     """
-    earlier = (
-        Window.partitionBy(*keys, member)
-        .orderBy("first_day")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    first_new_day = F.greatest("first_day", F.date_add(F.max("last_day").over(earlier), 1))
-    enters = F.struct(F.col("first_new_day").alias("day"), F.lit(1).alias("change"))
-    leaves = F.struct(F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("change"))
+    first, last = F.unix_date("first_day"), F.unix_date("last_day")
+    counts = (F.sum(F.getbit("days", F.lit(place))) for place in range(BLOCK_SIZE))
     return (
         ranges.where(F.col(member).isNotNull())
-        .groupBy(*keys, member, "first_day")
-        .agg(F.max("last_day").alias("last_day"))
-        .withColumn("first_new_day", first_new_day)
-        .where(F.col("first_new_day") <= F.col("last_day"))
-        .select(*keys, F.inline(F.array(enters, leaves)))
+        .withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
+        .groupBy(*keys, "block", member)
+        .agg(F.bit_or(bits_between(first, last, F.col("block"))).alias("days"))
+        .groupBy(*keys, "block")
+        .agg(F.array(*counts).alias(name))
     )
+
+
+def with_coverage(rows: DataFrame, day: str, blocks: DataFrame) -> DataFrame:
+    """Add to each row the number that `coverage_blocks` found for its keys and its day."""
+    *keys, name = blocks.columns
+    number = F.unix_date(day)
+    return (
+        rows.withColumn("block", block_of(number))
+        .join(blocks, keys, "left")
+        .select(*rows.columns, F.zeroifnull(F.get(name, place_in_block(number))).alias(name))
+    )
+
+
+def day_at(place: Column) -> Column:
+    """The day at a place in the row's `block`."""
+    return F.date_from_unix_date(F.col("block") * BLOCK_SIZE + place)

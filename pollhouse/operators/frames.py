@@ -54,3 +54,11 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan out to all cores if it has far fewer splits. Large inputs stay in place."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out, by key, rows that are small but costly to work on.
+
+    Adaptive execution goes by bytes, and would leave them all to one task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

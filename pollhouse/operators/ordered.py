@@ -6,19 +6,22 @@ over what the other slices contribute. Small groups are not cut, and where no gr
 plan is a plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pollhouse.operators.frames import left_join_null_safe
 from pollhouse.scratch import materialize
 
-SLICE_ROWS = 200_000
+SLICE_ROWS = 16_000
 
 # A group that draws fewer cuts than this is, all but surely, small enough to stay whole.
-_FEWEST_CUTS = 3
+_FEWEST_CUTS = 8
+# A group's cuts are held in one array. Where it would grow beyond this, slices get longer instead.
+MOST_CUTS = 50_000
 
 
 @dataclass(frozen=True)
@@ -116,18 +119,23 @@ def ordered_groups(
     Slices thus hold `slice_rows` rows on average however the values are distributed, and a
     recomputed task finds the same ones. `rows` is read more than once.
     """
+
+    def drawn(one_in: int) -> GroupedData:
+        lowest_hashes = -(2**63) + (2**64 - 1) // one_in
+        return rows.where(F.xxhash64(*keys, *order) <= lowest_hashes).groupBy(*keys)
+
+    slice_rows = slice_rows or SLICE_ROWS
+    draws = drawn(slice_rows).agg(F.count("*").alias("_draws"))
+    most_cuts = draws.agg(F.max("_draws")).first()[0] or 0
+    if most_cuts < _FEWEST_CUTS:
+        return OrderedGroups(rows, keys, order, has_cuts=False)
+
     position = F.struct(*order)
-    lowest_hashes = -(2**63) + (2**64 - 1) // (slice_rows or SLICE_ROWS)
     cuts = (
-        rows.where(F.xxhash64(*keys, *order) <= lowest_hashes)
-        .groupBy(*keys)
+        drawn(slice_rows * math.ceil(most_cuts / MOST_CUTS))
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
         .where(F.size("_cuts") >= _FEWEST_CUTS)
     )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if most_cuts is None:
-        return OrderedGroups(rows, keys, order, has_cuts=False)
-
     sliced = left_join_null_safe(rows, materialize(cuts), keys).withColumns(
         {"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)}
     )

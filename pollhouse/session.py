@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording Python call sites triples the time it takes to build large expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile each piece of generated code once, not again for every stage and stream restart.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

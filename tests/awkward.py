@@ -44,8 +44,14 @@ NAMES = [
 _BAD_KEYS = ["07", "-1", "n5", "", " 3", "3\n", "1" * 19, "٣"]
 _NOT_OBJECTS = ["5", "[1]", "null", "true", '"withheld"', '"{}"', '"{\\"Name\\": \\"x\\"}"', "[{}]"]
 _BAD_INTEGERS = ["12.0", "1e2", '"1_002"', '"1.002"', '""', "null", "true", "[1]", "1" * 19, '"+1"']
-_BAD_NUMBERS = ['"12,5"', '"NaN"', '"Infinity"', '"1e999"', '"5d"', '"0x10"', "null", "[1]", '"5\\n"']
-_BAD_DATES = ['"2025-02-30"', '"2025-1-3"', '"2025-01"', '" 2025-01-03"', '"0000-01-01"', "20250103"]
+_BAD_NUMBERS = [
+    json.dumps(value)
+    for value in ("12,5", "NaN", "Infinity", "1e999", "5d", "0x10", None, [1], "5\n")
+]
+_BAD_DATES = [
+    json.dumps(value)
+    for value in ("2025-02-30", "2025-1-3", "2025-01", " 2025-01-03", "0000-01-01", 20250103)
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -131,16 +137,20 @@ class _Maker(random.Random):
             return self.json_object([*zip(["Name", "Shortcut", "Election"], texts), ("name", "{}")])
 
         def integer(value: int) -> str:
-            return self.sometimes(_BAD_INTEGERS, self.choice(["{}", '"{}"', '" 0{} "']), 0.02).format(value)
+            usual = self.choice(["{}", '"{}"', '" 0{} "']).format(value)
+            return self.sometimes(_BAD_INTEGERS, usual, 0.02)
 
         def day() -> str:
-            return self.sometimes([*_BAD_DATES, *["null", '"2025-03-05"'] * 6], '"2025-02-24"', 0.12)
+            odd = [*_BAD_DATES, *["null", '"2025-03-05"'] * 6]
+            return self.sometimes(odd, '"2025-02-24"', 0.12)
 
         def percent() -> str:
-            return self.sometimes(_BAD_NUMBERS, self.choice(["15", '"15.0"', "1.5e1", '" -2.25 "']), 0.02)
+            usual = self.choice(["15", '"15.0"', "1.5e1", '" -2.25 "'])
+            return self.sometimes(_BAD_NUMBERS, usual, 0.02)
 
         parties = self.sample("012349", self.randint(0, 4))
-        results = self.json_object([(self.sometimes(_BAD_KEYS, key, 0.01), percent()) for key in parties])
+        percents = [(self.sometimes(_BAD_KEYS, key, 0.01), percent()) for key in parties]
+        results = self.json_object(percents)
         period = self.json_object([("Date_Start", day()), ("Date_End", day())])
         return self.json_object(
             [
@@ -191,7 +201,8 @@ class _Maker(random.Random):
         for fetch in range(60, 70):
             rows += [(fetch, name, start, "{}") for name in ENTITIES[:-1]]
             arrival = start + timedelta(seconds=3600, microseconds=fetch - 64)
-            rows.append((fetch, "surveys", arrival, f'{{"{fetch * 100}": {self.entry("surveys")}}}'))
+            document = f'{{"{fetch * 100}": {self.entry("surveys")}}}'
+            rows.append((fetch, "surveys", arrival, document))
         return [(at, *row) for at, row in enumerate(rows)]
 
     def csv_files(self) -> list[tuple]:
@@ -202,7 +213,7 @@ class _Maker(random.Random):
 
     def csv_body(self, table: str) -> str:
         values = {
-            "bigint": (["0", "1", "2", "3", "8"], ["", " 7 ", "-1", "NA", "1.0", "3000000000", " "]),
+            "bigint": (list("01238"), ["", " 7 ", "-1", "NA", "1.0", "3000000000", " "]),
             "double": (["4.5", "15"], ["", "NaN", "1e2", "12,5", "1e999", ".5"]),
             "date": (["2025-01-03"], ["", "2025-02-30", "soon", "2025-1-3"]),
             "string": ([name or "" for name in NAMES[:-1]], [""]),
@@ -214,7 +225,8 @@ class _Maker(random.Random):
             fields = [self.sometimes(odd, self.choice(usual), 0.08) for usual, odd in pools]
             fields = self.sometimes([fields[:-1], [*fields, ""]], fields, 0.1)
             records.append(",".join(map(self.csv_field, fields)))
-        return "\n".join([",".join(schema.names), *records, "", records[0]]) + self.choice(["", "\n"])
+        lines = [",".join(schema.names), *records, "", records[0]]
+        return "\n".join(lines) + self.choice(["", "\n"])
 
     def csv_field(self, text: str) -> str:
         needs_quotes = any(sign in text for sign in '",\n') or self.random() < 0.1

@@ -2,7 +2,7 @@ import csv
 import io
 import json
 import random
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,5 +81,6 @@ def test_csv_text_is_split_like_the_standard_library_wrote_it(spark):
 
 
 def test_utc_day_ignores_the_session_time_zone(spark):
-    instants = [datetime(2025, 3, 1, 23, 59, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, tzinfo=UTC)]
-    assert apply(spark, utc_day, instants, "timestamp") == [date(2025, 3, 1), date(1969, 12, 31)]
+    days = [date(2025, 3, 1), date(1969, 12, 31)]
+    instants = [datetime.combine(day, time.max, UTC) for day in days]
+    assert apply(spark, utc_day, instants, "timestamp") == days

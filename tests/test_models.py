@@ -19,7 +19,7 @@ def solve_directly(data_dir: str) -> tuple[dict, dict]:
     used = f"SELECT * FROM ({statement('dated_results')}) WHERE institute_id IS NOT NULL"
     levels, leans = {}, {}
     for party, rows in run_sql(data_dir, used).to_pandas().groupby("party_id"):
-        level, months = pd.MultiIndex.from_frame(rows[["parliament_id", "publish_month"]]).factorize()
+        level, months = rows.set_index(["parliament_id", "publish_month"]).index.factorize()
         house, institutes = pd.factorize(rows["institute_id"])
         design = np.hstack([np.eye(len(months))[level], np.eye(len(institutes))[house]])
         penalty = np.diag([0.0] * len(months) + [10.0] * len(institutes))

@@ -1,12 +1,15 @@
 import random
 import statistics
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pollhouse.operators import ordered
 from pollhouse.operators.components import component_roots
+from pollhouse.operators.coverage import coverage_blocks, with_coverage
 from pollhouse.operators.ordered import exact_medians, ordered_groups
 from pollhouse.operators.star import full_star
 from tests.support import assert_same_rows, rows_of, smallest_connected
@@ -52,11 +55,39 @@ def test_a_hot_group_is_worked_on_in_small_slices(skewed):
     assert largest < 250
 
 
+def test_a_group_with_too_many_cuts_gets_longer_slices(skewed, monkeypatch):
+    monkeypatch.setattr(ordered, "MOST_CUTS", 40)
+    groups = ordered_groups(skewed, ["key"], ["day", "number"], slice_rows=2)
+    assert 20 < groups.sliced.agg(F.max("_slice")).first()[0] < 60
+    place = F.row_number().over(Window.partitionBy("key").orderBy("day", "number"))
+    numbered = groups.with_running_total("place", F.lit(1)).rows()
+    assert_same_rows(rows_of(numbered), rows_of(skewed.select("*", place)))
+
+
+def test_coverage_counts_each_member_once_a_day(spark):
+    chance, start = random.Random(10), date(1969, 6, 1)
+    ranges = []
+    for _ in range(60):
+        first = start + timedelta(chance.randrange(500))
+        last = first + timedelta(chance.choice([0, 1, 5, 63, 64, 200]))
+        ranges.append((chance.randrange(3), chance.choice([None, *range(5)]), first, last))
+    days = [(key, start + timedelta(number)) for key in range(4) for number in range(-70, 800)]
+
+    def covering(key, day):
+        return {row[1] for row in ranges if row[0] == key and row[2] <= day <= row[3]} - {None}
+
+    given = spark.createDataFrame(ranges, "key int, member int, first_day date, last_day date")
+    blocks = coverage_blocks(given, ["key"], "member", "members")
+    found = with_coverage(spark.createDataFrame(days, "key int, day date"), "day", blocks)
+    assert_same_rows(rows_of(found), [(*asked, len(covering(*asked))) for asked in days])
+
+
 def test_exact_medians(spark):
     chance = random.Random(2)
     groups = {size: [chance.randrange(9) / 2 for _ in range(size)] for size in range(1, 40)}
     counts = [(key, *count) for key, values in groups.items() for count in Counter(values).items()]
-    medians = exact_medians(spark.createDataFrame(counts, ["key", "value", "count"]), ["key"], "value")
+    counted = spark.createDataFrame(counts, ["key", "value", "count"])
+    medians = exact_medians(counted, ["key"], "value")
     expected = [(key, statistics.median(values), len(values)) for key, values in groups.items()]
     assert_same_rows(rows_of(medians), expected)
 
