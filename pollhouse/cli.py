@@ -12,9 +12,9 @@ from pollhouse.plans.curated import read_names
 from pollhouse.plans.daily import DailyRun
 from pollhouse.plans.journal import read_journal
 from pollhouse.plans.lake import Lake
-from pollhouse.plans.landing import land
+from pollhouse.plans.landing import land, read_landing
 from pollhouse.plans.load import load, load_account
-from pollhouse.plans.transform import transform_csv
+from pollhouse.plans.transform import register_lake, transform_csv, transform_loaded
 from pollhouse.queries import QUERIES
 from pollhouse.schemas import ENTITIES
 from pollhouse.session import build_session
@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land, load and transform the fetched responses."""
     snapshots = _input(spark, options, "api_snapshots")
-    DailyRun(snapshots, options.lake, _database(options)).run(resume=options.resume)
+    DailyRun(snapshots, options.lake, _database(options), options.strict).run(options.resume)
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,13 +73,19 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn entity documents into the trusted CSV tables."""
-    files, lake = _input(spark, options, "landing_files"), options.lake
-    load_account(*load(files, lake.trusted, lake.quarantine("entries"))).show()
+    if options.files or options.data:
+        files = _input(spark, options, "landing_files")
+    else:
+        files = read_landing(spark, options.lake)
+    load_account(*load(files, options.lake, strict=options.strict)).show()
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn trusted CSV tables into the curated segments and the report."""
-    transform_csv(_input(spark, options, "trusted_csv"), options.lake, _database(options))
+    if options.files or options.data:
+        transform_csv(_input(spark, options, "trusted_csv"), options.lake, _database(options))
+    else:
+        transform_loaded(spark, options.lake, _database(options))
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,11 +98,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query; show its first rows, or save them all."""
     query = QUERIES[options.name]
     writes = options.lake and "out_dir" in inspect.signature(query).parameters
-    rows = query(spark, options.data, **({"out_dir": options.lake.root} if writes else {}))
-    if options.save:
-        rows.write.parquet(options.save)
-    else:
-        rows.show()
+    places = {"out_dir": options.lake.root} if writes else {}
+    _output(query(spark, options.data, **places), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run SQL on the trusted tables and the report view; show its first rows, or save them all."""
+    register_lake(spark, options.lake)
+    _output(spark.sql(options.statement), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,6 +123,13 @@ def _input(spark: SparkSession, options: argparse.Namespace, table: str) -> Data
     return read_spread(spark, options.data, table)
 
 
+def _output(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        rows.write.parquet(options.save)
+    else:
+        rows.show()
+
+
 def _database(options: argparse.Namespace) -> Database | None:
     if not options.jdbc_url:
         return None
@@ -133,9 +149,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    def job(name: str, run: Callable, files_help: str) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, files_help: str, zone: str = "") -> argparse.ArgumentParser:
         added = command(name, run)
-        source = added.add_mutually_exclusive_group(required=True)
+        default = f"Without either option, the lake's {zone} zone is read." if zone else None
+        inputs = added.add_argument_group("input", default)
+        source = inputs.add_mutually_exclusive_group(required=not zone)
         source.add_argument("--files", help=files_help)
         source.add_argument("--data", help=data_help)
         return added
@@ -144,16 +162,20 @@ def _parser() -> argparse.ArgumentParser:
     daily = job("daily", _daily, responses)
     daily.add_argument("--resume", action="store_true", help="go on with an unfinished last run")
     job("land", _land, responses).add_argument("--entities", nargs="+", default=ENTITIES)
-    job("load", _load, "folder of <entity>.json files")
-    transform = job("transform", _transform, "folder of <table>.csv files or <table> folders")
-    for publishing in (daily, transform):
+    for loading in (daily, job("load", _load, "folder of <entity>.json files", "landing")):
+        loading.add_argument("--strict", action="store_true", help="fail on any faulty entry")
+    tables = "folder of <table>.csv files or <table> folders"
+    for publishing in (daily, job("transform", _transform, tables, "trusted")):
         publishing.add_argument("--jdbc-url", help="also refresh the report in this database")
     command("status", _status)
 
     query = command("query", _query, needs_lake=False)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help=data_help)
-    query.add_argument("--save", help="new folder for the result, as Parquet")
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    for asking in (query, sql):
+        asking.add_argument("--save", help="new folder for the result, as Parquet")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)

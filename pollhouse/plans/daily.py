@@ -9,35 +9,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollhouse.operators.frames import spread
 from pollhouse.plans.curated import segment_records
 from pollhouse.plans.journal import RUN, Journal
 from pollhouse.plans.lake import Lake
-from pollhouse.plans.landing import as_landed_files, land, read_landing
-from pollhouse.plans.load import load
+from pollhouse.plans.landing import land, read_landing
+from pollhouse.plans.load import load, read_trusted
 from pollhouse.plans.report import read_report
-from pollhouse.plans.transform import transform
-from pollhouse.schemas import TRUSTED_TABLES
+from pollhouse.plans.transform import transform_loaded
 from pollhouse.scratch import scratch_scope
-from pollhouse.sources.csv_tables import read_csv
 from pollhouse.sources.database import Database
 from pollhouse.sources.segments import read_segments, write_segments
 from pollhouse.sources.tables import read_spread
 
 
-def read_trusted(spark: SparkSession, trusted: str) -> dict[str, DataFrame]:
-    """The six tables that the load job wrote."""
-    return {
-        name: read_csv(spark, f"{trusted}/{name}", schema)
-        for name, schema in TRUSTED_TABLES.items()
-    }
-
-
 @dataclass(frozen=True)
 class DailyRun:
+    """One refresh of a lake. If `strict`, a faulty entry stops it before any table is replaced."""
+
     snapshots: DataFrame
     lake: Lake
     database: Database | None = None
+    strict: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -60,12 +52,10 @@ class DailyRun:
         land(self.snapshots, self.lake.landing, self.lake.quarantine("snapshots"))
 
     def load(self) -> None:
-        files = spread(as_landed_files(read_landing(self.spark, self.lake.landing)))
-        load(files, self.lake.trusted, self.lake.quarantine("entries"))
+        load(read_landing(self.spark, self.lake), self.lake, strict=self.strict)
 
     def transform(self) -> None:
-        tables = read_trusted(self.spark, self.lake.trusted)
-        transform(tables, self.lake.curated, self.lake.warehouse, self.database)
+        transform_loaded(self.spark, self.lake, self.database)
 
 
 class RehearsedStop(Exception):
@@ -76,7 +66,7 @@ class _StoppingRun(DailyRun):
     """A run that stops in its transform stage, when only one segment has been written."""
 
     def transform(self) -> None:
-        tables = read_trusted(self.spark, self.lake.trusted)
+        tables = read_trusted(self.spark, self.lake)
         first = tables["parliaments"].orderBy("parliament_id").limit(1)
         records = segment_records(tables["surveys"], first, tables["parties"])
         write_segments(records, self.lake.curated)

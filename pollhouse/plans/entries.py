@@ -138,7 +138,7 @@ def sound_surveys(entries: DataFrame, *also: str) -> DataFrame:
 
 
 def sound_members(entries: DataFrame) -> DataFrame:
-    """One row per delivery of a dimension member: `entity`, `member_id`, the delivery, its texts."""
+    """One row per delivery of a member: `entity`, `member_id`, the delivery, its texts."""
     members = entries.where(is_sound() & F.col("entity").isin(*DIMENSIONS))
     return members.select("entity", "member_id", *DELIVERY_ORDER, *MEMBER_TEXTS)
 

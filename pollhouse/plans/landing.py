@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pollhouse.functions.json_values import allow_repeated_keys, object_members
-from pollhouse.operators.frames import evaluate_once
+from pollhouse.operators.frames import evaluate_once, spread
 from pollhouse.plans.entries import UNREADABLE
 from pollhouse.plans.lake import Lake
 from pollhouse.schemas import API_SNAPSHOTS, ENTITIES, TRUSTED_TABLES, schema_of
@@ -57,7 +57,7 @@ def split_snapshots(snapshots: DataFrame, entities: Sequence[str] = ENTITIES) ->
 
 
 def _document(entity: str) -> Column:
-    """Parsed as text, a value keeps the form of its numbers; but strings and null need a variant."""
+    """Parsed as text, a value keeps the form of its numbers; strings and null need a variant."""
     text, value = (F.col(parsed)[entity.capitalize()] for parsed in ("texts", "values"))
     is_object = value.try_cast("struct<any: boolean>").isNotNull()
     needs_variant = F.when(~is_object, F.schema_of_variant(value).isin("STRING", "VOID"))
@@ -83,8 +83,9 @@ def land(
     return landed
 
 
-def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.schema(LANDED_DOCUMENTS).parquet(landing)
+def read_landing(spark: SparkSession, lake: Lake) -> DataFrame:
+    """What `land` left in the lake, as the files that the load job takes."""
+    return spread(as_landed_files(spark.read.schema(LANDED_DOCUMENTS).parquet(lake.landing)))
 
 
 def as_landed_files(documents: DataFrame) -> DataFrame:

@@ -28,10 +28,14 @@ from pollhouse.plans.lake import Lake
 from pollhouse.schemas import DIMENSIONS, MEMBER_TEXTS, TRUSTED_TABLES
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together
-from pollhouse.sources.csv_tables import write_csv
+from pollhouse.sources.csv_tables import read_csv, write_csv
 from pollhouse.sources.tables import replace_table
 
 
+class FaultyInput(Exception):
+    """A strict load met faulty entries or unreadable files."""
+
+
 def trusted_rows(entries: DataFrame, table: str) -> DataFrame:
     """The content of one trusted table."""
     if table == "surveys":
@@ -40,17 +44,35 @@ def trusted_rows(entries: DataFrame, table: str) -> DataFrame:
 
 
 def load(
-    files: DataFrame, trusted: str, quarantine: str, tables: Iterable[str] = TRUSTED_TABLES
+    files: DataFrame, lake: Lake, tables: Iterable[str] = TRUSTED_TABLES, strict: bool = False
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Replace the CSV tables below `trusted` and the quarantine table, parsing each file once.
+    """Replace the lake's trusted CSV tables and its quarantined entries, parsing each file once.
 
-    Returns the stored tables by name, and the checked entries that they were made from.
+    Returns the stored tables by name, and the checked entries that they were made from. A `strict`
+    load that has anything to quarantine does so and then fails, leaving the tables as they were.
     """
-    names = list(tables)
+    names, quarantine = list(tables), lake.quarantine("entries")
     entries = materialize(check_entries(files.where(F.col("entity").isin(names))))
-    writes = [partial(write_csv, trusted_rows(entries, name), f"{trusted}/{name}") for name in names]
-    writes.append(partial(replace_table, faults(entries), quarantine))
-    return dict(zip(names, run_together(files.sparkSession, writes))), entries
+    if strict and not faults(entries).isEmpty():
+        count = replace_table(faults(entries), quarantine).count()
+        raise FaultyInput(f"Nothing was loaded. Faults listed in {quarantine}: {count}")
+
+    def store(name: str) -> DataFrame:
+        return write_csv(trusted_rows(entries, name), f"{lake.trusted}/{name}")
+
+    writes = [partial(store, name) for name in names]
+    *stored, _ = run_together(
+        files.sparkSession, [*writes, partial(replace_table, faults(entries), quarantine)]
+    )
+    return dict(zip(names, stored)), entries
+
+
+def read_trusted(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    """The six tables that `load` wrote."""
+    return {
+        name: read_csv(spark, f"{lake.trusted}/{name}", schema)
+        for name, schema in TRUSTED_TABLES.items()
+    }
 
 
 def load_account(stored: dict[str, DataFrame], entries: DataFrame) -> DataFrame:
@@ -115,6 +137,4 @@ def quarantine_faulty_entries(
 def _load_from(
     spark: SparkSession, data_dir: str, out_dir: str | None, tables: Iterable[str]
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    lake = Lake.at(spark, out_dir)
-    files = read_landed(spark, data_dir, tables)
-    return load(files, lake.trusted, lake.quarantine("entries"), tables)
+    return load(read_landed(spark, data_dir, tables), Lake.at(spark, out_dir), tables)

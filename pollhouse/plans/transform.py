@@ -10,23 +10,21 @@ from pollhouse.operators.frames import union_all
 from pollhouse.plans.csv_intake import check_records, faulty_records, sound_records
 from pollhouse.plans.curated import segment_records
 from pollhouse.plans.lake import Lake
-from pollhouse.plans.report import publish, read_report, report
+from pollhouse.plans.load import read_trusted
+from pollhouse.plans.report import REPORT_VIEW, publish, read_report, report
 from pollhouse.schemas import DIMENSIONS, REPORT
-from pollhouse.scratch import materialize
+from pollhouse.scratch import materialize, scratch_scope
 from pollhouse.session import run_together
 from pollhouse.sources.database import Database
 from pollhouse.sources.segments import read_segments, write_segments
 from pollhouse.sources.tables import read_spread, register_views, replace_table
 
 
-def transform(
-    tables: Mapping[str, DataFrame], curated: str, warehouse: str, database: Database | None = None
-) -> None:
-    """Register the trusted tables for SQL, replace the curated zone, then refresh the report."""
-    register_views(tables)
+def transform(tables: Mapping[str, DataFrame], lake: Lake, database: Database | None) -> None:
+    """Replace the lake's curated zone, then refresh the report. The tables are read repeatedly."""
     star = tables["surveys"], tables["parliaments"], tables["parties"]
-    write_segments(segment_records(*star), curated)
-    publish(report(*star), warehouse, database)
+    write_segments(segment_records(*star), lake.curated)
+    publish(report(*star), lake.warehouse, database)
 
 
 def take_in_csv(files: DataFrame, quarantine: str) -> dict[str, DataFrame]:
@@ -45,9 +43,26 @@ def take_in_csv(files: DataFrame, quarantine: str) -> dict[str, DataFrame]:
 
 
 def transform_csv(files: DataFrame, lake: Lake, database: Database | None = None) -> None:
-    """Run the transform job on CSV files of unknown quality."""
+    """Transform CSV files of unknown quality, and register their tables for SQL."""
     tables = take_in_csv(files, lake.quarantine("records"))
-    transform(tables, lake.curated, lake.warehouse, database)
+    register_views(tables)
+    transform(tables, lake, database)
+
+
+def transform_loaded(spark: SparkSession, lake: Lake, database: Database | None = None) -> None:
+    """Transform the tables that the load job left in the lake, and register them for SQL."""
+    tables = read_trusted(spark, lake)
+    with scratch_scope(spark):
+        # Each use of a CSV table parses all of it, so the large one is turned into Parquet first.
+        transform({**tables, "surveys": materialize(tables["surveys"])}, lake, database)
+    register_lake(spark, lake)
+
+
+def register_lake(spark: SparkSession, lake: Lake) -> None:
+    """Make the lake's trusted tables, and the report as a view on them, available to SQL."""
+    tables = read_trusted(spark, lake)
+    live_report = report(tables["surveys"], tables["parliaments"], tables["parties"])
+    register_views({**tables, REPORT_VIEW: live_report})
 
 
 def transform_trusted_zone(

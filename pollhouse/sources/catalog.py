@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from pollhouse.sources import storage
 
 
-def replace_catalog_table(rows: DataFrame, schema: str, table: str, folder: str) -> DataFrame:
+def replace_catalog_table(
+    rows: DataFrame, schema: str, table: str, folder: str, partition_by: str | None = None
+) -> DataFrame:
     """Fully refresh `schema.table`, stored as Parquet below `folder`, and return it.
 
     The schema is created if it is missing.
@@ -17,5 +19,6 @@ def replace_catalog_table(rows: DataFrame, schema: str, table: str, folder: str)
         args={"schema": schema, "folder": folder},
     )
     name = f"{schema}.{table}"
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=f"{folder}/{table}")
+    writer = rows.write.options(path=f"{folder}/{table}", partitionOverwriteMode="static")
+    writer.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=partition_by)
     return spark.table(name)

@@ -3,7 +3,7 @@
 import json
 
 from pollhouse.plans.archive import compact_landing_zone, restore
-from pollhouse.plans.curated import curate_by_parliament, read_names
+from pollhouse.plans.curated import build_wide_olap_table, curate_by_parliament, read_names
 from pollhouse.plans.entries import check_entries, newest_members, newest_surveys, read_landed
 from pollhouse.plans.exports import export_named_json_arrays
 from pollhouse.plans.merge import (
@@ -75,6 +75,14 @@ def test_curating_again_drops_the_segments_of_vanished_parliaments(spark, awkwar
     assert curate_by_parliament(spark, data_dir, str(tmp_path)).count() == 1
 
 
+def test_building_the_wide_table_again_drops_vanished_years(spark, awkward_dir, tmp_path):
+    build_wide_olap_table(spark, awkward_dir, str(tmp_path))
+    data_dir = write_tables(tmp_path / "data", surveys=[result(1, 1, 5.0, day=None)])
+    build_wide_olap_table(spark, data_dir, str(tmp_path))
+    years = spark.sql("SELECT survey_id, publish_year FROM election.survey_results_wide")
+    assert rows_of(years) == [(1, None)]
+
+
 def test_exported_arrays_are_valid_safely_named_and_replace_earlier_ones(
     spark, small_dir, awkward_dir, tmp_path
 ):

@@ -12,7 +12,7 @@ from pollhouse.plans.gate import strict_load_gate
 from pollhouse.plans.journal import read_journal
 from pollhouse.plans.lake import Lake
 from pollhouse.plans.landing import land_api_snapshots
-from pollhouse.plans.load import load_trusted_zone, quarantine_faulty_entries
+from pollhouse.plans.load import FaultyInput, load_trusted_zone, quarantine_faulty_entries
 from pollhouse.plans.report import REPORT_TABLE, REPORT_VIEW, read_report
 from pollhouse.plans.transform import transform_trusted_zone
 from pollhouse.schemas import ENRICHED, ENTITIES, PERCENT, TRUSTED_TABLES
@@ -203,7 +203,7 @@ class TestDailyRun:
     def test_a_failed_stage_stops_the_run_until_it_is_resumed(
         self, spark, responses, lake, monkeypatch
     ):
-        def fail(*_):
+        def fail(*_, **__):
             raise OSError("disk full")
 
         run = DailyRun(read_table(spark, responses, "api_snapshots"), lake)
@@ -221,6 +221,18 @@ class TestDailyRun:
         run.run(resume=True)
         assert files_below(lake.landing).keys().isdisjoint(landed)
 
+    def test_a_strict_run_refuses_faults_and_keeps_the_tables(self, spark, responses, lake):
+        sound = {**RESPONSE, "Surveys": {"1": survey_entry({"1": 5})}}
+        faulty = read_table(spark, responses, "api_snapshots")
+        clean = spark.createDataFrame([(1, NOON, json.dumps(sound))], faulty.schema)
+        DailyRun(clean, lake, strict=True).run()
+        tables = files_below(lake.trusted)
+
+        with pytest.raises(FaultyInput, match=": 2$"):
+            DailyRun(faulty, lake, strict=True).run()
+        assert tables and files_below(lake.trusted) == tables
+        assert spark.read.parquet(lake.quarantine("entries")).count() == 2
+
     def test_the_recovery_rehearsal_redoes_only_the_transform(self, spark, responses, lake):
         assert resume_stopped_refresh(spark, responses, lake.root).count() == 5
         assert steps(spark, lake)[5:] == [
@@ -240,7 +252,8 @@ class TestCommandLine:
         (tmp_path / "in").mkdir()
         (tmp_path / "in" / "monday.json").write_text(json.dumps(RESPONSE))
         url = "jdbc:derby:memory:command_line;create=true"
-        cli.main(["daily", f"--files={tmp_path}/in", f"--lake={lake.root}", f"--jdbc-url={url}"], spark)
+        places = [f"--files={tmp_path}/in", f"--lake={lake.root}", f"--jdbc-url={url}"]
+        cli.main(["daily", *places], spark)
         assert_reported(spark.read.jdbc(url, f"election.{REPORT_TABLE}"))
         cli.main(["status", f"--lake={lake.root}"], spark)
         assert "finished" in capsys.readouterr().out
@@ -253,6 +266,15 @@ class TestCommandLine:
         cli.main(["transform", f"--files={lake.trusted}", f"--lake={lake.root}"], spark)
         assert_reported(read_report(spark, lake.warehouse))
 
+    def test_each_stage_takes_up_what_the_one_before_left(self, spark, responses, tmp_path, lake):
+        for stage in (["land", f"--data={responses}"], ["load"], ["transform"]):
+            cli.main([*stage, f"--lake={lake.root}"], spark)
+        assert_reported(read_report(spark, lake.warehouse))
+
+        places = [f"--lake={lake.root}", f"--save={tmp_path}/saved"]
+        cli.main(["sql", f"SELECT * FROM {REPORT_VIEW}", *places], spark.newSession())
+        assert_reported(spark.read.parquet(f"{tmp_path}/saved"))
+
     def test_listing_and_saving_queries(self, spark, responses, tmp_path, lake, capsys):
         cli.main(["list"])
         assert "daily_refresh: Run land, load and transform" in capsys.readouterr().out
