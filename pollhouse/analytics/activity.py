@@ -15,6 +15,9 @@ from pollhouse.sources.tables import read_table
 
 TOP_TASKERS = 3
 
+# With fewer publish days than this, an institute has no rhythm that it could fall out of.
+FEWEST_PUBLISH_DAYS = 5
+
 
 def drill_down(surveys: DataFrame) -> DataFrame:
     """Totals overall (depth 0), per parliament (1), per series (2), and per series and year (3)."""
@@ -95,6 +98,31 @@ def in_field_per_day(surveys: DataFrame) -> DataFrame:
     )
 
 
+def overdue(surveys: DataFrame) -> DataFrame:
+    """The institutes that have been silent on a parliament for longer than ever before.
+
+    Silence is measured up to the last publish date in the table, so a rerun gives the same answer.
+    """
+    polled = ["institute_id", "parliament_id"]
+    days = surveys.where(filled(*polled, PUBLISHED)).select(*polled, PUBLISHED)
+    day_before = F.lag(PUBLISHED).over(Window.partitionBy(*polled).orderBy(PUBLISHED))
+    today = days.select(F.max(PUBLISHED)).scalar()
+    return (
+        days.distinct()
+        .withColumn("pause", F.datediff(PUBLISHED, day_before))
+        .groupBy(*polled)
+        .agg(
+            F.count("*").alias("publish_days"),
+            F.max(PUBLISHED).alias("last_publish_date"),
+            F.median("pause").alias("usual_pause"),
+            F.max("pause").alias("longest_pause"),
+        )
+        .withColumn("days_silent", F.datediff(today, "last_publish_date"))
+        .where(F.col("publish_days") >= FEWEST_PUBLISH_DAYS)
+        .where(F.col("days_silent") > F.col("longest_pause"))
+    )
+
+
 def top_taskers(
     surveys: DataFrame, institutes: DataFrame, taskers: DataFrame, places: int = TOP_TASKERS
 ) -> DataFrame:
@@ -163,6 +191,11 @@ def surveys_in_field_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_field_per_day(read_table(spark, data_dir, "surveys"))
 
 
+def overdue_polling_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find regular polls that have stopped coming, which may mean that the source misses them."""
+    return overdue(read_table(spark, data_dir, "surveys"))
+
+
 def top_taskers_per_institute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each institute's three biggest clients and how much it depends on them."""
     tables = (read_table(spark, data_dir, name) for name in ("surveys", "institutes", "taskers"))

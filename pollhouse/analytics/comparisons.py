@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import (
     SERIES,
+    Z_95,
     distinct_results,
     publish_month,
     publish_year,
@@ -12,13 +13,16 @@ from pollhouse.analytics.results import (
     valid_results,
 )
 from pollhouse.functions.periods import days_between, quarter_start
-from pollhouse.operators.ordered import exact_medians
-from pollhouse.schemas import NATIONAL_SHORTCUT, PERCENT, PUBLISHED, RESULT_KEY
+from pollhouse.operators.ordered import exact_medians, ordered_groups
+from pollhouse.schemas import NATIONAL_SHORTCUT, PERCENT, PUBLISHED, RESULT_KEY, SIZE
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table
 
 NATIONAL_STANDING_DAYS = 30
 
+# Within this many days, true support is taken to move little compared with sampling error.
+STEADY_DAYS = 14
+
 # The modified z-score of Iglewicz and Hoaglin: its scale, and the score beyond which they flag.
 SCORE_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
@@ -26,16 +30,16 @@ FEWEST_PEERS = 5
 LEAST_DEVIATION = 1e-6
 
 
-def house_effects(surveys: DataFrame) -> DataFrame:
-    """Per institute and party, the mean and spread of its distance from other institutes' results.
+def house_effects(surveys: DataFrame, by: str = "institute_id") -> DataFrame:
+    """Per house and party, the mean and spread of its distance from other houses' results.
 
-    All of an institute's results in one series and month have the same peers, so the work is done
-    on such cells and no single result is joined.
+    The column `by` tells the houses apart. All of a house's results in one series and month have
+    the same peers, so the work is done on such cells and no single result is joined.
     """
     month = [*SERIES, "publish_month"]
     cells = materialize(
-        distinct_results(surveys, "parliament_id", "institute_id", PUBLISHED)
-        .groupBy(*SERIES, publish_month(), "institute_id")
+        distinct_results(surveys, "parliament_id", by, PUBLISHED)
+        .groupBy(*SERIES, publish_month(), by)
         .agg(
             F.count("*").alias("results"),
             F.sum(PERCENT).alias("total"),
@@ -50,14 +54,14 @@ def house_effects(surveys: DataFrame) -> DataFrame:
     deviation = total / results - (F.col("all_total") - total) / peers
 
     # One row per parliament and month.
-    house = Window.partitionBy("institute_id", "party_id")
+    house = Window.partitionBy(by, "party_id")
     effect = F.sum(results * deviation).over(house) / F.sum(results).over(house)
     squares = results * (F.col("variance") + F.pow(deviation - F.col("effect"), 2))
     return (
         cells.join(materialize(months), month)
         .where(peers > 0)
         .withColumn("effect", effect)
-        .groupBy("institute_id", "party_id")
+        .groupBy(by, "party_id")
         .agg(
             F.sum(results).alias("result_count"),
             settled(F.max("effect")).alias("house_effect"),
@@ -66,6 +70,35 @@ def house_effects(surveys: DataFrame) -> DataFrame:
     )
 
 
+def sampling_noise(surveys: DataFrame, days: int = STEADY_DAYS) -> DataFrame:
+    """Per institute, how much its successive results differ, in units of their sampling error.
+
+    Results of a series are compared if they lie at most `days` days apart. Independent random
+    samples give a `noise_ratio` near 1 and a `surprising_share` near 0.05. Far less suggests that
+    results are smoothed before publication; far more, that the samples are worth less than their
+    size.
+    """
+    results = distinct_results(
+        surveys.where(F.col(SIZE) > 0), "parliament_id", "institute_id", PUBLISHED, SIZE
+    )
+    percent, previous = F.col(PERCENT), F.col("previous")
+    level = (percent + previous[PERCENT]) / 2
+    variance = level * (100 - level) * (1 / F.col(SIZE) + 1 / previous[SIZE])
+    score = (percent - previous[PERCENT]) / F.sqrt(variance)
+    return (
+        ordered_groups(results, [*SERIES, "institute_id"], [PUBLISHED, "survey_id"])
+        .with_previous("previous", F.struct(PUBLISHED, PERCENT, SIZE))
+        .rows()
+        .where((F.datediff(PUBLISHED, previous[PUBLISHED]) <= days) & (variance > 0))
+        .groupBy("institute_id")
+        .agg(
+            F.count("*").alias("comparisons"),
+            F.sqrt(F.avg(score * score)).alias("noise_ratio"),
+            F.avg((F.abs(score) > Z_95).cast("int")).alias("surprising_share"),
+        )
+    )
+
+
 def method_comparison(surveys: DataFrame, methods: DataFrame) -> DataFrame:
     """Per series and year, a map from each method's name to its mean, and the widest gap."""
     year = [*SERIES, "publish_year"]
@@ -157,6 +190,17 @@ def institute_house_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return house_effects(read_table(spark, data_dir, "surveys"))
 
 
+def tasker_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each client's surveys rate a party above or below those of other clients."""
+    effects = house_effects(read_table(spark, data_dir, "surveys"), by="tasker_id")
+    return effects.withColumnRenamed("house_effect", "tasker_effect")
+
+
+def institute_sampling_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find institutes whose results are steadier or jumpier than their sample sizes allow."""
+    return sampling_noise(read_table(spark, data_dir, "surveys"))
+
+
 def method_comparison_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare survey methods side by side: each party's yearly mean under each method."""
     surveys = read_table(spark, data_dir, "surveys")

@@ -12,6 +12,9 @@ from pollhouse.schemas import OTHER_PARTIES, PERCENT, PUBLISHED, RESULT_KEY, SIZ
 # A series is the results of one party for one parliament.
 SERIES = ["parliament_id", "party_id"]
 
+# The standard normal quantile of a two-sided 95% interval.
+Z_95 = 1.96
+
 
 def valid_results(surveys: DataFrame, *required: str, also: Sequence[str] = ()) -> DataFrame:
     """The rows with a percent from 0 to 100 and all `required` columns, repeats included.

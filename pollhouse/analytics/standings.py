@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import (
     SERIES,
+    Z_95,
     distinct_results,
     named_parties,
     publish_week,
@@ -18,9 +19,6 @@ from pollhouse.sources.tables import read_table
 
 RECENT_DAYS = 90
 
-# The standard normal quantile of a two-sided 95% interval.
-Z_95 = 1.96
-
 _NEWEST = [PUBLISHED, "survey_id"]
 
 

@@ -1,4 +1,4 @@
-"""How the poll source behaves: which fields it delivers, and how promptly."""
+"""How the poll source behaves: which fields it delivers, how promptly, and what stays broken."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from pollhouse.functions.json_values import json_type
 from pollhouse.functions.periods import utc_day
 from pollhouse.operators.frames import filled
-from pollhouse.plans.entries import check_entries, raw_entries, read_landed, sound_surveys
+from pollhouse.plans.entries import (
+    check_entries,
+    is_faulty,
+    is_sound,
+    raw_entries,
+    read_landed,
+    sound_surveys,
+)
 from pollhouse.schemas import DELIVERY_ORDER, PUBLISHED
 from pollhouse.sources.tables import read_table
 
@@ -61,6 +68,25 @@ def delays(files: DataFrame, surveys: DataFrame) -> DataFrame:
     )
 
 
+def open_faults(files: DataFrame) -> DataFrame:
+    """The surveys and members whose newest entry is faulty, with that entry's file and reason.
+
+    The trusted tables hold them as they were at `last_sound_at` or, if that is null, not at all.
+    """
+    return (
+        check_entries(files)
+        .where(filled("member_id"))
+        .groupBy("entity", "member_id")
+        .agg(
+            F.max(F.struct(*DELIVERY_ORDER, "reason")).alias("newest"),
+            F.count_if(is_faulty()).alias("faulty_deliveries"),
+            F.max(F.when(is_sound(), F.col("landed_at"))).alias("last_sound_at"),
+        )
+        .select("entity", "member_id", "newest.*", "faulty_deliveries", "last_sound_at")
+        .where(filled("reason"))
+    )
+
+
 def landing_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift by counting the fields and JSON types that the source delivers."""
     return field_census(read_landed(spark, data_dir))
@@ -69,3 +95,8 @@ def landing_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per institute how long new surveys take from publication to the landing zone."""
     return delays(read_landed(spark, data_dir, ["surveys"]), read_table(spark, data_dir, "surveys"))
+
+
+def unresolved_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Narrow the quarantine down to what needs repair: faults that no later delivery made good."""
+    return open_faults(read_landed(spark, data_dir))

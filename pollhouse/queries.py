@@ -70,6 +70,7 @@ QUERIES = {
         duplicates.match_tasker_names,
         deliveries.landing_field_census,
         deliveries.delivery_delay,
+        deliveries.unresolved_faults,
         trends.monthly_party_trend,
         trends.change_since_previous_survey,
         trends.weighted_party_support,
@@ -82,6 +83,8 @@ QUERIES = {
         standings.survey_lead_and_margin,
         standings.leadership_spells,
         comparisons.institute_house_effects,
+        comparisons.tasker_effects,
+        comparisons.institute_sampling_noise,
         comparisons.method_comparison_matrix,
         comparisons.regional_gap_to_national,
         comparisons.outlier_results,
@@ -90,6 +93,7 @@ QUERIES = {
         activity.drill_down_totals,
         activity.polling_activity_cube,
         activity.surveys_in_field_per_day,
+        activity.overdue_polling_series,
         activity.top_taskers_per_institute,
         activity.commissioning_networks,
         majorities.seat_projection,

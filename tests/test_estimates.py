@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from pollhouse.analytics import estimates
+from pollhouse.analytics import comparisons, estimates
 from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
 from pollhouse.sources.tables import read_table
 from pollhouse.statements import statement
@@ -115,3 +115,17 @@ def test_order_and_repeats_do_not_change_the_random_draws(spark, awkward_dir, es
     surveys = read_table(spark, awkward_dir, "surveys")
     shuffled = surveys.union(surveys).repartition(7)
     assert_same_rows(rows_of(estimate(shuffled)), rows_of(estimate(surveys)))
+
+
+def test_sampling_noise_tells_random_samples_from_smoothed_results(spark, tmp_path):
+    errors = np.random.default_rng(11).binomial(1_000, 0.3, 4_000) / 10 - 30
+    damping = {0: 1.0, 1: 0.25}
+    surveys = [
+        result(at, 1, 30 + damping[at % 2] * error, size=1_000, institute_id=at % 2)
+        for at, error in enumerate(errors)
+    ]
+    found = comparisons.institute_sampling_noise(spark, write_tables(tmp_path, surveys=surveys))
+    sampled, smoothed = sorted(found.collect())
+    assert (sampled.noise_ratio, smoothed.noise_ratio) == pytest.approx((1, 0.25), rel=0.08)
+    assert sampled.surprising_share == pytest.approx(0.05, abs=0.02)
+    assert smoothed.surprising_share == 0
