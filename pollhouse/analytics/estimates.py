@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import SERIES, distinct_results, publish_year, settled
-from pollhouse.operators.frames import deal_out, filled
+from pollhouse.lake import Lake
+from pollhouse.operators.frames import deal_out, distinct_matches, filled
 from pollhouse.operators.ordered import ordered_groups
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table
@@ -103,7 +103,7 @@ def stratified_sample(surveys: DataFrame, one_in: int = 10, seed: int = SEED) ->
         .withColumn("lot", F.xxhash64(F.lit(seed), "survey_id"))
     )
     quota = F.ceil(F.col("surveys") / one_in)
-    chosen = (
+    chosen = materialize(
         ordered_groups(lots, ["stratum_id"], ["lot", "survey_id"])
         .with_running_total("place", F.lit(1))
         .with_total("surveys", F.lit(1))
@@ -112,7 +112,7 @@ def stratified_sample(surveys: DataFrame, one_in: int = 10, seed: int = SEED) ->
         .select("survey_id", "stratum_id", (F.col("surveys") / quota).alias("sample_weight"))
     )
     rows = surveys.select(*RESULT_KEY, PERCENT, PUBLISHED)
-    return rows.join(materialize(chosen), "survey_id").distinct()
+    return distinct_matches(rows, chosen, "survey_id").join(chosen, "survey_id")
 
 
 def bootstrap_intervals(

@@ -8,18 +8,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollhouse.lake import Lake
 from pollhouse.plans.curated import read_names
 from pollhouse.plans.daily import DailyRun
 from pollhouse.plans.journal import read_journal
-from pollhouse.plans.lake import Lake
 from pollhouse.plans.landing import land, read_landing
 from pollhouse.plans.load import load, load_account
 from pollhouse.plans.transform import register_lake, transform_csv, transform_loaded
 from pollhouse.queries import QUERIES
 from pollhouse.schemas import ENTITIES
 from pollhouse.session import build_session
-from pollhouse.sources import plain_files
 from pollhouse.sources.database import Database
+from pollhouse.sources.plain_files import read_plain_files
 from pollhouse.sources.tables import read_spread
 from pollhouse.streaming.boards import LatestResults, PollingWaves, WeeklyTrend
 from pollhouse.streaming.ingest import FetchCompleteness, LandAndFlatten, UpsertSurveys
@@ -28,12 +28,6 @@ from pollhouse.streaming.segments import CurateSegments
 # The database login comes from the environment, which keeps it out of process listings.
 _LOGIN_VARIABLES = {"user": "POLLHOUSE_JDBC_USER", "password": "POLLHOUSE_JDBC_PASSWORD"}
 
-_FILE_READERS = {
-    "api_snapshots": plain_files.read_response_files,
-    "landing_files": plain_files.read_entity_files,
-    "trusted_csv": plain_files.read_csv_files,
-}
-
 _STREAMS = {
     job.name: job
     for job in (
@@ -109,17 +103,18 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a streaming job on an inbox of Parquet files."""
+    """Run a streaming job on the files that arrive in an inbox."""
     job_type = _STREAMS[options.name]
     if job_type is CurateSegments and not options.data:
         raise SystemExit(f"{options.name} needs --data for the parliaments and parties")
     names = read_names(spark, options.data) if job_type is CurateSegments else ()
-    job_type(spark, options.lake, *names).start(options.inbox, options.every).awaitTermination()
+    job = job_type(spark, options.lake, *names)
+    job.start(options.inbox, options.every, plain_files=options.json).awaitTermination()
 
 
 def _input(spark: SparkSession, options: argparse.Namespace, table: str) -> DataFrame:
     if options.files:
-        return _FILE_READERS[table](spark, options.files)
+        return read_plain_files(spark.read, options.files, table)
     return read_spread(spark, options.data, table)
 
 
@@ -179,7 +174,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--json", action="store_true", help="they are JSON documents instead")
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     stream.add_argument("--data", help=data_help)
     return parser

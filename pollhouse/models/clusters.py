@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollhouse.analytics.estimates import SEED
 from pollhouse.analytics.results import settled, valid_results
 from pollhouse.functions.bit_sets import bit_of, block_of
-from pollhouse.plans.lake import Lake
+from pollhouse.lake import Lake
 from pollhouse.schemas import PERCENT
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table

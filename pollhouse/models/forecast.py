@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import SERIES, distinct_results, settled
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import filled
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import SERIES, distinct_results, publish_month
-from pollhouse.plans.lake import Lake
+from pollhouse.lake import Lake
 from pollhouse.schemas import PERCENT, PUBLISHED
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import settled
+from pollhouse.lake import Lake
 from pollhouse.models.forecast import CUTOFF
 from pollhouse.operators.frames import filled
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import ENDED, PUBLISHED, SIZE, STARTED
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table

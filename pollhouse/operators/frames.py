@@ -62,3 +62,12 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution goes by bytes, and would leave them all to one task.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def distinct_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The distinct rows whose key occurs in `wanted`.
+
+    If Spark can broadcast `wanted`, it moves the join first, and only the matches are shuffled.
+    Otherwise the copies of a row are gone before the join could bring them together.
+    """
+    return rows.distinct().join(wanted, key, "left_semi")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.plans.lake import Lake
+from pollhouse.lake import Lake
 from pollhouse.schemas import DELIVERY_ORDER, LANDING_FILES
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together

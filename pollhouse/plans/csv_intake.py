@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions.csv_text import csv_fields, csv_records
 from pollhouse.functions.typed_text import as_type
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import all_of, any_of
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import TRUSTED_TABLES
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_spread, replace_table

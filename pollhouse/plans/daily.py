@@ -9,9 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollhouse.lake import Lake
 from pollhouse.plans.curated import segment_records
 from pollhouse.plans.journal import RUN, Journal
-from pollhouse.plans.lake import Lake
 from pollhouse.plans.landing import land, read_landing
 from pollhouse.plans.load import load, read_trusted
 from pollhouse.plans.report import read_report

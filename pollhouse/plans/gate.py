@@ -1,19 +1,18 @@
 """The strict load: a fetch is taken whole and free of faults, or not at all."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.operators.frames import last_per_key
+from pollhouse.lake import Lake
+from pollhouse.operators.frames import last_per_key, union_all
 from pollhouse.plans.entries import (
     UNREADABLE,
     check_entries,
     faults,
     is_faulty,
-    is_first_of_file,
     result_rows,
     sound_surveys,
 )
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import DELIVERY_ORDER, TRUSTED_TABLES
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together
@@ -23,44 +22,50 @@ from pollhouse.sources.tables import read_spread, replace_table
 def strict_load(files: DataFrame, results_folder: str, offenders_folder: str) -> DataFrame:
     """Decide on each fetch by its newest file per table, and return one decision per fetch.
 
-    Writes the result rows of the accepted fetches, and the faults of the refused ones.
+    Writes the result rows of the accepted fetches, and the faults of the refused ones. Replaced
+    files are checked along with the others, since picking them out first would shuffle all bodies.
     """
-    listed = files.where(F.col("entity").isin(*TRUSTED_TABLES)).drop("body")
-    newest = last_per_key(listed, ["fetch_id", "entity"], DELIVERY_ORDER)
-    entries = materialize(check_entries(files.join(newest, "file_id", "left_semi")))
-    decisions = materialize(_decisions(files.select("fetch_id").distinct(), entries))
+    entries = materialize(check_entries(files.where(F.col("entity").isin(*TRUSTED_TABLES))))
+    newest = materialize(last_per_key(_findings(entries), ["fetch_id", "entity"], DELIVERY_ORDER))
+    decisions = materialize(_decisions(files.select("fetch_id"), newest))
 
-    accepted = entries.join(decisions.where("accepted"), "fetch_id", "left_semi")
-    results = result_rows(sound_surveys(accepted, "fetch_id"), before=["fetch_id"])
+    taken = newest.join(decisions.where("accepted"), "fetch_id", "left_semi")
+    surveys = sound_surveys(entries, "fetch_id").join(taken, "file_id", "left_semi")
+    offenders = faults(entries, "fetch_id").join(newest, ["fetch_id", "file_id"], "left_semi")
     run_together(
         files.sparkSession,
         [
-            lambda: replace_table(results, results_folder),
-            lambda: replace_table(faults(entries, "fetch_id"), offenders_folder),
+            lambda: replace_table(result_rows(surveys, before=["fetch_id"]), results_folder),
+            lambda: replace_table(offenders, offenders_folder),
         ],
     )
     return decisions
 
 
-def _decisions(fetches: DataFrame, entries: DataFrame) -> DataFrame:
-    found = entries.groupBy("fetch_id").agg(
-        F.count_if(is_first_of_file()).alias("files"),
+def _findings(entries: DataFrame) -> DataFrame:
+    """One row per file."""
+    return entries.groupBy("fetch_id", "entity", *DELIVERY_ORDER).agg(
         F.count_if(F.col("reason") == UNREADABLE).alias("unreadable_files"),
         F.count_if(is_faulty()).alias("faulty_entries"),
-        F.sum(F.when(F.col("entity") == "surveys", F.array_size("results"))).alias("rows"),
+        F.sum(F.array_size("results")).alias("rows"),
     )
-    missing = len(TRUSTED_TABLES) - F.col("files")
-    accepted = missing + F.col("unreadable_files") + F.col("faulty_entries") == 0
+
+
+def _decisions(fetches: DataFrame, findings: DataFrame) -> DataFrame:
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    missing = len(TRUSTED_TABLES) - F.count("file_id")
+    accepted = missing + total("unreadable_files") + total("faulty_entries") == 0
     return (
-        fetches.join(found, "fetch_id", "left")
-        .fillna(0)
-        .select(
-            "fetch_id",
+        union_all([fetches, findings])
+        .groupBy("fetch_id")
+        .agg(
             missing.alias("missing_entities"),
-            "unreadable_files",
-            "faulty_entries",
+            total("unreadable_files").alias("unreadable_files"),
+            total("faulty_entries").alias("faulty_entries"),
             accepted.alias("accepted"),
-            F.when(accepted, F.col("rows")).otherwise(0).alias("loaded_rows"),
+            F.when(accepted, total("rows")).otherwise(0).alias("loaded_rows"),
         )
     )
 

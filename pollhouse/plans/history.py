@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.functions.periods import days_between, utc_day
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import union_all
 from pollhouse.operators.ordered import ordered_groups
 from pollhouse.plans.entries import (
@@ -18,7 +19,6 @@ from pollhouse.plans.entries import (
     sound_members,
     sound_surveys,
 )
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import (
     DELIVERY_ORDER,
     DIMENSIONS,

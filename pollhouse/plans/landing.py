@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pollhouse.functions.json_values import allow_repeated_keys, object_members
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import evaluate_once, spread
 from pollhouse.plans.entries import UNREADABLE
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import API_SNAPSHOTS, ENTITIES, TRUSTED_TABLES, schema_of
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import union_all
 from pollhouse.plans.entries import (
     UNREADABLE,
@@ -24,7 +25,6 @@ from pollhouse.plans.entries import (
     read_landed,
     result_rows,
 )
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import DIMENSIONS, MEMBER_TEXTS, TRUSTED_TABLES
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.operators.frames import union_all
+from pollhouse.lake import Lake
+from pollhouse.operators.frames import distinct_matches, union_all
 from pollhouse.plans.curated import read_names, segment_records
 from pollhouse.plans.entries import (
     check_entries,
@@ -20,7 +21,6 @@ from pollhouse.plans.entries import (
     read_landed,
     result_rows,
 )
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import (
     DIMENSIONS,
     LANDING_FILES,
@@ -78,7 +78,7 @@ def reconcile(surveys: DataFrame, landed: DataFrame) -> DataFrame:
     """Per landed survey, how its parties compare with the fact table, and the survey's status."""
     values = F.struct(PERCENT, *SURVEY_HEADER)
     new = result_rows(landed).select(*RESULT_KEY, values.alias("new"))
-    old = _rows_of_landed(surveys, landed).select(*RESULT_KEY, values.alias("old"))
+    old = distinct_matches(surveys, landed, "survey_id").select(*RESULT_KEY, values.alias("old"))
     counts = (
         new.join(old, RESULT_KEY, "full")
         .groupBy("survey_id")
@@ -204,7 +204,3 @@ def _landed_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_landed(results: DataFrame, landed: DataFrame, *also: str) -> DataFrame:
     others = results.join(landed, "survey_id", "left_anti")
     return others.unionByName(result_rows(landed, after=also))
-
-
-def _rows_of_landed(surveys: DataFrame, landed: DataFrame) -> DataFrame:
-    return surveys.join(landed, "survey_id", "left_semi").distinct()

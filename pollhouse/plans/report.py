@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollhouse.lake import Lake
 from pollhouse.plans.curated import SCHEMA, enrich, read_names
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import PUBLISHED, REPORT
 from pollhouse.session import is_local
 from pollhouse.sources import storage

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import union_all
 from pollhouse.plans.csv_intake import check_records, faulty_records, sound_records
 from pollhouse.plans.curated import segment_records
-from pollhouse.plans.lake import Lake
 from pollhouse.plans.load import read_trusted
 from pollhouse.plans.report import REPORT_VIEW, publish, read_report, report
 from pollhouse.schemas import DIMENSIONS, REPORT

@@ -17,7 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Poll tables compress so well that a few megabytes of Parquet are worth several tasks.
+    # A result takes about four bytes of Parquet, so even a small split is millions of rows.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     # Recording Python call sites triples the time it takes to build large expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,51 +1,47 @@
 """Folders of plain JSON and CSV files, read as the input tables that the jobs take.
 
+- `api_snapshots`: one .json file per saved response of the poll source.
+- `landing_files`: files named `<entity>.json`. Those in one folder are one fetch.
+- `trusted_csv`: files named `<table>.csv`, or lying in a folder named `<table>`.
+
 A file's id is the hash of its path, and its time of arrival is its modification time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-
-from pollhouse.schemas import TRUSTED_TABLES
-
-
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`api_snapshots`, from one .json file per saved response of the poll source."""
-    return _whole_files(spark, folder, "json").select(
-        F.xxhash64("path").alias("snapshot_id"), F.col("arrived").alias("fetched_at"), "body"
-    )
-
-
-def read_entity_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`landing_files`, from files named `<entity>.json`. Those in one folder are one fetch."""
-    return _whole_files(spark, folder, "json").select(
-        F.xxhash64("path").alias("file_id"),
-        F.xxhash64(F.regexp_replace("path", "[^/]*$", "")).alias("fetch_id"),
-        _file_stem().alias("entity"),
-        F.col("arrived").alias("landed_at"),
-        "body",
+from pyspark.sql.streaming import DataStreamReader
+
+from pollhouse.schemas import INPUT_TABLES, TRUSTED_TABLES
+
+_EXTENSIONS = {"api_snapshots": "json", "landing_files": "json", "trusted_csv": "csv"}
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_plain_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, table: str
+) -> DataFrame:
+    """The files below a folder as rows of `table`, by `spark.read` or by `spark.readStream`."""
+    if table not in _EXTENSIONS:
+        raise ValueError(f"Only {', '.join(_EXTENSIONS)} can be read from plain files, not {table}")
+    files = reader.load(
+        folder,
+        format="binaryFile",
+        schema=_WHOLE_FILES,
+        pathGlobFilter=f"*.{_EXTENSIONS[table]}",
+        recursiveFileLookup=True,
     )
+    columns = _columns_of_files()
+    return files.select(*(columns[name].alias(name) for name in INPUT_TABLES[table].names))
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`trusted_csv`, from files named `<table>.csv` or lying in a folder named `<table>`."""
+def _columns_of_files() -> dict[str, Column]:
+    stem = F.regexp_extract("path", r"([^/]*)\.[^./]*$", 1)
     parent = F.element_at(F.split("path", "/"), -2)
-    table = F.when(_file_stem().isin(*TRUSTED_TABLES), _file_stem()).otherwise(parent)
-    return _whole_files(spark, folder, "csv").select(
-        F.xxhash64("path").alias("csv_id"), table.alias("table_name"), "body"
-    )
-
-
-def _whole_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter=f"*.{extension}", recursiveFileLookup=True
-    )
-    return files.select(
-        "path",
-        F.col("modificationTime").alias("arrived"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def _file_stem() -> Column:
-    return F.regexp_extract("path", r"([^/]*)\.[^./]*$", 1)
+    return {
+        **dict.fromkeys(["snapshot_id", "file_id", "csv_id"], F.xxhash64("path")),
+        **dict.fromkeys(["fetched_at", "landed_at"], F.col("modificationTime")),
+        "fetch_id": F.xxhash64(F.regexp_replace("path", "[^/]*$", "")),
+        "entity": stem,
+        "table_name": F.when(stem.isin(*TRUSTED_TABLES), stem).otherwise(parent),
+        "body": F.col("content").cast("string"),
+    }

@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 
 from pollhouse.analytics.results import SERIES, sized_results, valid_results, weighted_measures
 from pollhouse.functions.periods import days_between, month_start, week_start
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import filled, union_all
-from pollhouse.plans.lake import Lake
-from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
+from pollhouse.schemas import PERCENT, PUBLISHED
 from pollhouse.scratch import materialize
 from pollhouse.sources.mergeable import MergeableTable
 from pollhouse.streaming.job import StreamJob
+from pollhouse.streaming.repeats import first_arrivals
 
 
 class WeeklyTrend(StreamJob):
@@ -34,8 +35,7 @@ class WeeklyTrend(StreamJob):
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         monday = week_start(PUBLISHED)
         periods = (
-            sized_results(stream)
-            .dropDuplicates(RESULT_KEY)
+            first_arrivals(sized_results(stream))
             .withColumn("period_start", F.explode(F.array(monday, F.date_sub(monday, 7))))
             .groupBy(*self.KEY)
             .agg(*weighted_measures())

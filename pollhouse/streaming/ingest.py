@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, StructType
 
 from pollhouse.functions.json_values import object_members
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import last_per_key
 from pollhouse.plans.entries import check_entries, faults, result_rows, sound_surveys
-from pollhouse.plans.lake import Lake
 from pollhouse.plans.landing import as_landed_files, land
 from pollhouse.schemas import (
     API_SNAPSHOTS,

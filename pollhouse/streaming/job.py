@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pollhouse.plans.lake import Lake
+from pollhouse.lake import Lake
 from pollhouse.schemas import INPUT_TABLES
 from pollhouse.scratch import scratch_scope
 from pollhouse.session import default_settings
 from pollhouse.sources import storage
 from pollhouse.sources.mergeable import MergeableTable
+from pollhouse.sources.plain_files import read_plain_files
 from pollhouse.sources.tables import read_spread
 
-BATCH_BYTES = 64 * 2**30
 REPLAY_DELIVERIES = 3
 
+_INBOX_OPTIONS = {
+    "recursiveFileLookup": True,
+    "maxBytesPerTrigger": 64 * 2**30,
+    # By default, Spark skips a file that was written a week before the newest one that it has seen.
+    "maxFileAge": "36500d",
+}
+
 # State that is never evicted has to live on disk, and be saved by its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,12 +65,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Go on from the saved progress: at each `interval`, or until the inbox is taken in."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[self.reads])
-        stream = reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(
-            inbox, recursiveFileLookup=True
-        )
+    def start(
+        self, inbox: str, interval: str | None = None, plain_files: bool = False
+    ) -> StreamingQuery:
+        """Go on from the saved progress: at each `interval`, or until the inbox is taken in.
+
+        With `plain_files`, the inbox holds the JSON documents themselves.
+        """
+        reader = self.spark.readStream.options(**_INBOX_OPTIONS)
+        if plain_files:
+            stream = read_plain_files(reader, inbox, self.reads)
+        else:
+            stream = reader.schema(INPUT_TABLES[self.reads]).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         progress = storage.qualified(self.spark, self.lake.folder("progress"))
         writer = self.sink(stream).option("checkpointLocation", progress)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pollhouse.lake import Lake
 from pollhouse.plans.curated import named_results, read_names
-from pollhouse.plans.lake import Lake
-from pollhouse.schemas import RESULT_KEY
 from pollhouse.sources.segments import EXPLICIT_NULLS, SEGMENT, read_segments, with_segment
 from pollhouse.streaming.job import StreamJob
+from pollhouse.streaming.repeats import first_arrivals
 
 
 class CurateSegments(StreamJob):
@@ -24,7 +24,7 @@ class CurateSegments(StreamJob):
         self._names = parliaments, parties
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        records = with_segment(named_results(stream.dropDuplicates(RESULT_KEY), *self._names))
+        records = with_segment(named_results(first_arrivals(stream), *self._names))
         writer = records.writeStream.format("json").partitionBy(SEGMENT)
         return writer.options(path=self.lake.curated, **EXPLICIT_NULLS)
 

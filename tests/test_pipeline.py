@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 
 from pollhouse import cli
+from pollhouse.lake import Lake
 from pollhouse.plans import daily
 from pollhouse.plans.daily import DailyRun, daily_refresh, resume_stopped_refresh
 from pollhouse.plans.gate import strict_load_gate
 from pollhouse.plans.journal import read_journal
-from pollhouse.plans.lake import Lake
 from pollhouse.plans.landing import land_api_snapshots
 from pollhouse.plans.load import FaultyInput, load_trusted_zone, quarantine_faulty_entries
 from pollhouse.plans.report import REPORT_TABLE, REPORT_VIEW, read_report

@@ -23,7 +23,7 @@ def failing(rows):
 
 def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
     chance = random.Random(7)
-    signs = ["a", " ", '"', ",", "\n", "\r", "\\", "\t", "#", "é", "😀", "NA", "null", "﻿"]
+    signs = [*'a ",\n\r\\\t\0#é😀\ufeff', "NA", "null"]
 
     def text():
         return "".join(chance.choices(signs, k=chance.randrange(5)))

@@ -1,6 +1,7 @@
 """Streams under late rows, restarts and batches that run twice."""
 
 import json
+import os
 import shutil
 from datetime import date, timedelta
 from pathlib import Path
@@ -9,8 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pollhouse import cli
+from pollhouse.lake import Lake
 from pollhouse.plans.curated import read_names
-from pollhouse.plans.lake import Lake
 from pollhouse.schemas import ENRICHED, ENTITIES, PERCENT
 from pollhouse.statements import statement
 from pollhouse.streaming.boards import LatestResults, PollingWaves, WeeklyTrend
@@ -110,6 +111,26 @@ def test_an_older_file_does_not_revive_a_withdrawn_survey(spark, inbox, lake):
     assert take_in(4, {"1": 30}, hours=5) == [(30.0, 4)]
 
 
+def test_a_running_job_takes_json_files_however_old_they_are(spark, tmp_path, inbox, lake):
+    def arrives(fetch: str, surveys: dict, day: int) -> list[tuple]:
+        file = tmp_path / fetch / "surveys.json"
+        file.parent.mkdir()
+        file.write_text(json.dumps(surveys))
+        os.utime(file, (day * 86_400, day * 86_400))
+        file.parent.rename(f"{inbox.path}/{fetch}")
+        running.processAllAvailable()
+        return sorted(rows_of(job.result().select("survey_id", PERCENT)))
+
+    job = UpsertSurveys(spark, lake)
+    running = job.start(inbox.path, "100 milliseconds", plain_files=True)
+    try:
+        assert arrives("recent", {"7": survey_entry({"1": 10})}, day=20_000) == [(7, 10.0)]
+        mislaid = dict.fromkeys("78", survey_entry({"1": 20}))
+        assert arrives("mislaid", mislaid, day=19_000) == [(7, 10.0), (8, 20.0)]
+    finally:
+        running.stop()
+
+
 def test_a_late_survey_joins_two_waves_and_counts_once(spark, inbox, lake):
     job = PollingWaves(spark, lake)
     first, middle, last = (MONDAY + timedelta(days) for days in (0, 14, 28))
