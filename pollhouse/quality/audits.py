@@ -1,12 +1,10 @@
 """Audits that find what would distort a report before it is published."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.operators.frames import filled, union_all
-from pollhouse.plans.entries import member_rows
+from pollhouse.operators.star import unused_members
 from pollhouse.schemas import (
     DIMENSIONS,
     ENDED,
@@ -16,40 +14,33 @@ from pollhouse.schemas import (
     SIZE,
     STARTED,
     SURVEYS,
+    Dimension,
 )
-from pollhouse.scratch import materialize
-from pollhouse.sources.tables import read_table, read_tables
+from pollhouse.sources.tables import read_table
 
 LARGEST_SIZE = 2**31 - 1
 PLAUSIBLE_TOTALS = (97, 103)
 
 
-def reference_findings(surveys: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Per dimension: ids that it lacks (orphan), members without results (unused), and null ids."""
-    member = ["entity", "member_id"]
-    ids = [F.col(DIMENSIONS[name].key).alias(name) for name in dimensions]
-    uses = surveys.unpivot("survey_id", ids, *member)
-    listed = union_all(member_rows(table, DIMENSIONS[name]) for name, table in dimensions.items())
-    finding = (
-        F.when(F.col("member_id").isNull(), "blank")
-        .when(F.col("listed").isNull(), "orphan")
-        .when(F.col("row_count") == 0, "unused")
+def reference_findings(surveys: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Ids that the dimension lacks (orphan), its members without results (unused), and null ids."""
+    member = F.col(key).alias("member_id")
+    # Where Spark can broadcast the dimension, it moves the join first and counts only what is left.
+    unknown = (
+        surveys.groupBy(key, "survey_id")
+        .count()
+        .join(dimension, key, "left_anti")
+        .groupBy(member)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("survey_count"))
     )
-    findings = materialize(
-        union_all([uses.select(*member), listed.select(*member, F.lit(True).alias("listed"))])
-        .groupBy(*member)
-        .agg(F.max("listed").alias("listed"), F.count_if(F.isnull("listed")).alias("row_count"))
-        .select(*member, finding.alias("finding"), "row_count")
-        .where(filled("finding"))
+    unused = unused_members(dimension, surveys, key).select(member)
+    finding = (
+        F.when(F.isnull("member_id"), "blank")
+        .when(F.isnull("row_count"), "unused")
+        .otherwise("orphan")
     )
-
-    # Distinct surveys are costly to count, so that is done only for the ids with a finding.
-    # A struct as the key lets the null id match itself.
-    key = F.struct(*member).alias("member")
-    concerned = uses.select(key, "survey_id").join(findings.select(key), "member", "left_semi")
-    counts = concerned.groupBy("member").agg(F.count_distinct("survey_id").alias("survey_count"))
-    counted = findings.withColumn("member", key).join(counts, "member", "left")
-    return counted.drop("member").fillna(0, "survey_count")
+    counts = (F.zeroifnull(name).alias(name) for name in ("row_count", "survey_count"))
+    return union_all([unknown, unused]).select("member_id", finding.alias("finding"), *counts)
 
 
 def plausibility_findings(surveys: DataFrame) -> DataFrame:
@@ -74,7 +65,13 @@ def plausibility_findings(surveys: DataFrame) -> DataFrame:
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids in the fact table that no dimension lists, and members that no survey uses."""
     surveys = read_table(spark, data_dir, "surveys")
-    return reference_findings(surveys, read_tables(spark, data_dir, DIMENSIONS))
+
+    def findings(dimension: Dimension) -> DataFrame:
+        members = read_table(spark, data_dir, dimension.name)
+        found = reference_findings(surveys, members, dimension.key)
+        return found.select(F.lit(dimension.name).alias("entity"), "*")
+
+    return union_all(map(findings, DIMENSIONS.values()))
 
 
 def audit_survey_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
