@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from pollhouse.lake import Lake
 from pollhouse.plans.curated import SCHEMA, enrich, read_names
 from pollhouse.schemas import PUBLISHED, REPORT
-from pollhouse.session import is_local
-from pollhouse.sources import storage
 from pollhouse.sources.catalog import replace_catalog_table
-from pollhouse.sources.database import Database, read_database_table, replace_database_table
+from pollhouse.sources.database import (
+    Database,
+    embedded_database,
+    read_database_table,
+    replace_database_table,
+)
 from pollhouse.sources.tables import read_table
 
 REPORT_TABLE = "survey_result_by_party"
@@ -42,13 +45,13 @@ def default_database(spark: SparkSession, out_dir: str | None) -> Database:
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url:
         return Database(url)
-    folder = storage.qualified(spark, Lake.at(spark, out_dir).folder("database"))
-    if not (is_local(spark) and folder.startswith("file:")):
+    embedded = embedded_database(spark, Lake.at(spark, out_dir).folder("database"))
+    if not embedded:
         raise RuntimeError(
             "An embedded database is seen only by its own process. "
             f"Pass a database or set {DATABASE_URL_SETTING} to one that all executors can reach."
         )
-    return Database(f"jdbc:derby:{folder.removeprefix('file:')};create=true")
+    return embedded
 
 
 def publish_report_table(

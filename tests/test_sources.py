@@ -1,4 +1,5 @@
 import csv
+import math
 import random
 from datetime import date
 
@@ -159,20 +160,34 @@ class TestDatabase:
             self.refresh(database, rows)
         assert_same_rows(self.content(spark, database), self.OLD)
 
-    def test_a_refresh_survives_a_task_that_was_repeated_once(self, spark, database, monkeypatch):
+    def test_a_refresh_is_staged_again_after_repeated_tasks(
+        self, spark, database, monkeypatch, caplog
+    ):
         rows = spark.createDataFrame(self.NEW, REPORT)
         save = type(rows.write).save
 
-        def save_twice_this_time(writer):
-            monkeypatch.undo()
+        def save_twice_until_noticed(writer):
             save(writer)
-            save(writer.mode("append"))
+            if not caplog.messages:
+                save(writer)
 
-        monkeypatch.setattr(type(rows.write), "save", save_twice_this_time)
+        monkeypatch.setattr(type(rows.write), "save", save_twice_until_noticed)
         self.refresh(database, rows)
+        assert caplog.messages == ["Staged 4 of 2 rows for election.report"]
         assert_same_rows(self.content(spark, database), self.NEW)
         assert self.tables(spark, database) == ["REPORT"]
 
+    def test_a_row_that_the_database_refuses_leaves_the_previous_content(self, spark, database):
+        refused = (math.inf, *self.OLD[0][1:])
+        with pytest.raises(Exception, match="outside the range"):
+            self.refresh(database, spark.createDataFrame([*self.OLD, refused], REPORT))
+        assert_same_rows(self.content(spark, database), self.OLD)
+        assert self.tables(spark, database) == ["REPORT"]
+
+    def test_long_texts_survive_in_every_staging_table(self, spark, database):
+        self.refresh(database, spark.createDataFrame(self.NEW * 4, REPORT).coalesce(1))
+        assert_same_rows(self.content(spark, database), self.NEW * 4)
+
     def test_the_login_is_not_shown(self):
         # The password is made up for this test.
         assert "hunter2" not in repr(Database("jdbc:postgresql://db/x", {"password": "hunter2"}))
