@@ -3,8 +3,12 @@
 Surveys report shares, not who switched. So flows are inferred by ecological regression: per
 parliament, find the transition matrix that best turns each survey's shares into the next one's,
 where row i tells which part of party i's support goes to each party. Rows are non-negative and sum
-to 1. Of explanations that fit alike, the one that moves the fewest voters wins. Sampling error
-passes for movement in both directions, so the net flows are more telling than the gross ones.
+to 1. Of explanations that fit alike, the one that moves the fewest voters wins.
+
+Left alone, sampling error would pass for half of all voters switching back and forth. But a change
+that is mere noise is reversed by the next one. The reversals thus measure the noise, and that much
+of each survey is credited to staying. A flow appears only where its evidence also exceeds what the
+noise could produce by chance.
 """
 
 from collections.abc import Iterator
@@ -23,17 +27,23 @@ from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table
 
 # Parties with less than this part of all support polled for a parliament count among its other
-# parties. At most 200 can have as much, which bounds every ballot and every matrix.
+# parties. At most 200 can have more, which bounds every ballot and every matrix.
 SMALLEST_PARTY = 0.005
 
 # The penalty per point of support that moves, against half the sum of squared errors. Being linear,
 # it prefers a direct flow to a detour through a third party. The ridge makes the best fit unique.
 MOVING_COST = 1.0
 _RIDGE = 1.0
+
+# How many of its standard errors are taken off the evidence for each flow.
+_STANDARD_ERRORS = 3
+
 _MOST_STEPS = 20_000
 _TOLERANCE = 1e-9
 
 _PAIR = "parliament_id bigint, from_party_id bigint, to_party_id bigint, survey_pairs bigint"
+_BALLOTS = ("before", "previous", "ballot")
+_PRODUCTS = ("alongside", "across", "reversals")
 
 
 def voter_flows(surveys: DataFrame, moving_cost: float = MOVING_COST) -> DataFrame:
@@ -46,14 +56,17 @@ def voter_flows(surveys: DataFrame, moving_cost: float = MOVING_COST) -> DataFra
     successions = (
         ordered_groups(materialize(_ballots(surveys)), ["parliament_id"], [PUBLISHED, "survey_id"])
         .with_previous("previous", F.col("ballot"))
+        .with_previous("before", F.col("previous"))
         .rows()
         .where(filled("previous"))
-        .select("parliament_id", "previous", "ballot")
+        .withColumn("before", F.coalesce("before", "previous"))
+        .select("parliament_id", *_BALLOTS)
     )
+    products = ", ".join(f"{name} double" for name in _PRODUCTS)
     sums = (
-        successions.mapInArrow(_product_sums, f"{_PAIR}, alongside double, across double")
+        successions.mapInArrow(_product_sums, f"{_PAIR}, {products}")
         .groupBy("parliament_id", "from_party_id", "to_party_id")
-        .agg(*(F.sum(name).alias(name) for name in ("survey_pairs", "alongside", "across")))
+        .agg(*(F.sum(name).alias(name) for name in ("survey_pairs", *_PRODUCTS)))
     )
 
     def estimate(parliament: pa.Table) -> pa.Table:
@@ -97,26 +110,28 @@ def _ballots(surveys: DataFrame) -> DataFrame:
 
 
 def _product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sums of products of earlier shares with earlier ones, and with later ones."""
-    for parliament, parties, matrices in ballot_matrices(batches, ["previous", "ballot"]):
-        earlier, later = map(np.nan_to_num, matrices)
-        products = {"alongside": earlier.T @ earlier, "across": earlier.T @ later}
-        yield _matrix_rows(parliament, parties, len(earlier), products)
+    """Sums of products of earlier shares with themselves and with later ones, and of changes."""
+    for parliament, parties, matrices in ballot_matrices(batches, _BALLOTS):
+        before, earlier, later = map(np.nan_to_num, matrices)
+        products = earlier.T @ earlier, earlier.T @ later, (before - earlier).T @ (later - earlier)
+        yield _matrix_rows(parliament, parties, len(earlier), dict(zip(_PRODUCTS, products)))
 
 
 def _estimate_flows(sums: pa.Table, moving_cost: float) -> pa.Table:
     parties, rows = np.unique(sums["from_party_id"].to_numpy(), return_inverse=True)
     columns = np.searchsorted(parties, sums["to_party_id"].to_numpy())
-    alongside, across = np.zeros((2, len(parties), len(parties)))
-    alongside[rows, columns] = sums["alongside"].to_numpy()
-    across[rows, columns] = sums["across"].to_numpy()
+    matrices = np.zeros((len(_PRODUCTS), len(parties), len(parties)))
+    matrices[:, rows, columns] = [sums[name].to_numpy() for name in _PRODUCTS]
+    alongside, across, reversals = matrices
 
     # Every ballot lists the other parties and sums to 100.
     pairs = sums["survey_pairs"].to_numpy().max()
     support = alongside.sum(axis=1, keepdims=True) / (100 * pairs)
     staying = np.eye(len(parties))
+    noise = _nearest_covariance(reversals)
+    evidence = across + noise - _STANDARD_ERRORS * _chance_evidence(noise, pairs)
     shares = _fit_transitions(
-        alongside + _RIDGE * staying, across + (_RIDGE + moving_cost * support) * staying
+        alongside + _RIDGE * staying, evidence + (_RIDGE + moving_cost * support) * staying
     )
     flows = shares * support
     estimates = {"transition_share": shares, "flow_points": flows, "net_points": flows - flows.T}
@@ -124,6 +139,19 @@ def _estimate_flows(sums: pa.Table, moving_cost: float) -> pa.Table:
     return pa.table(_matrix_rows(sums["parliament_id"][0].as_py(), parties, pairs, rounded))
 
 
+def _nearest_covariance(matrix: np.ndarray) -> np.ndarray:
+    """The symmetric part of a matrix, without the directions in which it is negative."""
+    sizes, directions = np.linalg.eigh((matrix + matrix.T) / 2)
+    return (directions * np.maximum(sizes, 0)) @ directions.T
+
+
+def _chance_evidence(noise: np.ndarray, pairs: int) -> np.ndarray:
+    """The standard error that the summed noise gives the evidence for each move over staying."""
+    own = np.diag(noise)
+    between = np.maximum(own[:, None] + own - 2 * noise, 0)
+    return np.sqrt(own[:, None] * between / pairs)
+
+
 def _fit_transitions(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Least squares over matrices of distributions, by accelerated projected descent."""
     step = 1 / gram.sum(axis=1, keepdims=True)

@@ -170,6 +170,18 @@ class TestVoterFlows:
         assert flows[1, 2].net_points == pytest.approx(60 * (1 - 0.9**29) / 29, abs=0.1)
         assert min(flows[party, party].transition_share for party in (2, 3)) > 0.99
 
+    def test_sampling_error_does_not_pass_for_movement(self, spark, tmp_path):
+        """Party 1 loses a hundredth to party 2 each time, as seen in samples of 1,000 persons."""
+        chance, surveys = np.random.default_rng(12), []
+        for number in range(300):
+            left = 0.6 * 0.99**number
+            votes = chance.multinomial(1_000, [left, 0.7 - left, 0.2, 0.1])
+            surveys += [result(number, party, count / 10) for party, count in enumerate(votes, 1)]
+        found = voter_flows.voter_flow_estimates(spark, write_tables(tmp_path, surveys=surveys))
+        shares = {row[1:3]: row[4] for row in rows_of(found)}
+        assert shares[1, 2] == pytest.approx(0.01, abs=0.003)
+        assert min(shares[party, party] for party in (1, 2, 3, 4)) > 0.95
+
     @pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])
     def test_all_support_goes_somewhere(self, spark, request, data):
         found = voter_flows.voter_flow_estimates(spark, request.getfixturevalue(data)).toPandas()
