@@ -13,7 +13,7 @@ from pollhouse.plans.curated import read_names
 from pollhouse.plans.daily import DailyRun
 from pollhouse.plans.journal import read_journal
 from pollhouse.plans.landing import land, read_landing
-from pollhouse.plans.load import load, load_account
+from pollhouse.plans.load import FaultyInput, load, load_account
 from pollhouse.plans.transform import register_lake, transform_csv, transform_loaded
 from pollhouse.queries import QUERIES
 from pollhouse.schemas import ENTITIES
@@ -50,7 +50,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig()
     logging.getLogger("pollhouse").setLevel(logging.INFO)
-    options.run(spark or build_session(), options)
+    try:
+        options.run(spark or build_session(), options)
+    except FaultyInput as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:

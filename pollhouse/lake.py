@@ -19,7 +19,7 @@ class Lake:
         return cls(root or scratch_folder(spark))
 
     def folder(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root.rstrip('/')}/{name}"
 
     def quarantine(self, kind: str) -> str:
         return self.folder(f"quarantine/{kind}")
