@@ -1,7 +1,8 @@
 """Strict reading of JSON objects whose keys are data, such as `{id: {field: value}}`.
 
 Values are kept as variants. These remember their JSON type, so one malformed entry does not
-spoil its document, and a missing field can be told from a null one.
+spoil its document, and a missing field can be told from a null one. But Spark decodes a variant's
+strings with the JVM's default charset, so anything beyond ASCII is taken from a reading as text.
 """
 
 from collections.abc import Iterable
@@ -60,8 +61,24 @@ def object_fields(value: Column, *names: str, **nested: Iterable[str]) -> Column
     return value.try_cast(StructType([*variants(names), *objects]))
 
 
+def is_object(value: Column) -> Column:
+    return value.try_cast("struct<any: boolean>").isNotNull()
+
+
+def goes_beyond_ascii(text: Column) -> Column:
+    """Whether JSON text may hold characters that a variant cannot be trusted with."""
+    return (F.octet_length(text) != F.length(text)) | text.contains("\\u")
+
+
+def json_text(value: Column, text: Column) -> Column:
+    """The JSON text of a member, from its variant and, where there is one, its reading as text."""
+    is_string = F.when(~is_object(value), F.schema_of_variant(value) == "STRING")
+    quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.isNull(), F.to_json(value)).when(is_string, quoted).otherwise(text)
+
+
 def text_of(value: Column) -> Column:
-    """A variant string as itself, JSON null as null, and anything else as its JSON text."""
+    """An ASCII variant string as itself, JSON null as null, and anything else as its JSON text."""
     return value.try_cast("string")
 
 

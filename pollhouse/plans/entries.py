@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pollhouse.functions.binding import let
 from pollhouse.functions.json_values import (
     allow_repeated_keys,
+    goes_beyond_ascii,
+    json_text,
     object_fields,
     object_members,
     text_of,
@@ -67,18 +69,31 @@ def read_landed(
 def raw_entries(files: DataFrame) -> DataFrame:
     """One row per entry: its file's columns, `position`, `entry_key` and the variant `value`.
 
-    A file without entries has one row in which those three are null. `body` is replaced by
-    `readable` and, where that is false, `unreadable_body`.
+    Except in survey files of plain ASCII, the value is also given as `text`. A file without entries
+    has one row in which all of these are null. `body` is replaced by `readable` and, where that is
+    false, `unreadable_body`.
     """
     allow_repeated_keys(files.sparkSession)
-    readable = F.col("members").isNotNull()
-    documents = files.withColumn("members", object_members(F.col("body"))).withColumns(
-        {"readable": readable, "unreadable_body": F.when(~readable, F.col("body"))}
+    body, readable = F.col("body"), F.col("members").isNotNull()
+    needs_texts = (F.col("entity") != "surveys") | goes_beyond_ascii(body)
+    texts = F.when(needs_texts, F.map_values(object_members(body, "string"))).otherwise(F.array())
+    entries = F.zip_with(
+        F.map_entries("members"),
+        texts,
+        lambda member, text: F.struct(
+            member["key"].alias("entry_key"), member["value"].alias("value"), text.alias("text")
+        ),
     )
-    return documents.select(
-        *documents.drop("body", "members").columns,
-        F.posexplode_outer("members").alias("position", "entry_key", "value"),
+    documents = files.withColumn("members", object_members(body)).select(
+        *files.drop("body").columns,
+        readable.alias("readable"),
+        F.when(~readable, body).alias("unreadable_body"),
+        entries.alias("entries"),
     )
+    about_file = documents.drop("entries").columns
+    return documents.select(
+        *about_file, F.posexplode_outer("entries").alias("position", "entry")
+    ).select(*about_file, "position", "entry.*")
 
 
 def check_entries(files: DataFrame) -> DataFrame:
@@ -98,13 +113,13 @@ def check_entries(files: DataFrame) -> DataFrame:
         .when(F.isnull("member") & F.isnull("survey"), "not_object")
         .otherwise(F.coalesce("member.fault", "survey.fault"))
     )
-    raw = F.when(reason.isNotNull(), F.coalesce(F.to_json("value"), "unreadable_body"))
+    offending = F.coalesce(json_text(F.col("value"), F.col("text")), "unreadable_body")
     return entries.select(
         *files.drop("body").columns,
         "position",
         "entry_key",
         reason.alias("reason"),
-        raw.alias("raw"),
+        F.when(reason.isNotNull(), offending).alias("raw"),
         "member_id",
         "member.values.*",
         "survey.values.*",
@@ -187,11 +202,16 @@ def _member() -> Column:
     def has(text: str) -> Column:
         return F.col("entity").isin([name for name in DIMENSIONS if text in DIMENSIONS[name].texts])
 
+    def own_texts(texts: Column) -> Column:
+        return F.struct(
+            *(F.when(has(text), texts[text.capitalize()]).alias(text) for text in MEMBER_TEXTS)
+        )
+
     def read(fields: Column) -> Column:
-        given = {text: fields[text.capitalize()] for text in MEMBER_TEXTS}
-        values = (F.when(has(text), text_of(field)).alias(text) for text, field in given.items())
-        lacks_text = any_of(field.isNull() & has(text) for text, field in given.items())
-        return _reading(fields, F.struct(*values), F.when(lacks_text, "missing_field"))
+        schema = ", ".join(f"{text.capitalize()} string" for text in MEMBER_TEXTS)
+        values = let(F.from_json("text", schema), own_texts)
+        lacks_text = any_of(fields[text.capitalize()].isNull() & has(text) for text in MEMBER_TEXTS)
+        return _reading(fields, values, F.when(lacks_text, "missing_field"))
 
     fields = object_fields(F.col("value"), *map(str.capitalize, MEMBER_TEXTS))
     return F.when(F.col("entity") != "surveys", let(fields, read))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pollhouse.functions.json_values import allow_repeated_keys, object_members
+from pollhouse.functions.json_values import allow_repeated_keys, json_text, object_members
 from pollhouse.lake import Lake
 from pollhouse.operators.frames import evaluate_once, spread
 from pollhouse.plans.entries import UNREADABLE
@@ -57,11 +57,8 @@ def split_snapshots(snapshots: DataFrame, entities: Sequence[str] = ENTITIES) ->
 
 
 def _document(entity: str) -> Column:
-    """Parsed as text, a value keeps the form of its numbers; strings and null need a variant."""
-    text, value = (F.col(parsed)[entity.capitalize()] for parsed in ("texts", "values"))
-    is_object = value.try_cast("struct<any: boolean>").isNotNull()
-    needs_variant = F.when(~is_object, F.schema_of_variant(value).isin("STRING", "VOID"))
-    return F.when(needs_variant, F.to_json(value)).otherwise(text)
+    key = entity.capitalize()
+    return json_text(F.col("values")[key], F.col("texts")[key])
 
 
 def land(

@@ -46,7 +46,7 @@ def trusted_rows(entries: DataFrame, table: str) -> DataFrame:
 def load(
     files: DataFrame, lake: Lake, tables: Iterable[str] = TRUSTED_TABLES, strict: bool = False
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Replace the lake's trusted CSV tables and its quarantined entries, parsing each file once.
+    """Replace the lake's trusted CSV tables and its quarantined entries, reading each file once.
 
     Returns the stored tables by name, and the checked entries that they were made from. A `strict`
     load that has anything to quarantine does so and then fails, leaving the tables as they were.

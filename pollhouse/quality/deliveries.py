@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.functions.json_values import json_type
+from pollhouse.functions.json_values import goes_beyond_ascii, is_object, json_type, object_members
 from pollhouse.functions.periods import utc_day
 from pollhouse.operators.frames import filled
 from pollhouse.plans.entries import (
@@ -22,10 +22,12 @@ LATE_AFTER_DAYS = 7
 
 def field_census(files: DataFrame) -> DataFrame:
     """Per entity, field and JSON type: how many entries and files have it, and since when."""
+    value, text = F.col("value"), F.col("text")
+    members = F.when(goes_beyond_ascii(text) & is_object(value), object_members(text)).otherwise(
+        value.try_cast("map<string,variant>")
+    )
     fields = raw_entries(files).select(
-        "entity",
-        *DELIVERY_ORDER,
-        F.explode(F.col("value").try_cast("map<string,variant>")).alias("field_name", "field"),
+        "entity", *DELIVERY_ORDER, F.explode(members).alias("field_name", "field")
     )
     kind = ["entity", "field_name", "json_type"]
     per_file = fields.withColumn("json_type", json_type(F.col("field"))).groupBy(

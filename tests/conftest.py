@@ -11,17 +11,22 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # Tiny inputs never repay the optimising compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    java_options = [
+        # Tiny inputs never repay the optimising compiler.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        # As on executors without a locale, so that any dependence on the default charset shows.
+        "-Dfile.encoding=US-ASCII",
+        f"-Dderby.stream.error.file={folder}/derby.log",
+    ]
     session = build_session(
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": (
-                f"{java_options} -Dderby.stream.error.file={folder}/derby.log"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pollhouse.functions.csv_text import csv_fields, csv_records
+from pollhouse.functions.file_names import file_label
 from pollhouse.functions.json_values import allow_repeated_keys, object_members
 from pollhouse.functions.periods import utc_day
 from pollhouse.functions.typed_text import as_date, as_id, as_integer, as_number
@@ -80,6 +81,18 @@ def test_csv_text_is_split_like_the_standard_library_wrote_it(spark):
     assert apply(spark, split, [body.getvalue(), "x,y", "", None]) == [records, [], [], None]
 
 
+def test_file_labels_are_short_plain_and_recognisable(spark):
+    labels = {
+        "Große Straße: Süd/Ost": "Grosse_Strasse_Sud_Ost",
+        "../_Su\u0308d\n": "Sud",
+        "議会 2": "%E8%AD%B0%E4%BC%9A_2",
+        "a" * 300: "a" * 200,
+        " ?! ": None,
+        None: None,
+    }
+    assert apply(spark, file_label, labels) == list(labels.values())
+
+
 def test_utc_day_ignores_the_session_time_zone(spark):
     days = [date(2025, 3, 1), date(1969, 12, 31)]
     instants = [datetime.combine(day, time.max, UTC) for day in days]

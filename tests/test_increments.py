@@ -92,10 +92,10 @@ def test_exported_arrays_are_valid_safely_named_and_replace_earlier_ones(
 
     assert {path.name for path in folder.glob("*.json")} == {row.file_name for row in listed}
     assert len({row.file_name.casefold() for row in listed}) == len(listed)
-    assert "Süd_Ost_Haus_11.json" in {row.file_name for row in listed}
+    assert "Sud_Ost_Haus_11.json" in {row.file_name for row in listed}
     records = []
     for row in listed:
-        assert not set(row.file_name) & set("/\\:\r\n")
+        assert row.file_name.isascii() and not set(row.file_name) & set("/\\:\r\n")
         array = json.loads((folder / row.file_name).read_text(encoding="utf-8"))
         assert {record["parliament_id"] for record in array} == {row.parliament_id}
         assert all(list(record) == ENRICHED.names for record in array)

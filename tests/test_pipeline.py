@@ -12,9 +12,15 @@ from pollhouse.plans.daily import DailyRun, daily_refresh, resume_stopped_refres
 from pollhouse.plans.gate import strict_load_gate
 from pollhouse.plans.journal import read_journal
 from pollhouse.plans.landing import land_api_snapshots
-from pollhouse.plans.load import FaultyInput, load_trusted_zone, quarantine_faulty_entries
+from pollhouse.plans.load import (
+    FaultyInput,
+    load_dimensions,
+    load_trusted_zone,
+    quarantine_faulty_entries,
+)
 from pollhouse.plans.report import REPORT_TABLE, REPORT_VIEW, read_report
 from pollhouse.plans.transform import transform_trusted_zone
+from pollhouse.quality.deliveries import landing_field_census
 from pollhouse.schemas import ENRICHED, ENTITIES, PERCENT, TRUSTED_TABLES
 from pollhouse.sources.segments import read_segments
 from pollhouse.sources.tables import read_table
@@ -137,6 +143,22 @@ class TestLoad:
         found = {row[:-1]: row[-1] if row[2] is None else json.loads(row[-1]) for row in rows}
         assert found == expected
 
+    @pytest.mark.parametrize("escaped", [True, False])
+    def test_names_fields_and_faults_keep_their_exact_text(self, spark, tmp_path, escaped):
+        documents = {
+            "parties": {"1": {"Name": "Grün 😀", "Shortcut": 12.0, "Größe": 1}},
+            "surveys": {"2": "[zurückgezogen]", "3": {"Results": {"1": "–"}}},
+        }
+        files = [
+            landed_file(at, entity, json.dumps(document, ensure_ascii=escaped))
+            for at, (entity, document) in enumerate(documents.items())
+        ]
+        data_dir = write_tables(tmp_path, landing_files=files)
+        assert rows_of(load_dimensions(spark, data_dir))[0][2:4] == ("Grün 😀", "12.0")
+        assert "Größe" in {row[1] for row in rows_of(landing_field_census(spark, data_dir))}
+        faults = rows_of(quarantine_faulty_entries(spark, data_dir))
+        assert {row[2]: json.loads(row[-1]) for row in faults} == documents["surveys"]
+
     def test_a_rerun_without_entries_leaves_six_tables_of_headers(
         self, spark, small_dir, empty_dir, lake
     ):

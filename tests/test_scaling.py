@@ -77,7 +77,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, plan_of):
 
 
 @pytest.mark.parametrize("name", ["delivery_delay", "landing_field_census", "unresolved_faults"])
-def test_a_document_is_parsed_once_and_without_python(spark, small_dir, plan_of, name):
+def test_a_body_is_parsed_once_for_types_and_once_for_texts(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert plan.count("from_json(") == 1
+    assert plan.count('concat({"items":[, body') == 2
     assert "Python" not in plan
