@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.scratch import materialize
+from pollhouse.scratch import StepTables, materialize
 
 EDGES_IN_MEMORY = 2_000_000
 
@@ -27,12 +27,16 @@ def component_roots(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) ->
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    collapse = partial(_collapse_batches, edges_in_memory=edges_in_memory)
-    while True:
-        links = materialize(links.distinct().mapInArrow(collapse, "node bigint, root bigint"))
-        if _is_settled(links):
-            return links
-        links = _small_star(_large_star(links))
+
+    def collapsed(links: DataFrame) -> DataFrame:
+        collapse = partial(collapse_links, edges_in_memory=edges_in_memory)
+        return links.distinct().mapInArrow(collapse, "node bigint, root bigint")
+
+    tables = StepTables(edges.sparkSession)
+    links = tables.advance(collapsed, links)
+    while not _is_settled(links):
+        links = tables.advance(lambda links: collapsed(_small_star(_large_star(links))), links)
+    return links
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -60,9 +64,10 @@ def _is_settled(links: DataFrame) -> bool:
     return per_end.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
 
 
-def _collapse_batches(
-    batches: Iterator[pa.RecordBatch], edges_in_memory: int
+def collapse_links(
+    batches: Iterator[pa.RecordBatch], edges_in_memory: int = EDGES_IN_MEMORY
 ) -> Iterator[pa.RecordBatch]:
+    """Within a task, replace links with `node`, `root` stars that connect the same nodes."""
     held, count = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, edges_in_memory):

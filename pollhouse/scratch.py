@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,9 +48,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(entered)
-        filesystem, path = storage.resolve(spark, folder)
-        filesystem.delete(path, True)
-        filesystem.cancelDeleteOnExit(path)
+        _give_up(spark, folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -62,6 +60,33 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     which it cannot do when one side of the join is still an aggregation.
     """
     spark = spark or rows.sparkSession
-    table = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return _store(rows, spark, scratch_folder(spark))
+
+
+class StepTables:
+    """The tables of a loop in which each step needs only the result of the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = None
+
+    def advance(self, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Store what `step` returns, then give up its own scratch tables and the last result."""
+        previous, self._folder = self._folder, scratch_folder(self._spark)
+        with scratch_scope(self._spark):
+            table = _store(step(*arguments), self._spark, self._folder)
+        if previous:
+            _give_up(self._spark, previous)
+        return table
+
+
+def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _give_up(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that `scratch_folder` made."""
+    filesystem, path = storage.resolve(spark, folder)
+    filesystem.delete(path, True)
+    filesystem.cancelDeleteOnExit(path)

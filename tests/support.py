@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -70,10 +71,10 @@ def landed_file(file_id: int, entity: str, document, hours: float = 0, fetch: in
     return file_id, fetch, entity, NOON + timedelta(hours=hours), body
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
+        for name in tables:
             connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
