@@ -17,6 +17,7 @@ EXPANSION = 1.3
 _TILE_ROWS = 64
 # Bounds are widened by this share of the largest possible score, against rounding in the radii.
 _SLACK = 1e-6
+_TINY = np.finfo(float).tiny
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,23 @@ class CoverTree:
     def is_leaf(self, nodes: np.ndarray) -> np.ndarray:
         return self.n_children[nodes] == 1
 
-    def children(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All children, where in `nodes` their parents are, and whether their centres are new."""
-        children = ranges(self.first_child[nodes], self.n_children[nodes])
-        parents = numbered(self.n_children[nodes])
+    def opening(self, nodes: np.ndarray) -> np.ndarray:
+        """The largest angle that a point under each node can have with its centre."""
+        radius, norm = self.radius[nodes], self.norms[self.start[nodes]]
+        sine = np.divide(radius, norm, out=np.ones(len(nodes)), where=radius < norm)
+        return np.where(sine < 1 - _SLACK**0.5, np.arcsin(sine), np.pi)
+
+    def children(
+        self, nodes: np.ndarray, least_radius: float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All children, where in `nodes` their parents are, and whether their centres are new.
+
+        Nodes of less than `least_radius` are not split, but stand for their children.
+        """
+        is_split = self.radius[nodes] >= least_radius
+        counts = np.where(is_split, self.n_children[nodes], 1)
+        children = ranges(np.where(is_split, self.first_child[nodes], nodes), counts)
+        parents = numbered(counts)
         return children, parents, self.start[children] != self.start[nodes[parents]]
 
 
@@ -119,26 +133,34 @@ class DualTreeSearch:
         return groups[rows], nodes[columns], is_open[rows][:, columns]
 
     def _descend(self, groups: np.ndarray, nodes: np.ndarray, is_open: np.ndarray):
-        """The tiles that pair the children of the open pairs."""
+        """The next tiles. Data nodes wait until the query groups have come down to their size."""
         groups, group_parents, new_groups = self._queries.children(groups)
-        nodes, node_parents, new_nodes = self._data.children(nodes)
-        leaves_last = np.argsort(self._queries.is_leaf(groups), kind="stable")
+        radii = self._queries.radius[groups]
+        widest_first = np.argsort(-radii, kind="stable")
         for first in range(0, len(groups), _TILE_ROWS):
-            tile = leaves_last[first : first + _TILE_ROWS]
+            tile = widest_first[first : first + _TILE_ROWS]
             pairs = is_open[group_parents[tile]]
-            used = pairs.any(0)[node_parents]
-            is_new = new_groups[tile, None] | new_nodes[used]
-            yield groups[tile], nodes[used], pairs[:, node_parents[used]], is_new
+            used = np.flatnonzero(pairs.any(0))
+            children, parents, new_children = self._data.children(nodes[used], radii[tile[0]])
+            is_new = new_groups[tile, None] | new_children
+            yield groups[tile], children, pairs[:, used[parents]], is_new
 
     def _upper_bounds(
         self, groups: np.ndarray, nodes: np.ndarray, scores: np.ndarray
     ) -> np.ndarray:
-        """The most that any query of a group can score with any point under a node."""
+        """The most that any query of a group can score with any point under a node.
+
+        Seen from the origin, a ball lies in a cone. The radii limit both how far two points can
+        stray from their centres, and how small the angle between them can be.
+        """
         queries, data = self._queries, self._data
         radius, reach = queries.radius[groups, None], queries.reach[groups, None]
-        by_radii = scores + radius * data.norms[data.start[nodes]] + reach * data.radius[nodes]
-        by_norms = reach * data.reach[nodes]
-        return np.minimum(by_radii, by_norms) + _SLACK * by_norms
+        norm, other_norm = queries.norms[queries.start[groups], None], data.norms[data.start[nodes]]
+        by_balls = scores + radius * other_norm + reach * data.radius[nodes]
+        apart = np.arccos(np.clip(scores / np.maximum(norm * other_norm, _TINY), -1, 1))
+        angle = np.maximum(apart - queries.opening(groups)[:, None] - data.opening(nodes), 0)
+        largest = reach * data.reach[nodes]
+        return np.minimum(by_balls, largest * np.maximum(np.cos(angle), 0)) + _SLACK * largest
 
     def _worst_kth(self, groups: np.ndarray) -> np.ndarray:
         """A kth score that every query of a group is sure to reach.

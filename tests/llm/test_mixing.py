@@ -1,7 +1,6 @@
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from pollhouse.llm.mixing import apply_mix, cyclic_weights, plan_mix
