@@ -190,10 +190,8 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     share = (1.1 * max_examples + 1_000) / max(1, labelled.count())
     sample = labelled.where(draw <= share).orderBy(draw, "doc_id").limit(max_examples)
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         texts.join(F.broadcast(sample), "doc_id")
-        .repartition(partitions, "text")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
