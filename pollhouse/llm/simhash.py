@@ -6,6 +6,7 @@ Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). A bucket too cro
 full is split by the same argument, applied to the bits that its key leaves open. No link is lost.
 """
 
+import json
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -121,19 +122,15 @@ def _with_finer_keys(
 ) -> DataFrame:
     """Put each member into the buckets that add `key_blocks` blocks of open bits to its own."""
     blocks = max_distance + key_blocks
-    coarse, finer = [], []
+    finer = {}
     for mask in masks:
         open_bits = [1 << bit for bit in range(64) if not mask >> bit & 1]
-        for chosen in combinations(range(blocks), key_blocks):
-            coarse.append(mask)
-            finer.append(mask % 2**64 + sum(sum(open_bits[block::blocks]) for block in chosen))
-    choices = members.sparkSession.createDataFrame(
-        pa.table({"mask": coarse, "finer": np.array(finer, np.uint64).view(np.int64)})
-    )
-    key = F.col("fingerprint").bitwiseAND(F.col("finer"))
-    return members.join(choices, "mask").select(
-        "fingerprint", F.col("finer").alias("mask"), key.alias("key")
-    )
+        block_masks = [sum(open_bits[block::blocks]) for block in range(blocks)]
+        added = np.array([sum(some) for some in combinations(block_masks, key_blocks)], np.uint64)
+        finer[mask] = (mask | added.view(np.int64)).tolist()
+    choices = F.from_json(F.lit(json.dumps(finer)), "map<string, array<bigint>>")
+    masked = members.withColumn("mask", F.explode(choices[F.col("mask").cast("string")]))
+    return masked.selectExpr("fingerprint", "mask", "fingerprint & mask AS key")
 
 
 def _verified_pairs(
