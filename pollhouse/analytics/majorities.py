@@ -1,17 +1,15 @@
 """What the polls would mean in parliament: seats, and coalitions with a majority."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import (
-    distinct_results,
     named_parties,
     publish_month,
     publish_year,
     series_summary,
     settled,
+    valid_results,
 )
 from pollhouse.schemas import PERCENT, PUBLISHED
 from pollhouse.scratch import materialize
@@ -21,6 +19,8 @@ SEATS = 100
 THRESHOLD = 5.0
 LARGEST_COALITION = 3
 
+_POLL = ["survey_id", "parliament_id", "publish_year"]
+
 
 def project_seats(
     surveys: DataFrame, seats: int = SEATS, threshold: float = THRESHOLD
@@ -62,8 +62,10 @@ def minimal_majorities(
     """
     _require_positive(threshold=threshold, largest=largest)
     year = ["parliament_id", "publish_year"]
-    polls = materialize(_polls(surveys, threshold, largest))
-    coalitions = polls.withColumns(
+    above_threshold = named_parties(surveys).where(F.col(PERCENT) >= threshold)
+    results = valid_results(above_threshold, "parliament_id", PUBLISHED).select("*", publish_year())
+    polls = materialize(results.distinct().groupBy(*_POLL).agg(F.sum(PERCENT).alias("total")))
+    coalitions = _winnable_polls(results, polls, largest).withColumns(
         {"members": F.array().cast("array<bigint>"), "support": F.lit(0.0), "wins": F.lit(False)}
     )
     for open_places in reversed(range(largest)):
@@ -84,25 +86,19 @@ def minimal_majorities(
     )
 
 
-def _polls(surveys: DataFrame, threshold: float, largest: int) -> DataFrame:
-    """One row per poll: its `total`, and its parties above the threshold, strongest first."""
-    poll = ["survey_id", "parliament_id", "publish_year"]
-    # With this many parties above the threshold, those outside any coalition outweigh it already.
-    # So nobody wins such a poll, with or without its further parties, and the arrays have a bound.
-    hopeless = largest + math.ceil(100 * largest / threshold)
-    strongest_first = Window.partitionBy(*poll).orderBy(F.desc(PERCENT))
-    above_threshold = named_parties(surveys).where(F.col(PERCENT) >= threshold)
+def _winnable_polls(results: DataFrame, polls: DataFrame, largest: int) -> DataFrame:
+    """Each poll that a coalition could win, with its `total` and its parties, strongest first.
+
+    No party has more than 100, so nobody wins where the total is 200 per partner or more. With the
+    threshold, that bounds the number of parties in the polls that remain.
+    """
     candidate = F.struct(F.col(PERCENT).alias("percent"), "party_id")
+    total = F.aggregate("candidates", F.lit(0.0), lambda so_far, one: so_far + one["percent"])
     return (
-        distinct_results(above_threshold, "parliament_id", PUBLISHED)
-        .select("*", publish_year())
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= hopeless)
-        .groupBy(*poll)
-        .agg(
-            F.sum(PERCENT).alias("total"),
-            F.sort_array(F.collect_list(candidate), asc=False).alias("candidates"),
-        )
+        results.join(polls.where(F.col("total") >= 200 * largest), _POLL, "left_anti")
+        .groupBy(*_POLL)
+        .agg(F.sort_array(F.collect_set(candidate), asc=False).alias("candidates"))
+        .withColumn("total", total)
         .drop("survey_id")
     )
 

@@ -15,7 +15,10 @@ from pollhouse.sources.tables import read_table, replace_table
 
 CLUSTERS = 8
 MAIN_PARTIES = 10
-_MOST_STEPS = 30
+
+# The clusters have settled once no mean moves by more than this many percentage points in a step.
+_SETTLED_POINTS = 0.05
+_MOST_STEPS = 1_000
 
 
 def main_parties(surveys: DataFrame, count: int = MAIN_PARTIES) -> list[int]:
@@ -70,8 +73,10 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     # The starting centres are drawn by position, so reruns agree only on a fixed arrangement.
     partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     arranged = points.repartition(partitions, "survey_id").sortWithinPartitions("survey_id")
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=_MOST_STEPS, predictionCol="cluster_id")
-    return kmeans.fit(arranged).transform(points)
+    model = KMeans(k=clusters, seed=seed, tol=_SETTLED_POINTS, maxIter=_MOST_STEPS).fit(arranged)
+    if model.summary.numIter >= _MOST_STEPS:
+        raise ArithmeticError("The clusters did not converge")
+    return model.setPredictionCol("cluster_id").transform(points)
 
 
 def cluster_party_landscapes(

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.analytics.results import SERIES, distinct_results, named_parties, valid_results
+from pollhouse.analytics.results import named_parties, valid_results
 from pollhouse.functions.ballots import ballot_matrices
 from pollhouse.operators.frames import deal_out, filled
 from pollhouse.operators.ordered import ordered_groups
@@ -26,10 +26,6 @@ from pollhouse.schemas import OTHER_PARTIES, PERCENT, PUBLISHED
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table
 
-# Parties with less than this part of all support polled for a parliament count among its other
-# parties. At most 200 can have more, which bounds every ballot and every matrix.
-SMALLEST_PARTY = 0.005
-
 # The penalty per point of support that moves, against half the sum of squared errors. Being linear,
 # it prefers a direct flow to a detour through a third party. The ridge makes the best fit unique.
 MOVING_COST = 1.0
@@ -38,9 +34,12 @@ _RIDGE = 1.0
 # How many of its standard errors are taken off the evidence for each flow.
 _STANDARD_ERRORS = 3
 
-_MOST_STEPS = 20_000
+_MOST_STEPS = 500_000
 _TOLERANCE = 1e-9
 
+# A ballot is a wide row, so a parliament's surveys are cut into shorter slices than usual.
+_SLICE_BALLOTS = 4_000
+
 _PAIR = "parliament_id bigint, from_party_id bigint, to_party_id bigint, survey_pairs bigint"
 _BALLOTS = ("before", "previous", "ballot")
 _PRODUCTS = ("alongside", "across", "reversals")
@@ -51,10 +50,12 @@ def voter_flows(surveys: DataFrame, moving_cost: float = MOVING_COST) -> DataFra
 
     `transition_share` is the part of the first party's support that goes to the second, and
     `flow_points` what that amounts to from one survey to the next, on average. `net_points` is that
-    less the flow back. `survey_pairs` is the number of successions behind the estimate.
+    less the flow back. `survey_pairs` is the number of successions behind the estimate. Two
+    parties between which nothing moves have no row.
     """
+    ballots = materialize(_ballots(surveys))
     successions = (
-        ordered_groups(materialize(_ballots(surveys)), ["parliament_id"], [PUBLISHED, "survey_id"])
+        ordered_groups(ballots, ["parliament_id"], [PUBLISHED, "survey_id"], _SLICE_BALLOTS)
         .with_previous("previous", F.col("ballot"))
         .with_previous("before", F.col("previous"))
         .rows()
@@ -75,19 +76,11 @@ def voter_flows(surveys: DataFrame, moving_cost: float = MOVING_COST) -> DataFra
     parliaments = deal_out(sums, "parliament_id").groupBy("parliament_id")
     return parliaments.applyInArrow(
         estimate, f"{_PAIR}, transition_share double, flow_points double, net_points double"
-    )
+    ).where("transition_share > 0 OR net_points != 0")
 
 
 def _ballots(surveys: DataFrame) -> DataFrame:
-    """One row per survey: its sizeable parties, and the rest up to 100 as the other parties."""
-    all_support = F.sum("support").over(Window.partitionBy("parliament_id"))
-    sizeable = (
-        distinct_results(surveys, "parliament_id", PUBLISHED)
-        .groupBy(*SERIES)
-        .agg(F.sum(PERCENT).alias("support"))
-        .withColumn("is_sizeable", F.col("support") > SMALLEST_PARTY * all_support)
-        .where("is_sizeable")
-    )
+    """One row per survey: all its named parties, and the rest up to 100 as the other parties."""
     named = F.sort_array(F.collect_set(F.struct("party_id", F.col(PERCENT).alias("value"))))
     listed = F.aggregate("named", F.lit(0.0), lambda so_far, item: so_far + item["value"])
     total = F.greatest("listed", F.lit(100))
@@ -101,7 +94,6 @@ def _ballots(surveys: DataFrame) -> DataFrame:
     )
     return (
         valid_results(named_parties(surveys), "parliament_id", PUBLISHED)
-        .join(materialize(sizeable), SERIES, "left_semi")
         .groupBy("parliament_id", PUBLISHED, "survey_id")
         .agg(named.alias("named"))
         .withColumn("listed", listed)
@@ -160,11 +152,11 @@ def _fit_transitions(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     for _ in range(_MOST_STEPS):
         improved = _nearest_distributions(ahead - step * (gram @ ahead - target))
         if np.abs(improved - ahead).max() < _TOLERANCE:
-            break
+            return improved
         overshot = np.sum((ahead - improved) * (improved - shares) / step) > 0
         streak = 0 if overshot else streak + 1
         shares, ahead = improved, improved + streak / (streak + 3) * (improved - shares)
-    return improved
+    raise ArithmeticError("The voter flows did not converge")
 
 
 def _nearest_distributions(rows: np.ndarray) -> np.ndarray:
