@@ -1,17 +1,21 @@
 """Monthly support and the institutes' leans, estimated together.
 
 Each percent is modelled as a level (per parliament, party and month) plus a lean (per institute and
-party). They minimise the squared errors plus a penalty times the squared leans. Given the leans,
-each level is the mean of its results less their leans. Putting that in leaves a linear system in
-the leans alone, one per party, which preconditioned conjugate gradients solve.
+party). They minimise the squared errors plus a penalty times the squared leans. Given the levels,
+each lean follows from its institute's own results. Putting that in leaves a linear system in the
+levels alone, which preconditioned conjugate gradients solve.
 
-The input of a solver is cells: the number and sum of an institute's results for one level. A party
-with few enough cells is solved within one task. Any other is solved by joins across the cluster.
+The solver works on cells: the number and sum of an institute's results for one level. They are
+grouped by institute and party once, and each step is one pass over them. Only the vector of levels
+travels, and its length is set by the parliaments, parties and months, not by the number of surveys.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import SERIES, distinct_results, publish_month
@@ -21,11 +25,11 @@ from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table
 
 PENALTY = 10.0
-CELLS_IN_MEMORY = 1_000_000
 
-# No lean is further than this from the true minimiser: its error is at most the norm of the
-# system's residual divided by the penalty.
-TOLERANCE = 1e-6
+# No level or lean is further than this from the true minimiser.
+TOLERANCE = 1e-5
+# Bounds what is broadcast. It allows for a century of 40 parliaments with 100 parties each.
+MOST_LEVELS = 5_000_000
 _MOST_STEPS = 10_000
 
 _LEVEL = [*SERIES, "publish_month"]
@@ -40,15 +44,42 @@ def result_cells(surveys: DataFrame) -> DataFrame:
     )
 
 
-def fit_leans(
-    cells: DataFrame, penalty: float = PENALTY, cells_in_memory: int = CELLS_IN_MEMORY
-) -> DataFrame:
+def fit_leans(cells: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """The `lean` per institute and party. `cells` is read repeatedly."""
-    crowded = cells.groupBy("party_id").count().where(F.col("count") > cells_in_memory)
-    if crowded.isEmpty():
-        return _solve_in_tasks(cells, penalty)
-    small, large = (cells.join(crowded, "party_id", how) for how in ("left_anti", "left_semi"))
-    return _solve_in_tasks(small, penalty).unionByName(_solve_by_joins(materialize(large), penalty))
+    sums = cells.groupBy(*_LEVEL).agg(F.sum("results").alias("n"), F.sum("total").alias("sum"))
+    levels = sums.limit(MOST_LEVELS + 1).toArrow().sort_by([(k, "ascending") for k in _LEVEL])
+    if levels.num_rows > MOST_LEVELS:
+        raise ValueError(f"Over {MOST_LEVELS} levels; look for stray ids, or fit party by party")
+    numbers = levels.select(_LEVEL).append_column("level", [np.arange(levels.num_rows)])
+    numbered = cells.join(F.broadcast(cells.sparkSession.createDataFrame(numbers)), _LEVEL)
+    houses = materialize(
+        numbered.repartition(*_HOUSE)
+        .groupBy(*_HOUSE)
+        .agg(
+            (F.sum("results") + penalty).cast("double").alias("weight"),
+            F.sum("total").alias("total"),
+            F.collect_list(F.struct("level", "results")).alias("cells"),
+        )
+    )
+
+    def leaning(values: np.ndarray, houses: DataFrame) -> np.ndarray:
+        """Per level, the sum of its results' leans, if the levels had these values."""
+        parts = houses.mapInArrow(partial(_lean_sums, values), "level bigint, leans double")
+        return parts.groupBy("level").sum("leans").toArrow().sort_by("level")[1].to_numpy()
+
+    counts, unobserved = levels["n"].to_numpy(), houses.withColumn("total", F.lit(0.0))
+    solved = _solve(
+        lambda values: counts * values + leaning(values, unobserved),
+        levels["sum"].to_numpy() - leaning(np.zeros(len(counts)), houses),
+        counts,
+        np.unique(levels["party_id"].to_numpy(), return_inverse=True)[1],
+    )
+
+    def with_leans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(_HOUSE).append_column("lean", pa.array(_leans(solved, batch)))
+
+    return houses.mapInArrow(with_leans, "institute_id bigint, party_id bigint, lean double")
 
 
 def adjusted_levels(cells: DataFrame, leans: DataFrame) -> DataFrame:
@@ -67,97 +98,55 @@ def adjusted_levels(cells: DataFrame, leans: DataFrame) -> DataFrame:
     )
 
 
-def _solve_in_tasks(cells: DataFrame, penalty: float) -> DataFrame:
-    numbered = cells.withColumn("publish_month", F.unix_date("publish_month"))
-    return numbered.groupBy("party_id").applyInPandas(
-        lambda party: _solve_party(party, penalty),
-        "institute_id bigint, party_id bigint, lean double",
-    )
+def _solve(
+    apply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    scale: np.ndarray,
+    party: np.ndarray,
+) -> np.ndarray:
+    """Conjugate gradients for all parties at once, each with step lengths of its own.
 
+    The system's diagonal dominates each row by the row's sum. No value is therefore further off
+    than the largest ratio of a residual to that margin.
+    """
 
-def _solve_party(cells: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    level = cells.groupby(_LEVEL).ngroup().to_numpy()
-    house, institutes = pd.factorize(cells["institute_id"])
-    results = cells["results"].to_numpy(float)
-    level_results = np.bincount(level, results)[level]
+    def ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+        above, below = np.bincount(party, above), np.bincount(party, below)
+        return np.divide(above, below, out=np.zeros(len(above)), where=below > 0)[party]
 
-    def beyond_levels(totals: np.ndarray) -> np.ndarray:
-        level_means = np.bincount(level, totals)[level] / level_results
-        return np.bincount(house, totals - results * level_means)
-
-    diagonal = np.bincount(house, results * (1 - results / level_results)) + penalty
-    lean = np.zeros(len(institutes))
-    residual = beyond_levels(cells["total"].to_numpy())
-    direction = residual / diagonal
+    margin = apply(np.ones(len(target)))
+    values = ratio(target, margin)
+    residual = target - values * margin
+    direction = residual / scale
     for _ in range(_MOST_STEPS):
-        if np.linalg.norm(residual) <= TOLERANCE * penalty:
-            party = cells["party_id"].iloc[0]
-            return pd.DataFrame({"institute_id": institutes, "party_id": party, "lean": lean})
-        image = beyond_levels(results * direction[house]) + penalty * direction
-        energy = residual @ (residual / diagonal)
-        step = energy / (direction @ image)
-        lean, residual = lean + step * direction, residual - step * image
-        direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
-    raise ArithmeticError("The leans did not converge")
-
-
-def _solve_by_joins(cells: DataFrame, penalty: float) -> DataFrame:
-    """The same steps as `_solve_party`, on a table with one row per institute and party."""
-    results, residual, direction = F.col("results"), F.col("residual"), F.col("direction")
-    preconditioned, energy = residual / F.col("diagonal"), F.col("energy")
-    state = materialize(
-        _beyond_levels(cells).select(
-            *_HOUSE,
-            F.lit(0.0).alias("lean"),
-            F.col("beyond").alias("residual"),
-            (F.col("own_weight") + penalty).alias("diagonal"),
-        )
-    ).withColumn("direction", preconditioned)
-
-    for _ in range(_MOST_STEPS):
-        norms = state.groupBy("party_id").agg(F.sqrt(F.sum(residual * residual)).alias("norm"))
-        if norms.where(F.col("norm") > TOLERANCE * penalty).isEmpty():
-            return state.select(*_HOUSE, "lean")
-        moved = cells.join(state, _HOUSE).withColumn("total", results * direction)
-        imaged = state.join(_beyond_levels(moved), _HOUSE).select(
-            *state.columns,
-            (F.col("beyond") + penalty * direction).alias("image"),
-            (residual * preconditioned).alias("energy"),
-        )
-        measured = _with_party_ratio(materialize(imaged), energy, direction * F.col("image"))
-        stepped = measured.withColumns(
-            {
-                "lean": F.col("lean") + F.col("ratio") * direction,
-                "residual": residual - F.col("ratio") * F.col("image"),
-            }
-        )
-        turned = _with_party_ratio(stepped.drop("ratio"), residual * preconditioned, energy)
-        new_direction = preconditioned + F.col("ratio") * direction
-        state = materialize(turned.withColumn("direction", new_direction).select(*state.columns))
-    raise ArithmeticError("The leans did not converge")
-
-
-def _beyond_levels(cells: DataFrame) -> DataFrame:
-    """Per institute and party, how far its cells' totals exceed what their levels' means give."""
-    results = F.col("results")
-    levels = cells.groupBy(*_LEVEL).agg(
-        F.sum(results).alias("level_results"), F.sum("total").alias("level_total")
-    )
-    share = results / F.col("level_results")
-    return (
-        cells.join(materialize(levels), _LEVEL)
-        .groupBy(*_HOUSE)
-        .agg(
-            F.sum(F.col("total") - share * F.col("level_total")).alias("beyond"),
-            F.sum(results * (1 - share)).alias("own_weight"),
-        )
-    )
-
-
-def _with_party_ratio(rows: DataFrame, above: Column, below: Column) -> DataFrame:
-    """Add the `ratio` of two sums over each party's rows; 0 for a party that is solved exactly."""
-    ratio = F.coalesce(F.try_divide(F.sum(above), F.sum(below)), F.lit(0.0))
-    return rows.join(materialize(rows.groupBy("party_id").agg(ratio.alias("ratio"))), "party_id")
+        if (np.abs(residual) <= TOLERANCE * margin).all():
+            return values
+        image, energy = apply(direction), residual**2 / scale
+        step = ratio(energy, direction * image)
+        values, residual = values + step * direction, residual - step * image
+        direction = residual / scale + ratio(residual**2 / scale, energy) * direction
+    raise ArithmeticError("The levels did not converge")
+
+
+def _cells_of(houses: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each cell's row in the batch, its level, and its number of results."""
+    rows = np.repeat(np.arange(houses.num_rows), houses["cells"].value_lengths().to_numpy())
+    return rows, *(column.to_numpy() for column in houses["cells"].flatten().flatten())
+
+
+def _leans(values: np.ndarray, houses: pa.RecordBatch) -> np.ndarray:
+    """The best leans for levels of these values."""
+    rows, levels, results = _cells_of(houses)
+    beyond = houses["total"].to_numpy() - np.bincount(rows, results * values[levels])
+    return beyond / houses["weight"].to_numpy()
+
+
+def _lean_sums(values: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(len(values))
+    for houses in batches:
+        rows, levels, results = _cells_of(houses)
+        np.add.at(sums, levels, results * _leans(values, houses)[rows])
+    yield pa.record_batch({"level": np.arange(len(sums)), "leans": sums})
 
 
 def house_adjusted_trend(
