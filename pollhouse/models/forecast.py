@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import SERIES, distinct_results, settled
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import filled
+from pollhouse.operators.frames import filled, salted_join
 from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table
@@ -40,8 +40,7 @@ def forecast(surveys: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     )
     is_past = F.col(PUBLISHED) < F.lit(cutoff)
     averages = materialize(_earlier_averages(results, is_past))
-    # The results compress far better than their averages, and must not pass for the smaller side.
-    rows = materialize(results.join(averages.hint("shuffle_hash"), [*SERIES, PUBLISHED]))
+    rows = materialize(salted_join(results, averages, [*SERIES, PUBLISHED], "results", "survey_id"))
 
     house = ["institute_id", "party_id"]
     surprise = F.col(PERCENT) - F.col(_ANCHOR)
@@ -110,7 +109,7 @@ def _earlier_averages(results: DataFrame, is_past: Column) -> DataFrame:
         .withColumns({**running, "baseline_percent": in_training("total") / in_training("results")})
         .withColumns(averages)
         .where(filled("mean_all", "baseline_percent"))
-        .select(*SERIES, PUBLISHED, *averages, "baseline_percent")
+        .select(*SERIES, PUBLISHED, "results", *averages, "baseline_percent")
     )
 
 

@@ -4,8 +4,20 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+HOT_KEY_ROWS = 50_000
+
+# Any key beyond so many of the largest holds too small a share of the rows to matter.
+_MOST_HOT_KEYS = 20_000
+_MOST_LISTED_KEYS = 1_000
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -40,6 +52,34 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.join(right.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
+def salted_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], count: str, spread_by: str
+) -> DataFrame:
+    """Join rows with their stored summary, which has one row per key with the `count` of its rows.
+
+    The rows of a hot key are split by `spread_by`, and each part meets a copy of the summary's row.
+    """
+    parts = F.ceil(F.col(count) / HOT_KEY_ROWS).cast("int").alias("_parts")
+    largest = summary.where(F.col(count) > HOT_KEY_ROWS).orderBy(F.desc(count))
+    hot_keys = largest.limit(_MOST_HOT_KEYS).select(*keys, parts).toArrow()
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_parts")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    copies = salted(summary.drop(count), F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Rows often compress far better than their summary, and must not pass for the smaller side.
+    split = salted(rows, F.pmod(F.hash(spread_by), parts)).hint("merge")
+    return split.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def narrowed_to(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Before a join with few members, filter by their keys, so that the scan can skip the rest."""
+    keys = [value for (value,) in members.select(key).take(_MOST_LISTED_KEYS + 1)]
+    return rows.where(F.col(key).isin(keys)) if len(keys) <= _MOST_LISTED_KEYS else rows
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import distinct_matches, union_all
+from pollhouse.operators.frames import distinct_matches, narrowed_to, union_all
 from pollhouse.plans.curated import read_names, segment_records
 from pollhouse.plans.entries import (
     check_entries,
@@ -139,7 +139,7 @@ def refresh_segments(
     """In a zone curated from the distinct `results`, rewrite the segments that `landed` changes."""
     changes = materialize(segment_changes(results, landed, parliaments))
     changed = parliaments.join(changes.where("rewritten"), "parliament_id", "left_semi")
-    after = _with_landed(results, landed)
+    after = _with_landed(narrowed_to(results, changed, "parliament_id"), landed)
     write_segments(segment_records(after, changed, parties), curated, keep_other_segments=True)
     return changes
 
@@ -186,12 +186,10 @@ def refresh_changed_segments(
     """Curate the fact table, then rewrite only the segments that the landed surveys change."""
     curated = Lake.at(spark, out_dir).curated
     names = read_names(spark, data_dir)
+    # Stored in order of parliament, so that rewriting a segment skips the rows of the others.
+    stored = read_table(spark, data_dir, "surveys").distinct().sortWithinPartitions("parliament_id")
     results, landed = run_together(
-        spark,
-        [
-            lambda: materialize(read_table(spark, data_dir, "surveys").distinct()),
-            lambda: _landed_surveys(spark, data_dir),
-        ],
+        spark, [lambda: materialize(stored), lambda: _landed_surveys(spark, data_dir)]
     )
     write_segments(segment_records(results, *names), curated)
     return refresh_segments(results, landed, *names, curated)

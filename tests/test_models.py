@@ -7,11 +7,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pollhouse import scratch
 from pollhouse.models import clusters, forecast, house_adjustment, methods, voter_flows
+from pollhouse.operators import frames
 from pollhouse.schemas import PERCENT, PUBLISHED
 from pollhouse.sources.tables import read_table
 from pollhouse.statements import statement
-from tests.support import assert_same_rows, result, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    files_below,
+    result,
+    rows_of,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 
 def solve_directly(data_dir: str) -> tuple[dict, dict]:
@@ -39,9 +49,14 @@ class TestHouseAdjustment:
         stored = rows_of(spark.read.parquet(f"{tmp_path}/models/leans"))
         assert {row[:2]: row[2] for row in stored} == pytest.approx(leans, abs=1e-5)
 
-    def test_parties_too_large_for_one_task_get_the_same_leans(self, spark, awkward_dir):
+    def test_the_solver_spans_many_tasks_and_stores_no_steps(
+        self, spark, awkward_dir, tmp_path, monkeypatch
+    ):
         cells = house_adjustment.result_cells(read_table(spark, awkward_dir, "surveys"))
-        found = rows_of(house_adjustment.fit_leans(cells, cells_in_memory=20))
+        monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            found = rows_of(house_adjustment.fit_leans(cells))
+        assert len(files_below(tmp_path, "_SUCCESS")) == 1
         _, leans = solve_directly(awkward_dir)
         assert {row[:2]: row[2] for row in found} == pytest.approx(leans, abs=1e-5)
 
@@ -70,6 +85,12 @@ class TestForecast:
         reported = spark.read.parquet(f"{tmp_path}/models/forecast_errors").first()
         assert tuple(reported) == pytest.approx((len(found), model, baseline))
 
+    def test_splitting_hot_days_changes_no_prediction(self, spark, awkward_dir, monkeypatch):
+        surveys = read_table(spark, awkward_dir, "surveys")
+        whole = rows_of(forecast.forecast(surveys))
+        monkeypatch.setattr(frames, "HOT_KEY_ROWS", 1)
+        assert_same_rows(rows_of(forecast.forecast(surveys)), whole)
+
     def test_a_prediction_knows_nothing_of_its_own_day_or_later(self, spark, awkward_dir):
         surveys = read_table(spark, awkward_dir, "surveys")
         day = surveys.where(F.col(PUBLISHED) >= "2024-07-20").agg(F.min(PUBLISHED)).first()[0]
@@ -148,6 +169,11 @@ class TestClusters:
         first, second = (clusters.landscapes(rows)[0] for rows in (surveys, surveys.repartition(5)))
         assert_same_rows(rows_of(first), rows_of(second))
 
+    def test_clusters_that_have_not_settled_are_refused(self, spark, small_dir, monkeypatch):
+        monkeypatch.setattr(clusters, "_MOST_STEPS", 2)
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            clusters.cluster_party_landscapes(spark, small_dir)
+
     def test_fewer_profiles_than_clusters(self, spark, tmp_path):
         surveys = [result(at, 1, 10.0 * (at % 2)) for at in range(6)]
         found = clusters.cluster_party_landscapes(spark, write_tables(tmp_path, surveys=surveys))
@@ -170,6 +196,23 @@ class TestVoterFlows:
         assert flows[1, 2].net_points == pytest.approx(60 * (1 - 0.9**29) / 29, abs=0.1)
         assert min(flows[party, party].transition_share for party in (2, 3)) > 0.99
 
+    def test_the_rise_of_a_new_party_is_found(self, spark, tmp_path):
+        """Party 9 takes 20 points from party 1 in the last 20 of 1,000 surveys."""
+        before, after = {1: 60.0, 2: 40.0}, {1: 40.0, 2: 40.0, 9: 20.0}
+        surveys = [
+            result(number, party, percent)
+            for number in range(1_000)
+            for party, percent in (before if number < 980 else after).items()
+        ]
+        found = voter_flows.voter_flow_estimates(spark, write_tables(tmp_path, surveys=surveys))
+        gains = found.where("net_points > 0").select("from_party_id", "to_party_id", "net_points")
+        assert rows_of(gains) == [(1, 9, pytest.approx(20 / 999, rel=0.1))]
+
+    def test_flows_that_have_not_settled_are_refused(self, spark, awkward_dir, monkeypatch):
+        monkeypatch.setattr(voter_flows, "_MOST_STEPS", 1)
+        with pytest.raises(Exception, match="did not converge"):
+            voter_flows.voter_flow_estimates(spark, awkward_dir).collect()
+
     def test_sampling_error_does_not_pass_for_movement(self, spark, tmp_path):
         """Party 1 loses a hundredth to party 2 each time, as seen in samples of 1,000 persons."""
         chance, surveys = np.random.default_rng(12), []
