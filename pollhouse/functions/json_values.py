@@ -3,8 +3,12 @@
 Values are kept as variants. These remember their JSON type, so one malformed entry does not
 spoil its document, and a missing field can be told from a null one. But Spark decodes a variant's
 strings with the JVM's default charset, so anything beyond ASCII is taken from a reading as text.
+
+Spark's parser prints decimals anew after passing them through a double, and refuses very long
+numbers and keys. Such tokens are therefore wrapped in marked strings for it, and unwrapped after.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
@@ -19,6 +23,19 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# Drawn anew by each process, so no input can hold it. It never reaches an output.
+_MARK = f"m{secrets.token_hex(8)}"
+_LONG_KEY, _ITS_VALUE = f"{_MARK}overlong key", f"{_MARK}its value"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONGEST_KEY = 50_000
+_SHORT_STRING = rf'"[^"\\]{{0,{_LONGEST_KEY}}}+"|"(?:[^"\\]|\\.){{0,{_LONGEST_KEY}}}+"'
+_SMALL_INTEGER = r"(?!-0)-?\d{1,18}+(?![\d.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+# Each match begins where the last one ended, so none can begin inside a string.
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_SMALL_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|{_SHORT_STRING}|{_STRING}(?!\s*+:))*+)({_STRING})'
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let variants keep the last value of a repeated key; by default Spark rejects the text.
@@ -31,20 +48,22 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 def object_members(text: Column, value_type: str = "variant") -> Column:
     """The members of a JSON object as a map; null unless the whole text is one strict object.
 
-    A repeated key counts once, with its last value.
+    A repeated key counts once, with its last value. With the `value_type` string, a value that is
+    no string is given as JSON text, with its numbers as they were written. If one of the object's
+    own keys is too long for Spark, it becomes the value of a member named `overlong key`.
     """
-    # Spark's parser stops after the first value and ignores what follows. So the text is parsed
-    # as the first item of an array whose second item it cannot contain: its own hash.
-    seal = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"'), seal, F.lit('":0}]}'))
-    schema = f"items array<map<string,{value_type}>>, damaged string"
+    parsed = F.map_filter(_parsed(_wrapped(text), value_type), lambda key, _: key != _ITS_VALUE)
+    members = F.transform_keys(parsed, lambda key, _: unmarked(key))
+    if value_type == "variant":
+        # Typed values need no wrapping, unless Spark refuses the text as it is.
+        return F.coalesce(_parsed(text, value_type), members)
+    return F.transform_values(members, lambda _, value: _unwrapped(value))
 
-    def first_item(frame: Column) -> Column:
-        items = frame["items"]
-        sealed = (F.size(items) == 2) & F.array_contains(F.map_keys(F.get(items, 1)), seal)
-        return F.when(frame["damaged"].isNull() & sealed, _last_of_each_key(F.get(items, 0)))
 
-    return let(F.from_json(framed, schema, _STRICT), first_item)
+def text_fields(text: Column, *names: str) -> Column:
+    """The named fields of a well-formed JSON object, as `object_members` gives them for strings."""
+    parsed = F.from_json(_wrapped(text), ", ".join(f"{name} string" for name in names))
+    return let(parsed, lambda found: F.struct(*(_unwrapped(found[n]).alias(n) for n in names)))
 
 
 def object_fields(value: Column, *names: str, **nested: Iterable[str]) -> Column:
@@ -72,27 +91,66 @@ def goes_beyond_ascii(text: Column) -> Column:
 
 def json_text(value: Column, text: Column) -> Column:
     """The JSON text of a member, from its variant and, where there is one, its reading as text."""
-    is_string = F.when(~is_object(value), F.schema_of_variant(value) == "STRING")
+    is_string = F.when(~is_object(value), json_type(value) == "string")
     quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    return F.when(text.isNull(), F.to_json(value)).when(is_string, quoted).otherwise(text)
+    printed = let(F.to_json(value), _unwrapped)
+    return F.when(text.isNull(), printed).when(is_string, quoted).otherwise(text)
 
 
 def text_of(value: Column) -> Column:
     """An ASCII variant string as itself, JSON null as null, and anything else as its JSON text."""
-    return value.try_cast("string")
+    return unmarked(value.try_cast("string"))
+
+
+def unmarked(text: Column) -> Column:
+    """The text of a variant's scalar, which may be a number that had to be wrapped."""
+    return F.replace(text, F.lit(_MARK))
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    is_wrapped = value.try_cast("string").startswith(_MARK)
     return let(
         kind,
-        lambda name: F.when(name.isin("string", "boolean", "object", "array"), name)
+        lambda name: F.when((name == "string") & is_wrapped, "number")
+        .when(name.isin("string", "boolean", "object", "array"), name)
         .when(name == "void", "null")
         .when(name.isNotNull(), "number"),
     )
 
 
+def _parsed(text: Column, value_type: str) -> Column:
+    # Spark's parser stops after the first value and ignores what follows. So the text is parsed as
+    # the first item of an array whose name and second item it cannot know, and so cannot forge.
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":0}}]}}'))
+    schema = f"{_MARK} array<map<string,{value_type}>>, damaged string"
+
+    def first_item(frame: Column) -> Column:
+        items = frame[_MARK]
+        sealed = (F.size(items) == 2) & F.array_contains(F.map_keys(F.get(items, 1)), _MARK)
+        return F.when(frame["damaged"].isNull() & sealed, _last_of_each_key(F.get(items, 0)))
+
+    return let(F.from_json(framed, schema, _STRICT), first_item)
+
+
+def _wrapped(text: Column) -> Column:
+    """JSON text with its fragile numbers as marked strings, and its overlong keys as values."""
+
+    def with_short_keys(text: Column) -> Column:
+        shortened = F.regexp_replace(text, _UP_TO_LONG_KEY, f'$1"{_LONG_KEY}":$2,"{_ITS_VALUE}"')
+        return F.when(F.octet_length(text) > _LONGEST_KEY, shortened).otherwise(text)
+
+    return let(F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}$2"'), with_short_keys)
+
+
+def _unwrapped(text: Column) -> Column:
+    """JSON text with its long keys and its numbers back in place."""
+    with_keys = F.regexp_replace(text, f'"{_LONG_KEY}":({_STRING}),"{_ITS_VALUE}"', "$1")
+    with_numbers = F.regexp_replace(with_keys, f'"{_MARK}({_NUMBER})"', "$1")
+    return F.when(text.contains(_MARK), unmarked(with_numbers)).otherwise(text)
+
+
 def _last_of_each_key(members: Column) -> Column:
     keys, values, count = F.map_keys(members), F.map_values(members), F.size(members)
     by_key = F.sort_array(

@@ -25,7 +25,9 @@ from pollhouse.functions.json_values import (
     json_text,
     object_fields,
     object_members,
+    text_fields,
     text_of,
+    unmarked,
 )
 from pollhouse.functions.typed_text import as_date, as_id, as_integer, as_number
 from pollhouse.operators.frames import any_of, evaluate_once, last_per_key, spread
@@ -208,8 +210,7 @@ def _member() -> Column:
         )
 
     def read(fields: Column) -> Column:
-        schema = ", ".join(f"{text.capitalize()} string" for text in MEMBER_TEXTS)
-        values = let(F.from_json("text", schema), own_texts)
+        values = let(text_fields(F.col("text"), *map(str.capitalize, MEMBER_TEXTS)), own_texts)
         lacks_text = any_of(fields[text.capitalize()].isNull() & has(text) for text in MEMBER_TEXTS)
         return _reading(fields, values, F.when(lacks_text, "missing_field"))
 
@@ -257,7 +258,8 @@ def _survey_values(fields: Column) -> Column:
     results = F.transform(
         F.map_entries(percents.try_cast("map<string,string>")),
         lambda result: F.struct(
-            as_id(result["key"]).alias("party_id"), as_number(result["value"]).alias(PERCENT)
+            as_id(result["key"]).alias("party_id"),
+            let(unmarked(result["value"]), as_number).alias(PERCENT),
         ),
     )
     return F.struct(*integers, *dates, results.alias("results"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from pollhouse.functions.json_values import allow_repeated_keys, json_text, object_members
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import evaluate_once, spread
+from pollhouse.operators.frames import any_of, evaluate_once, spread
 from pollhouse.plans.entries import UNREADABLE
 from pollhouse.schemas import API_SNAPSHOTS, ENTITIES, TRUSTED_TABLES, schema_of
 from pollhouse.scratch import materialize
@@ -40,9 +40,8 @@ def split_snapshots(snapshots: DataFrame, entities: Sequence[str] = ENTITIES) ->
     texts = evaluate_once(snapshots, texts=object_members(F.col("body"), "string"))
     wanted = F.array(*map(F.lit, names))
     documents = F.map_from_arrays(wanted, F.array(*map(_document, names)))
-    split = evaluate_once(
-        evaluate_once(texts, values=object_members(F.col("body"))), documents=documents
-    )
+    values = F.when(_types_are_in_doubt(names), object_members(F.col("body")))
+    split = evaluate_once(evaluate_once(texts, values=values), documents=documents)
 
     missing = F.map_keys(F.map_filter("documents", lambda _, document: document.isNull()))
     reason = F.when(F.col("texts").isNull(), UNREADABLE).when(F.size(missing) > 0, "missing_entity")
@@ -56,6 +55,13 @@ def split_snapshots(snapshots: DataFrame, entities: Sequence[str] = ENTITIES) ->
     )
 
 
+def _types_are_in_doubt(entities: Sequence[str]) -> Column:
+    """A text that opens with a brace is an object, unless some string in the body opens so too."""
+    body, texts = F.col("body"), (F.col("texts")[entity.capitalize()] for entity in entities)
+    may_be_string = body.contains('"{') | body.contains('"\\u007')
+    return may_be_string | any_of(text.isNull() | ~text.startswith("{") for text in texts)
+
+
 def _document(entity: str) -> Column:
     key = entity.capitalize()
     return json_text(F.col("values")[key], F.col("texts")[key])
@@ -105,7 +111,12 @@ def land_api_snapshots(
     lake = Lake.at(spark, out_dir)
     snapshots = read_spread(spark, data_dir, "api_snapshots")
     landed = land(snapshots, lake.landing, lake.quarantine("snapshots"), entities)
-    key_count = F.array_size(F.array_distinct(F.json_object_keys("document"))).cast("bigint")
+    # The quick way gives up on very long numbers and keys.
+    keys = F.coalesce(
+        F.array_distinct(F.json_object_keys("document")),
+        F.map_keys(object_members(F.col("document"), "string")),
+    )
+    key_count = F.array_size(keys).cast("bigint")
     return landed.select(
         "snapshot_id", "entity", "fetched_at", key_count.alias("key_count"), "document"
     )
