@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollhouse.lake import Lake
 from pollhouse.plans.curated import SCHEMA, enrich, read_names
 from pollhouse.schemas import PUBLISHED, REPORT
-from pollhouse.sources.catalog import replace_catalog_table
+from pollhouse.sources.catalog import current_version, replace_catalog_table
 from pollhouse.sources.database import (
     Database,
     embedded_database,
@@ -37,7 +37,7 @@ def publish(rows: DataFrame, warehouse: str, database: Database | None = None) -
 
 def read_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """The published report, from its files; this works without a lasting catalog."""
-    return spark.read.schema(REPORT).parquet(f"{warehouse}/{REPORT_TABLE}")
+    return spark.read.schema(REPORT).parquet(current_version(spark, warehouse, REPORT_TABLE))
 
 
 def default_database(spark: SparkSession, out_dir: str | None) -> Database:

@@ -1,9 +1,18 @@
-"""Tables in Spark's catalog."""
+"""Tables in Spark's catalog, refreshed all or nothing.
 
-from pyspark.sql import DataFrame
+A refresh writes a new version beside the old ones, notes it in the table's log, and only then
+points the catalog at it. One that fails on the way leaves readers with the previous version.
+"""
+
+from posixpath import basename
+
+from pyspark.sql import DataFrame, SparkSession
 
 from pollhouse.sources import storage
 
+# Readers that began before a refresh can go on until so many versions have followed theirs.
+KEPT_VERSIONS = 2
+
 
 def replace_catalog_table(
     rows: DataFrame, schema: str, table: str, folder: str, partition_by: str | None = None
@@ -12,13 +21,46 @@ def replace_catalog_table(
 
     The schema is created if it is missing.
     """
-    spark = rows.sparkSession
+    spark, name = rows.sparkSession, f"{schema}.{table}"
     folder = storage.qualified(spark, folder)
-    spark.sql(
-        "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :folder",
-        args={"schema": schema, "folder": folder},
-    )
-    name = f"{schema}.{table}"
-    writer = rows.write.options(path=f"{folder}/{table}", partitionOverwriteMode="static")
-    writer.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=partition_by)
+    versions = f"{folder}/{table}/versions"
+    version = storage.own_folder(versions)
+    try:
+        rows.write.parquet(version, partitionBy=partition_by)
+    except Exception:
+        storage.discard(spark, version)
+        raise
+    log = _log(spark, folder, table)
+    number = len(log)
+    log.write(number, {"version": basename(version)})
+
+    def run(statement: str) -> None:
+        spark.sql(statement, {"schema": schema, "folder": folder, "name": name, "at": version})
+
+    run("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :folder")
+    is_alike = spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes
+    if is_alike and not partition_by:
+        run("ALTER TABLE IDENTIFIER(:name) SET LOCATION :at")
+    else:
+        # The catalog holds the columns and each partition's place, so its entry is made anew.
+        partitions = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        columns = rows.schema.toNullable().toDDL()
+        run("DROP TABLE IF EXISTS IDENTIFIER(:name)")
+        run(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {partitions} LOCATION :at")
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
+    if number >= KEPT_VERSIONS:
+        storage.discard(spark, f"{versions}/{log.read(number - KEPT_VERSIONS)['version']}")
     return spark.table(name)
+
+
+def current_version(spark: SparkSession, folder: str, table: str) -> str:
+    """The folder with the table's present files, for readers that have no lasting catalog."""
+    log = _log(spark, folder, table)
+    if not len(log):
+        raise FileNotFoundError(f"{table} has not been published in {folder}")
+    return f"{folder}/{table}/versions/{log.read(len(log) - 1)['version']}"
+
+
+def _log(spark: SparkSession, folder: str, table: str) -> storage.RecordLog:
+    return storage.RecordLog(spark, f"{folder}/{table}/log")

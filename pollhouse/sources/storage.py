@@ -2,11 +2,27 @@
 
 import json
 import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from posixpath import dirname
 from typing import Any
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Arrow's option for each of Hadoop's S3 settings.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
+_own_folders: set[str] = set()
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and its fully qualified path there."""
@@ -20,6 +36,31 @@ def qualified(spark: SparkSession, location: str) -> str:
     return resolve(spark, location)[1].toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse to let a job replace the folder that it reads."""
+    if qualified(spark, source) == qualified(spark, target):
+        raise ValueError(f"{target} is the job's own input; choose another place for its output")
+
+
+def own_folder(parent: str) -> str:
+    """The name of a new folder, whose content this application may `discard` again."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, location: str) -> None:
+    """Delete an `own_folder`, or a file in one. Whatever another run wrote is left alone."""
+    if location in _own_folders or dirname(location) in _own_folders:
+        filesystem, path = resolve(spark, location)
+        filesystem.delete(path, True)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, path = resolve(spark, folder)
     filesystem.mkdirs(path)
@@ -48,6 +89,39 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+@dataclass(frozen=True)
+class TaskLocation:
+    """A qualified location, with what a Python task needs to reach it as Spark does."""
+
+    uri: str
+    s3_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession, location: str) -> "TaskLocation":
+        if not location.startswith("s3a:"):
+            location = qualified(spark, location)
+        if not location.startswith("s3a:"):
+            return cls(location)
+        hadoop, bucket = spark._jsc.hadoopConfiguration(), urlsplit(location).netloc
+
+        def setting(name: str) -> str:
+            # Unlike a plain lookup, this one also asks Hadoop's credential stores.
+            found = hadoop.getPassword(f"fs.s3a.bucket.{bucket}.{name}")
+            return "".join(found or hadoop.getPassword(f"fs.s3a.{name}") or "")
+
+        options = {ours: value for name, ours in _S3_OPTIONS.items() if (value := setting(name))}
+        scheme = "http" if setting("connection.ssl.enabled") == "false" else "https"
+        return cls(location, {**options, "scheme": scheme})
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system for the location, and its path there."""
+        if self.uri.startswith("file:"):
+            return fs.LocalFileSystem(), self.uri.removeprefix("file:")
+        if self.uri.startswith("s3a:"):
+            return fs.S3FileSystem(**self.s3_options), self.uri.removeprefix("s3a://")
+        return fs.FileSystem.from_uri(self.uri)
+
+
 class RecordLog:
     """An append-only sequence of small JSON records, one numbered file each, for one writer.
 
