@@ -2,21 +2,31 @@
 
 A merge finds the files that hold any of its keys, writes what becomes of their rows to a fresh
 folder, and then appends a manifest of the live files. Readers follow the last manifest, so a merge
-that stops anywhere leaves the old table or the new one, never a mixture.
+that stops anywhere leaves the old table or the new one, never a mixture. The manifest also tells
+the range of clusters in each file, and files out of range are never opened.
 """
 
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pollhouse.operators.frames import no_rows
 from pollhouse.sources import storage
 
 # Smaller files are not searched but rewritten by every merge, which keeps them from piling up.
 SMALL_FILE_BYTES = 2 * 2**20
+# Readers that began before a merge can go on until so many versions have followed theirs.
+KEPT_VERSIONS = 10
+
+# Changes that fall into more clusters than this are taken to concern all files.
+_MOST_CLUSTERS = 100_000
+
+# By path below the table's folder: a file's size and, unless small, its least and greatest cluster.
+Files = dict[str, list[int]]
 
 
 def id_ranges(column: Column | str, bits: int = 12) -> Column:
@@ -25,19 +35,24 @@ def id_ranges(column: Column | str, bits: int = 12) -> Column:
 
 
 class MergeableTable:
-    """A table for one writer at a time. Rows equal in `clustering` are written side by side."""
+    """A table for one writer at a time, laid out by `clustering`: an integer its keys decide."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, clustering: Column):
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self._clustering = clustering
+        self._clustering = F.coalesce(clustering, F.lit(0))
         self._manifests = storage.RecordLog(spark, f"{folder}/manifests")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the returned rows."""
         return self._read(self._live_files(len(self._manifests)))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the clusters of `rows`, and others that share files with them."""
+        live = self._live_files(len(self._manifests))
+        return self._read(self._files_in_range(rows, live) | _small(live))
+
     def overwrite(self, rows: DataFrame) -> None:
         self._commit(len(self._manifests), self._write(rows))
 
@@ -50,14 +65,16 @@ class MergeableTable:
         """Exchange some stored rows for `combine(those rows)`.
 
         They are all rows whose keys occur in `changes`, and the others that share files with them.
-        `combine` has to pass those others through.
+        `combine` has to pass those others through. Without `keys`, it gets what `read_near` gives.
         """
         version = len(self._manifests)
         live = self._live_files(version)
-        large = {file for file, size in live.items() if size >= SMALL_FILE_BYTES}
-        untouched = large - self._files_holding(changes.select(*keys).distinct(), large)
-        written = self._write(combine(self._read(live.keys() - untouched)))
-        self._commit(version, {file: live[file] for file in untouched} | written)
+        touched = self._files_in_range(changes, live)
+        if touched and keys:
+            touched = self._files_holding(changes.select(*keys).distinct(), touched)
+        touched |= _small(live)
+        written = self._write(combine(self._read(touched)))
+        self._commit(version, {file: live[file] for file in live.keys() - touched} | written)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows`, which is read repeatedly, in place of the rows with the same keys."""
@@ -68,20 +85,38 @@ class MergeableTable:
         self.merge(rows, keys, replaced)
 
     def superseded_files(self) -> list[str]:
-        """The files that only earlier versions use, for a retention job to clear."""
+        """The files that only earlier versions use.
+
+        A merge clears those that its own application wrote, once no kept version uses them. What
+        earlier runs wrote is for a retention job to clear.
+        """
         version = len(self._manifests)
         earlier = {file for number in range(version) for file in self._live_files(number)}
-        unused = earlier - self._live_files(version).keys()
-        return [f"{self.folder}/{file}" for file in sorted(unused)]
-
-    def _live_files(self, version: int) -> dict[str, int]:
-        """The size of each file of a version, by its path below the table's folder."""
-        return self._manifests.read(version - 1)["files"] if version else {}
+        unused = (f"{self.folder}/{file}" for file in earlier - self._live_files(version).keys())
+        return sorted(file for file in unused if storage.exists(self.spark, file))
+
+    def _live_files(self, version: int) -> Files:
+        listed = self._manifests.read(version - 1)["files"] if version > 0 else {}
+        # Older manifests hold bare sizes. The next merge lays such files out anew.
+        return {file: [it] if isinstance(it, int) else it for file, it in listed.items()}
+
+    def _files_in_range(self, rows: DataFrame, files: Files) -> set[str]:
+        """The large files that may hold a cluster of `rows`."""
+        ranges = {file: files[file][1:] for file in files.keys() - _small(files)}
+        if not ranges:
+            return set()
+        found = rows.select(self._clustering).distinct().take(_MOST_CLUSTERS + 1)
+        if len(found) > _MOST_CLUSTERS:
+            return set(ranges)
+        clusters = sorted(cluster for (cluster,) in found)
+        return {
+            file
+            for file, (least, greatest) in ranges.items()
+            if bisect_left(clusters, least) < bisect_right(clusters, greatest)
+        }
 
     def _files_holding(self, keys: DataFrame, files: set[str]) -> set[str]:
         """Found by a scan of the key columns alone, which gives back at most one row per file."""
-        if not files:
-            return set()
         stored = self._read(files).select(*keys.columns, "_metadata.file_name").distinct()
         holding = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
         names = {name for (name,) in holding.collect()}
@@ -90,17 +125,29 @@ class MergeableTable:
     def _read(self, files: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder}/{file}" for file in sorted(files)]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        fresh = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gathers small clusters into few files and spreads large ones over many tasks.
-        clustered = rows.withColumn("_cluster", self._clustering).hint("rebalance", "_cluster")
-        clustered.select(*self.schema.names).write.parquet(f"{self.folder}/{fresh}")
-        sizes = storage.file_sizes(self.spark, f"{self.folder}/{fresh}")
-        return {f"{fresh}/{name}": size for name, size in sizes.items()}
-
-    def _commit(self, version: int, files: Mapping[str, int]) -> None:
+    def _write(self, rows: DataFrame) -> Files:
+        fresh = storage.own_folder(f"{self.folder}/data")
+        rows = rows.select(*self.schema.names)
+        # Small clusters are gathered into few files, and the hash spreads a large one over many.
+        rows.repartitionByRange(self._clustering, F.hash(*rows.columns)).write.parquet(fresh)
+        sizes = storage.file_sizes(self.spark, fresh)
+        path_of = {name: f"data/{basename(fresh)}/{name}" for name in sizes}
+        files = {path_of[name]: [size] for name, size in sizes.items()}
+        if large := [path_of[name] for name, size in sizes.items() if size >= SMALL_FILE_BYTES]:
+            by_file = self._read(large).groupBy("_metadata.file_name")
+            spans = by_file.agg(F.array(F.min(self._clustering), F.max(self._clustering)))
+            files |= {path_of[name]: [sizes[name], *span] for name, span in spans.collect()}
+        return files
+
+    def _commit(self, version: int, files: Files) -> None:
         self._manifests.write(version, {"files": files})
+        expired = version + 1 - KEPT_VERSIONS
+        for file in self._live_files(expired).keys() - self._live_files(expired + 1).keys():
+            storage.discard(self.spark, f"{self.folder}/{file}")
+
+
+def _small(files: Files) -> set[str]:
+    return {file for file, (size, *span) in files.items() if size < SMALL_FILE_BYTES or not span}

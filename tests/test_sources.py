@@ -1,18 +1,22 @@
 import csv
 import math
 import random
+import re
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from pollhouse import scratch
+from pollhouse.plans.report import REPORT_TABLE, publish, read_report
 from pollhouse.schemas import PUBLISHED, REPORT, TRUSTED_TABLES
-from pollhouse.sources import mergeable
+from pollhouse.sources import database as databases
+from pollhouse.sources import mergeable, storage
 from pollhouse.sources.csv_tables import write_csv
 from pollhouse.sources.database import Database, read_database_table, replace_database_table
 from pollhouse.sources.mergeable import MergeableTable, id_ranges
-from pollhouse.sources.storage import RecordLog
+from pollhouse.sources.storage import RecordLog, TaskLocation
 from tests.support import assert_same_rows, files_below, rows_of, settings
 
 
@@ -83,6 +87,21 @@ class TestMergeableTable:
         self.assert_holds(table, self.OLD | {80: "new"})
         assert len(table.read().inputFiles()) == 1
 
+    def test_superseded_files_go_once_no_kept_version_uses_them(self, table, monkeypatch):
+        monkeypatch.setattr(mergeable, "KEPT_VERSIONS", 2)
+        for _ in range(3):
+            reader = table.read()
+            table.upsert(self.changes(table, 3), ["id"])
+            assert len(table.superseded_files()) == 1
+            assert len(reader.collect()) == len(self.OLD)
+
+    def test_files_of_an_earlier_run_are_only_listed(self, table, monkeypatch):
+        monkeypatch.setattr(mergeable, "KEPT_VERSIONS", 1)
+        monkeypatch.setattr(storage, "_own_folders", set())
+        for _ in range(2):
+            table.upsert(self.changes(table, 3), ["id"])
+        assert len(table.superseded_files()) == 1
+
     def test_a_table_can_be_emptied(self, table):
         table.merge(self.changes(table, *self.OLD), ["id"], lambda stored: stored.limit(0))
         self.assert_holds(table, {})
@@ -184,7 +203,7 @@ class TestDatabase:
         assert_same_rows(self.content(spark, database), self.OLD)
         assert self.tables(spark, database) == ["REPORT"]
 
-    def test_long_texts_survive_in_every_staging_table(self, spark, database):
+    def test_long_texts_survive_staging(self, spark, database):
         self.refresh(database, spark.createDataFrame(self.NEW * 4, REPORT).coalesce(1))
         assert_same_rows(self.content(spark, database), self.NEW * 4)
 
@@ -193,6 +212,71 @@ class TestDatabase:
         assert "hunter2" not in repr(Database("jdbc:postgresql://db/x", {"password": "hunter2"}))
 
 
+def test_postgresql_gets_one_transaction_that_swaps_the_tables(spark, monkeypatch):
+    said, connection = [], MagicMock()
+    connection.commit = lambda: said.append("COMMIT")
+    connection.createStatement().executeUpdate = said.append
+    counted = connection.createStatement().executeQuery()
+    counted.getMetaData().getColumnCount.return_value, counted.getString.return_value = 1, "3"
+    connection.getMetaData().getSchemas().next.return_value = False
+    tables = connection.getMetaData().getTables()
+    tables.next.side_effect, tables.getString.side_effect = [True, False], ["election", "report"]
+    monkeypatch.setattr(databases, "_connect", lambda *_: connection)
+    monkeypatch.setattr(databases, "_insert", lambda rows, _, name: said.append(f"INSERT {name}"))
+
+    replace_database_table(spark.range(3), Database("jdbc:postgresql://db/x"), "election", "report")
+    assert [re.sub(r"staging_\w+", "staging", statement) for statement in said] == [
+        "CREATE SCHEMA election",
+        "COMMIT",
+        "INSERT election.staging",
+        "DROP TABLE election.report",
+        "ALTER TABLE election.staging RENAME TO report",
+        "COMMIT",
+        "COMMIT",
+    ]
+
+
+def test_a_failed_catalog_refresh_leaves_the_previous_report(spark, tmp_path):
+    def assert_published(expected):
+        for table in spark.table(f"election.{REPORT_TABLE}"), read_report(spark, str(tmp_path)):
+            assert_same_rows(rows_of(table), expected)
+
+    new = spark.createDataFrame(TestDatabase.NEW, REPORT)
+    publish(spark.createDataFrame(TestDatabase.OLD, REPORT), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        publish(new.union(failing(new)), str(tmp_path))
+    assert_published(TestDatabase.OLD)
+    for _ in range(3):
+        publish(new, str(tmp_path))
+    assert_published(TestDatabase.NEW)
+    assert len(list((tmp_path / REPORT_TABLE / "versions").iterdir())) == 2
+
+
+def test_tasks_reach_an_object_store_with_sparks_settings(spark):
+    # The address and the keys are made up for this test.
+    given = {
+        "fs.s3a.endpoint": "other.invalid",
+        "fs.s3a.bucket.polls.endpoint": "store.invalid:9000",
+        "fs.s3a.endpoint.region": "home",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.access.key": "someone",
+        "fs.s3a.secret.key": "hunter2",
+    }
+    hadoop = spark._jsc.hadoopConfiguration()
+    for name, value in given.items():
+        hadoop.set(name, value)
+    try:
+        location = TaskLocation.of(spark, "s3a://polls/lake/exports")
+    finally:
+        for name in given:
+            hadoop.unset(name)
+    filesystem, path = location.open()
+    options = filesystem.__reduce__()[1][0]
+    assert path == "polls/lake/exports" and "hunter2" not in repr(location)
+    assert (options["scheme"], options["endpoint_override"]) == ("http", "store.invalid:9000")
+    assert (options["access_key"], options["secret_key"]) == ("someone", "hunter2")
+
+
 class TestScratch:
     def test_a_scope_uses_the_shared_folder_and_clears_only_its_own(self, spark, tmp_path):
         (tmp_path / "other").mkdir()
