@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from pollhouse.analytics.results import SERIES, sized_results, valid_results, weighted_measures
+from pollhouse.analytics.results import SERIES, sized_results, valid_results
 from pollhouse.functions.periods import days_between, month_start, week_start
 from pollhouse.lake import Lake
 from pollhouse.operators.frames import filled, union_all
-from pollhouse.schemas import PERCENT, PUBLISHED
+from pollhouse.schemas import PERCENT, PUBLISHED, SIZE, SURVEYS, schema_of
 from pollhouse.scratch import materialize
-from pollhouse.sources.mergeable import MergeableTable
+from pollhouse.session import run_together
+from pollhouse.sources.mergeable import MergeableTable, id_ranges
 from pollhouse.streaming.job import StreamJob
-from pollhouse.streaming.repeats import first_arrivals
+from pollhouse.streaming.repeats import SeenResults
 
 
 class WeeklyTrend(StreamJob):
@@ -28,25 +29,47 @@ class WeeklyTrend(StreamJob):
     def table(self) -> MergeableTable:
         schema = StructType.fromDDL(
             "parliament_id bigint, party_id bigint, period_start date, "
-            "survey_count bigint, respondents bigint, weighted_percent double"
+            "survey_count bigint, sizes decimal(38, 0), weighted_total double, batch bigint"
         )
-        return self.stored_table(schema, month_start("period_start"))
+        return self.stored_table(schema, F.unix_date("period_start"))
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return self.each_batch(sized_results(stream), self._take_in)
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(
+            *self.KEY,
+            "survey_count",
+            F.col("sizes").try_cast("bigint").alias("respondents"),
+            (F.col("weighted_total") / F.col("sizes").cast("double")).alias("weighted_percent"),
+        )
+
+    def _take_in(self, batch: DataFrame, number: int) -> None:
+        seen = SeenResults(self.spark, self.lake.folder("seen"))
+        new = seen.first_arrivals(batch, number)
+        run_together(self.spark, [lambda: seen.note(new, number), lambda: self._add(new, number)])
+
+    def _add(self, results: DataFrame, number: int) -> None:
         monday = week_start(PUBLISHED)
-        periods = (
-            first_arrivals(sized_results(stream))
-            .withColumn("period_start", F.explode(F.array(monday, F.date_sub(monday, 7))))
-            .groupBy(*self.KEY)
-            .agg(*weighted_measures())
+        arrived = results.select(
+            *SERIES,
+            F.explode(F.array(monday, F.date_sub(monday, 7))).alias("period_start"),
+            F.lit(1).alias("survey_count"),
+            F.col(SIZE).cast("decimal(38, 0)").alias("sizes"),
+            (F.col(PERCENT) * F.col(SIZE)).alias("weighted_total"),
         )
-        return self.each_batch(periods, self._store)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+        def total(name: str) -> Column:
+            # A period that bears this batch's number has got its share in an earlier attempt.
+            stored = F.sum(F.when(F.col("batch") == number, F.col(name)))
+            return F.coalesce(stored, F.sum(name)).alias(name)
+
+        def added(stored: DataFrame) -> DataFrame:
+            periods = union_all([stored, arrived]).groupBy(*self.KEY)
+            totals = map(total, arrived.drop(*self.KEY).columns)
+            return periods.agg(*totals, F.lit(number).cast("bigint").alias("batch"))
 
-    def _store(self, changed: DataFrame, _: int) -> None:
-        self.table.upsert(materialize(changed, self.spark), self.KEY)
+        self.table.merge(arrived, [], added)
 
 
 class LatestResults(StreamJob):
@@ -139,6 +162,14 @@ class PollingWaves(StreamJob):
         )
         return self.stored_table(schema, F.col("institute_id"))
 
+    @property
+    def sightings(self) -> MergeableTable:
+        """The log, laid out by month and, within a month, by ranges of institutes."""
+        schema = schema_of(*(SURVEYS[name] for name in (*self.KEY, PUBLISHED, "survey_id")))
+        month = F.unix_date(month_start(PUBLISHED)).cast("bigint")
+        clustering = month * 2**32 + F.pmod(id_ranges("institute_id", 6), F.lit(2**32))
+        return MergeableTable(self.spark, self.lake.folder("sightings"), schema, clustering)
+
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.where(filled(*self.KEY, PUBLISHED))
         return self.each_batch(dated.select(*self.KEY, PUBLISHED, "survey_id"), self._merge)
@@ -146,14 +177,13 @@ class PollingWaves(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, batch: DataFrame, number: int) -> None:
-        log = self.lake.folder("sightings")
-        batch.distinct().write.parquet(f"{log}/batch={number}", mode="overwrite")
-        sightings = self.spark.read.schema(batch.schema).parquet(log)
-        new_days = sightings.where(F.col("batch") == number).select(*self.KEY, PUBLISHED)
+    def _merge(self, batch: DataFrame, _: int) -> None:
+        arrived = materialize(batch.distinct(), self.spark)
+        self.sightings.merge(arrived, [], lambda stored: stored.unionByName(arrived).distinct())
+        new_days = arrived.drop("survey_id")
 
         def updated(stored: DataFrame) -> DataFrame:
-            return self._recount(materialize(self._join_up(stored, new_days)), sightings)
+            return self._recount(materialize(self._join_up(stored, new_days)))
 
         self.table.merge(new_days, self.KEY, updated)
 
@@ -177,11 +207,11 @@ class PollingWaves(StreamJob):
             .drop("wave")
         )
 
-    def _recount(self, waves: DataFrame, sightings: DataFrame) -> DataFrame:
+    def _recount(self, waves: DataFrame) -> DataFrame:
+        day = F.explode(days_between("first_date", "last_date"))
+        days = waves.where(F.isnull("survey_count")).withColumn(PUBLISHED, day)
         counted = (
-            waves.where(F.isnull("survey_count"))
-            .withColumn(PUBLISHED, F.explode(days_between("first_date", "last_date")))
-            .join(sightings, [*self.KEY, PUBLISHED])
+            days.join(self.sightings.read_near(days), [*self.KEY, PUBLISHED])
             .groupBy(*self.KEY, "first_date", "last_date")
             .agg(F.count_distinct("survey_id").alias("survey_count"))
         )

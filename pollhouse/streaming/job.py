@@ -89,15 +89,19 @@ class StreamJob(ABC):
         self.start(inbox).awaitTermination()
 
     def replay(self, data_dir: str, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
-        """Fill a new job's tables from a whole stored table, and return the result.
+        """Fill the job's tables from a whole stored table, and return the result.
 
         The rows reach the inbox in several deliveries, in no particular order. After each one the
-        job is stopped, and then restarted from its saved progress.
+        job is stopped, and then restarted from its saved progress. A job is filled once: a further
+        call goes on with the deliveries that the first one made and did not get to.
         """
         waiting, inbox = self.lake.folder("waiting"), self.lake.folder("inbox")
-        delivery = F.pmod(F.hash(F.monotonically_increasing_id()), deliveries)
-        rows = read_spread(self.spark, data_dir, self.reads)
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        if not storage.exists(self.spark, waiting):
+            draft = storage.own_folder(self.lake.folder("drafts"))
+            delivery = F.pmod(F.hash(F.monotonically_increasing_id()), deliveries)
+            rows = read_spread(self.spark, data_dir, self.reads)
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+            storage.move(self.spark, draft, waiting)
         storage.make_folder(self.spark, inbox)
         for name in storage.list_names(self.spark, waiting) or [None]:
             if name:

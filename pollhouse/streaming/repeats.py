@@ -1,23 +1,33 @@
 """Letting each result through once, however often and however late it comes again."""
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pollhouse.schemas import RESULT_KEY, SURVEYS, schema_of
+from pollhouse.scratch import materialize
+from pollhouse.sources.mergeable import MergeableTable, id_ranges
 
-from pollhouse.schemas import RESULT_KEY
 
+class SeenResults:
+    """The keys of all results so far, each with the batch that brought it first.
 
-def first_arrivals(results: DataFrame) -> DataFrame:
-    """The rows of a stream of results whose keys Spark's state has not seen before.
-
-    Unlike a batch job, a stream drops no duplicates before its shuffle, so all copies of a row
-    would meet in one task. They are therefore thinned out where they are read.
+    They are stored by ranges of survey ids, so a batch looks only at the ranges that it touches.
     """
-    return results.mapInArrow(_distinct_in_batch, results.schema).dropDuplicates(RESULT_KEY)
 
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = schema_of(*(SURVEYS[name] for name in RESULT_KEY), batch=LongType())
+        self._table = MergeableTable(spark, folder, schema, id_ranges("survey_id"))
+
+    def first_arrivals(self, batch: DataFrame, number: int) -> DataFrame:
+        """The distinct results that no earlier batch had; the same ones if the batch runs again."""
+        earlier = self._table.read_near(batch).where(F.col("batch") < number)
+        return materialize(batch.distinct().join(earlier, RESULT_KEY, "anti"), self._table.spark)
+
+    def note(self, arrivals: DataFrame, number: int) -> None:
+        keys = arrivals.select(*RESULT_KEY, F.lit(number).cast("bigint").alias("batch"))
+
+        def extended(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col("batch") < number).unionByName(keys)
 
-def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+        self._table.merge(keys, [], extended)

@@ -1,19 +1,22 @@
 """The curated zone as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pollhouse.lake import Lake
 from pollhouse.plans.curated import named_results, read_names
+from pollhouse.session import run_together
+from pollhouse.sources import storage
 from pollhouse.sources.segments import EXPLICIT_NULLS, SEGMENT, read_segments, with_segment
 from pollhouse.streaming.job import StreamJob
-from pollhouse.streaming.repeats import first_arrivals
+from pollhouse.streaming.repeats import SeenResults
 
 
 class CurateSegments(StreamJob):
     """Appends each new result, with its names, to its parliament's segment.
 
-    Spark's state remembers the keys that were seen, and its file sink commits each batch once.
+    Within a segment, every batch has its own folder, which it replaces if it runs again.
     """
 
     name = "curate_segments"
@@ -24,12 +27,22 @@ class CurateSegments(StreamJob):
         self._names = parliaments, parties
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        records = with_segment(named_results(first_arrivals(stream), *self._names))
-        writer = records.writeStream.format("json").partitionBy(SEGMENT)
-        return writer.options(path=self.lake.curated, **EXPLICIT_NULLS)
+        storage.make_folder(self.spark, self.lake.curated)
+        return self.each_batch(stream, self._take_in)
 
     def result(self) -> DataFrame:
-        return read_segments(self.spark, self.lake.curated)
+        return read_segments(self.spark, self.lake.curated).drop("batch")
+
+    def _take_in(self, batch: DataFrame, number: int) -> None:
+        seen = SeenResults(self.spark, self.lake.folder("seen"))
+        new = seen.first_arrivals(batch, number)
+        run_together(self.spark, [lambda: seen.note(new, number), lambda: self._add(new, number)])
+
+    def _add(self, results: DataFrame, number: int) -> None:
+        records = with_segment(named_results(results, *self._names))
+        writer = records.withColumn("batch", F.lit(number)).write.partitionBy(SEGMENT, "batch")
+        writer = writer.options(partitionOverwriteMode="dynamic", **EXPLICIT_NULLS)
+        writer.json(self.lake.curated, mode="overwrite")
 
 
 def stream_curate_segments(

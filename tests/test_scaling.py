@@ -44,6 +44,7 @@ def plan_of(capsys):
         "institute_sampling_noise",
         "outlier_results",
         "results_with_names_as_landed",
+        "stream_curate_segments",
         "stream_latest_results",
         "stream_polling_waves",
         "stream_upsert_surveys",
@@ -76,8 +77,16 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, plan_of):
     assert "tasker_id" not in plan
 
 
+def test_the_chosen_parliaments_reach_every_scan_of_the_results(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["extract_one_parliament"](spark, awkward_dir))
+    pushed = re.findall(r"surveys\.parquet\]\nPushedFilters: (.*)", plan)
+    assert len(pushed) == 2 and all("In(parliament_id, [0," in filters for filters in pushed)
+
+
 @pytest.mark.parametrize("name", ["delivery_delay", "landing_field_census", "unresolved_faults"])
 def test_a_body_is_parsed_once_for_types_and_once_for_texts(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert plan.count('concat({"items":[, body') == 2
+    as_it_is = re.findall(r'concat\(\{"\w+":\[, body', plan)
+    # One wrapped parse is for the texts. The other is the second try that only a refused body gets.
+    assert (len(as_it_is), plan.count("regexp_replace(body")) == (1, 2)
     assert "Python" not in plan

@@ -13,6 +13,7 @@ from pollhouse import cli
 from pollhouse.lake import Lake
 from pollhouse.plans.curated import read_names
 from pollhouse.schemas import ENRICHED, ENTITIES, PERCENT
+from pollhouse.sources import mergeable
 from pollhouse.statements import statement
 from pollhouse.streaming.boards import LatestResults, PollingWaves, WeeklyTrend
 from pollhouse.streaming.ingest import FetchCompleteness, LandAndFlatten, UpsertSurveys
@@ -26,6 +27,7 @@ from tests.support import (
     result,
     rows_of,
     run_sql,
+    settings,
     survey_entry,
     write_tables,
 )
@@ -87,6 +89,47 @@ def test_a_crash_between_storing_a_batch_and_saving_progress_does_no_harm(
     assert_same_table(job.result(), run_sql(awkward_dir, statement(f"stream_{job.name}")))
 
 
+def test_a_replay_that_dies_goes_on_and_can_be_called_again(spark, awkward_dir, lake):
+    class Dying(CurateSegments):
+        def _take_in(self, batch, number):
+            super()._take_in(batch, number)
+            if number == 1:
+                raise OSError("power cut")
+
+    names = read_names(spark, awkward_dir)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        Dying(spark, lake, *names).replay(awkward_dir)
+    expected = run_sql(awkward_dir, statement("stream_curate_segments"))
+    for _ in range(2):
+        assert_same_table(CurateSegments(spark, lake, *names).replay(awkward_dir), expected)
+
+
+@pytest.mark.parametrize("job_type", [UpsertSurveys, PollingWaves])
+def test_a_small_batch_opens_only_the_files_of_its_range(spark, inbox, lake, monkeypatch, job_type):
+    def arrival(number: int, file_id: int):
+        if job_type is PollingWaves:
+            return result(file_id, 1, 5.0, MONDAY, institute_id=10_000 * number)
+        return landed_file(file_id, "surveys", {10_000 * number: survey_entry({"1": 10})})
+
+    monkeypatch.setattr(mergeable, "SMALL_FILE_BYTES", 0)
+    job = job_type(spark, lake)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        inbox.take_in(job, [arrival(number, number) for number in range(40)], "institute_id")
+    stored = {path: path.read_bytes() for path in Path(job.lake.root).glob("*/data/*/part-*")}
+    out_of_range = [path for path in stored if not path.name.startswith("part-00000")]
+    assert len(out_of_range) == 0.75 * len(stored)
+
+    # Damaged on purpose, so that the batch fails if it opens one of them.
+    for path in out_of_range:
+        path.write_bytes(bytes(len(stored[path])))
+    inbox.deliver(job, [arrival(0, 100)])
+    job.catch_up(inbox.path)
+    for path in out_of_range:
+        path.write_bytes(stored[path])
+    changed = "survey_count = 2" if job_type is PollingWaves else "file_id = 100"
+    assert (job.result().count(), job.result().where(changed).count()) == (40, 1)
+
+
 def test_the_stream_lands_documents_and_quarantines_faults(spark, awkward_dir, lake):
     job = LandAndFlatten(spark, lake)
     job.replay(awkward_dir, deliveries=2)
@@ -155,5 +198,5 @@ def test_a_result_is_curated_once_however_often_it_arrives(spark, awkward_dir, i
     assert inbox.take_in(job, [undated, undated], "survey_id") == [(1,)]
     assert inbox.take_in(job, [undated, result(2, 1, 5.0)], "survey_id") == [(1,), (2,)]
     for path in files_below(job.lake.curated):
-        assert path.parent.name == "segment=1"
+        assert path.parent.parent.name == "segment=1"
         assert list(json.loads(path.read_text())) == ENRICHED.names
