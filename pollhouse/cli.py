@@ -16,7 +16,7 @@ from pollhouse.plans.landing import land, read_landing
 from pollhouse.plans.load import FaultyInput, load, load_account
 from pollhouse.plans.transform import register_lake, transform_csv, transform_loaded
 from pollhouse.queries import QUERIES
-from pollhouse.schemas import ENTITIES
+from pollhouse.schemas import ENTITIES, tables_of
 from pollhouse.session import build_session
 from pollhouse.sources.database import Database
 from pollhouse.sources.plain_files import read_plain_files
@@ -59,7 +59,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land, load and transform the fetched responses."""
     snapshots = _input(spark, options, "api_snapshots")
-    DailyRun(snapshots, options.lake, _database(options), options.strict).run(options.resume)
+    choices = {"strict": options.strict, "entities": options.entities, "arrays": options.arrays}
+    DailyRun(snapshots, options.lake, _database(options), **choices).run(options.resume)
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,15 +75,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         files = _input(spark, options, "landing_files")
     else:
         files = read_landing(spark, options.lake)
-    load_account(*load(files, options.lake, strict=options.strict)).show()
+    load_account(*load(files, options.lake, tables_of(options.entities), options.strict)).show()
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn trusted CSV tables into the curated segments and the report."""
+    tables = tables_of(options.entities)
     if options.files or options.data:
-        transform_csv(_input(spark, options, "trusted_csv"), options.lake, _database(options))
+        files = _input(spark, options, "trusted_csv")
+        transform_csv(files.where(files.table_name.isin(tables)), options.lake, _database(options))
     else:
-        transform_loaded(spark, options.lake, _database(options))
+        transform_loaded(spark, options.lake, _database(options), tables)
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +104,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL on the trusted tables and the report view; show its first rows, or save them all."""
-    register_lake(spark, options.lake)
+    register_lake(spark, options.lake, tables_of(options.entities))
     _output(spark.sql(options.statement), options)
 
 
@@ -139,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pollhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
-    data_help = "folder of Parquet input tables"
+    data_help = "folder of Parquet input tables, or a loaded lake"
 
     def command(name: str, run: Callable, needs_lake: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -159,7 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     responses = "folder of saved responses, one .json file each"
     daily = job("daily", _daily, responses)
     daily.add_argument("--resume", action="store_true", help="go on with an unfinished last run")
-    job("land", _land, responses).add_argument("--entities", nargs="+", default=ENTITIES)
+    daily.add_argument("--arrays", action="store_true", help="export a JSON array per parliament")
+    job("land", _land, responses)
     for loading in (daily, job("load", _load, "folder of <entity>.json files", "landing")):
         loading.add_argument("--strict", action="store_true", help="fail on any faulty entry")
     tables = "folder of <table>.csv files or <table> folders"
@@ -174,6 +178,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for asking in (query, sql):
         asking.add_argument("--save", help="new folder for the result, as Parquet")
+    for name in ("daily", "land", "load", "transform", "sql"):
+        commands.choices[name].add_argument(
+            "--entities", nargs="+", default=ENTITIES, help="use only these entities"
+        )
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)

@@ -40,6 +40,10 @@ class Lake:
     def warehouse(self) -> str:
         return self.folder("warehouse")
 
+    @property
+    def arrays(self) -> str:
+        return self.folder("exports/parliaments")
+
     @property
     def journal(self) -> str:
         return self.folder("journal")

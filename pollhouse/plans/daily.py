@@ -4,32 +4,47 @@ Each stage reads what the one before has stored and replaces its own output whol
 be repeated safely, and a stopped run can go on with the first stage that did not finish.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pollhouse.analytics.results import SERIES, publish_month, valid_results
+from pollhouse.analytics.trends import monthly_party_trend
 from pollhouse.lake import Lake
 from pollhouse.plans.curated import segment_records
+from pollhouse.plans.exports import export_arrays
 from pollhouse.plans.journal import RUN, Journal
 from pollhouse.plans.landing import land, read_landing
 from pollhouse.plans.load import load, read_trusted
 from pollhouse.plans.report import read_report
 from pollhouse.plans.transform import transform_loaded
+from pollhouse.schemas import ENTITIES, PUBLISHED, SURVEYS, tables_of
 from pollhouse.scratch import scratch_scope
 from pollhouse.sources.database import Database
+from pollhouse.sources.json_arrays import read_json_arrays
 from pollhouse.sources.segments import read_segments, write_segments
 from pollhouse.sources.tables import read_spread
 
+ANALYSED_ENTITIES = ("parliaments", "parties", "surveys")
+
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One refresh of a lake. If `strict`, a faulty entry stops it before any table is replaced."""
+    """One refresh of a lake, in which only the listed `entities` play a part.
+
+    If `strict`, a faulty entry stops it before any table is replaced. With `arrays`, it ends by
+    exporting one JSON array file per parliament.
+    """
 
     snapshots: DataFrame
     lake: Lake
     database: Database | None = None
     strict: bool = False
+    entities: Sequence[str] = ENTITIES
+    arrays: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -42,6 +57,8 @@ class DailyRun:
         """
         journal = Journal(self.spark, self.lake.journal, resume)
         stages = {"land": self.land, "load": self.load, "transform": self.transform}
+        if self.arrays:
+            stages["export"] = self.export
         with journal.step(RUN):
             for name, stage in stages.items():
                 if name not in journal.finished_steps:
@@ -49,13 +66,17 @@ class DailyRun:
                         stage()
 
     def land(self) -> None:
-        land(self.snapshots, self.lake.landing, self.lake.quarantine("snapshots"))
+        land(self.snapshots, self.lake.landing, self.lake.quarantine("snapshots"), self.entities)
 
     def load(self) -> None:
-        load(read_landing(self.spark, self.lake), self.lake, strict=self.strict)
+        load(read_landing(self.spark, self.lake), self.lake, tables_of(self.entities), self.strict)
 
     def transform(self) -> None:
-        transform_loaded(self.spark, self.lake, self.database)
+        transform_loaded(self.spark, self.lake, self.database, tables_of(self.entities))
+
+    def export(self) -> None:
+        tables = read_trusted(self.spark, self.lake, tables_of(self.entities))
+        export_arrays(tables["surveys"], tables["parliaments"], tables["parties"], self.lake.arrays)
 
 
 class RehearsedStop(Exception):
@@ -90,3 +111,24 @@ def resume_stopped_refresh(
         _StoppingRun(snapshots, lake).run()
     DailyRun(snapshots, lake).run(resume=True)
     return read_segments(spark, lake.curated)
+
+
+def refresh_lake_for_analysts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    entities: Sequence[str] = ANALYSED_ENTITIES,
+) -> DataFrame:
+    """Refresh tables, report and array files in one run, and read the monthly trend from them."""
+    if not set(ANALYSED_ENTITIES) <= set(tables_of(entities)):
+        raise ValueError(f"The trend needs the entities {', '.join(ANALYSED_ENTITIES)}")
+    lake = Lake.at(spark, out_dir)
+    snapshots = read_spread(spark, data_dir, "api_snapshots")
+    DailyRun(snapshots, lake, entities=entities, arrays=True).run()
+    exported = (
+        valid_results(read_json_arrays(spark, lake.arrays, SURVEYS), "parliament_id", PUBLISHED)
+        .groupBy(*SERIES, publish_month())
+        .agg(F.count("*").alias("exported_count"))
+    )
+    trend = monthly_party_trend(spark, lake.root)
+    return trend.join(exported, [*SERIES, "publish_month"], "left").fillna({"exported_count": 0})

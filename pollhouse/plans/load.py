@@ -4,14 +4,14 @@ Per entity and id, the newest sound entry wins. Faulty entries and unreadable fi
 nothing; they go to a quarantine table with their reason.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import union_all
+from pollhouse.operators.frames import no_rows, union_all
 from pollhouse.plans.entries import (
     UNREADABLE,
     check_entries,
@@ -67,10 +67,14 @@ def load(
     return dict(zip(names, stored)), entries
 
 
-def read_trusted(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    """The six tables that `load` wrote."""
+def read_trusted(
+    spark: SparkSession, lake: Lake, tables: Collection[str] = TRUSTED_TABLES
+) -> dict[str, DataFrame]:
+    """The six tables that `load` wrote. Those not among `tables` are not read, and are empty."""
     return {
         name: read_csv(spark, f"{lake.trusted}/{name}", schema)
+        if name in tables
+        else no_rows(spark, schema)
         for name, schema in TRUSTED_TABLES.items()
     }
 

@@ -1,6 +1,6 @@
 """The transform job: from the trusted tables to the curated segments and the report."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pollhouse.plans.csv_intake import check_records, faulty_records, sound_reco
 from pollhouse.plans.curated import segment_records
 from pollhouse.plans.load import read_trusted
 from pollhouse.plans.report import REPORT_VIEW, publish, read_report, report
-from pollhouse.schemas import DIMENSIONS, REPORT
+from pollhouse.schemas import DIMENSIONS, REPORT, TRUSTED_TABLES
 from pollhouse.scratch import materialize, scratch_scope
 from pollhouse.session import run_together
 from pollhouse.sources.database import Database
@@ -49,18 +49,23 @@ def transform_csv(files: DataFrame, lake: Lake, database: Database | None = None
     transform(tables, lake, database)
 
 
-def transform_loaded(spark: SparkSession, lake: Lake, database: Database | None = None) -> None:
+def transform_loaded(
+    spark: SparkSession,
+    lake: Lake,
+    database: Database | None = None,
+    names: Collection[str] = TRUSTED_TABLES,
+) -> None:
     """Transform the tables that the load job left in the lake, and register them for SQL."""
-    tables = read_trusted(spark, lake)
+    tables = read_trusted(spark, lake, names)
     with scratch_scope(spark):
         # Each use of a CSV table parses all of it, so the large one is turned into Parquet first.
         transform({**tables, "surveys": materialize(tables["surveys"])}, lake, database)
-    register_lake(spark, lake)
+    register_lake(spark, lake, names)
 
 
-def register_lake(spark: SparkSession, lake: Lake) -> None:
+def register_lake(spark: SparkSession, lake: Lake, names: Collection[str] = TRUSTED_TABLES) -> None:
     """Make the lake's trusted tables, and the report as a view on them, available to SQL."""
-    tables = read_trusted(spark, lake)
+    tables = read_trusted(spark, lake, names)
     live_report = report(tables["surveys"], tables["parliaments"], tables["parties"])
     register_views({**tables, REPORT_VIEW: live_report})
 

@@ -1,5 +1,6 @@
 """The declared schema of every table. Nothing in the library infers one."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -97,6 +98,13 @@ TRUSTED_TABLES = {
 # Everything that the source delivers. "database" describes the delivery and is only landed.
 ENTITIES = ("database", *TRUSTED_TABLES)
 
+
+def tables_of(entities: Iterable[str]) -> list[str]:
+    """The trusted tables that a list of entities, in any case of letters, gives."""
+    listed = {entity.lower() for entity in entities}
+    return [name for name in TRUSTED_TABLES if name in listed]
+
+
 API_SNAPSHOTS = schema_of(snapshot_id=LongType(), fetched_at=TimestampType(), body=StringType())
 
 LANDING_FILES = schema_of(
@@ -125,9 +133,17 @@ REPORT = schema_of(
     parliament_shortcut=StringType(),
 )
 
+ELECTION_RESULTS = schema_of(
+    parliament_id=LongType(),
+    election_date=DateType(),
+    party_id=LongType(),
+    official_percent=DoubleType(),
+)
+
 INPUT_TABLES = {
     **TRUSTED_TABLES,
     "api_snapshots": API_SNAPSHOTS,
     "landing_files": LANDING_FILES,
     "trusted_csv": TRUSTED_CSV,
+    "election_results": ELECTION_RESULTS,
 }

@@ -1,15 +1,24 @@
-"""The input tables of a data folder: one Parquet file or folder each, named `<table>.parquet`."""
+"""The input tables of a data folder: one Parquet file or folder each, named `<table>.parquet`.
+
+A lake serves as a data folder too, with the trusted tables that its load job wrote.
+"""
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollhouse.lake import Lake
 from pollhouse.operators.frames import spread
 from pollhouse.schemas import INPUT_TABLES
+from pollhouse.sources import storage
+from pollhouse.sources.csv_tables import read_csv
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    parquet, loaded = f"{data_dir}/{name}.parquet", f"{Lake(str(data_dir)).trusted}/{name}"
+    if not storage.exists(spark, parquet) and storage.exists(spark, loaded):
+        return read_csv(spark, loaded, INPUT_TABLES[name])
+    return spark.read.schema(INPUT_TABLES[name]).parquet(parquet)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
