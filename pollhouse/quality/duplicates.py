@@ -19,16 +19,21 @@ SHORTEST_NAME_WITH_TYPO = 8
 
 
 def republished(surveys: DataFrame) -> DataFrame:
+    """The `equal_surveys` among the rows that say who asked what, when, and with what result."""
+    required = "institute_id", "parliament_id", STARTED, ENDED, PERCENT
+    return equal_surveys(surveys.where(filled(*required)))
+
+
+def equal_surveys(surveys: DataFrame) -> DataFrame:
     """The surveys whose content equals another's, each with the smallest id among its equals.
 
     A survey's content is reduced to 128 bits, the exclusive or of its distinct rows' hashes.
     """
-    required = ["institute_id", "parliament_id", STARTED, ENDED, PERCENT]
-    content = [*required, "party_id", F.isnull(SIZE), SIZE]
+    compared = ["institute_id", "parliament_id", STARTED, ENDED, SIZE, "party_id", PERCENT]
+    content = [*compared, *map(F.isnull, compared)]
     hashes = {half: F.xxhash64(F.lit(half), *content) for half in ("high", "low")}
     fingerprints = materialize(
-        surveys.where(filled(*required))
-        .withColumns(hashes)
+        surveys.withColumns(hashes)
         .select(*RESULT_KEY, *hashes)
         .distinct()
         .groupBy("survey_id")

@@ -7,13 +7,22 @@ as long as the application.
 from pollhouse.analytics import (
     activity,
     comparisons,
+    elections,
     estimates,
     landscape,
     majorities,
     standings,
     trends,
 )
-from pollhouse.models import clusters, forecast, house_adjustment, methods, smoothing, voter_flows
+from pollhouse.models import (
+    clusters,
+    forecast,
+    house_adjustment,
+    methods,
+    odds,
+    smoothing,
+    voter_flows,
+)
 from pollhouse.plans import (
     archive,
     csv_intake,
@@ -26,9 +35,10 @@ from pollhouse.plans import (
     load,
     merge,
     report,
+    retention,
     transform,
 )
-from pollhouse.quality import audits, deliveries, duplicates, profile
+from pollhouse.quality import audits, cleaning, deliveries, duplicates, profile
 from pollhouse.streaming import boards, ingest, segments
 
 QUERIES = {
@@ -50,6 +60,7 @@ QUERIES = {
         report.publish_report_database,
         daily.daily_refresh,
         daily.resume_stopped_refresh,
+        daily.refresh_lake_for_analysts,
         merge.upsert_survey_results,
         merge.upsert_dimensions,
         merge.refresh_changed_segments,
@@ -62,11 +73,13 @@ QUERIES = {
         exports.export_dimensions_csv,
         exports.export_named_json_arrays,
         archive.compact_landing_zone,
+        retention.expire_landing_files,
         profile.preview_trusted_tables,
         profile.profile_trusted_tables,
         audits.audit_references,
         audits.audit_survey_plausibility,
         duplicates.find_republished_surveys,
+        cleaning.publish_cleaned_surveys,
         duplicates.match_tasker_names,
         deliveries.landing_field_census,
         deliveries.delivery_delay,
@@ -98,6 +111,9 @@ QUERIES = {
         activity.commissioning_networks,
         majorities.seat_projection,
         majorities.coalition_majorities,
+        elections.election_poll_accuracy,
+        elections.track_record_poll_average,
+        elections.swing_since_last_election,
         estimates.approx_distinct_coverage,
         estimates.approx_result_quantiles,
         estimates.approx_frequent_pairs,
@@ -109,6 +125,7 @@ QUERIES = {
         methods.classify_survey_method,
         clusters.cluster_party_landscapes,
         voter_flows.voter_flow_estimates,
+        odds.election_outcome_odds,
         ingest.stream_land_and_flatten,
         ingest.stream_upsert_surveys,
         ingest.stream_fetch_completeness,

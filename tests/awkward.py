@@ -62,6 +62,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "api_snapshots": maker.snapshots(),
         "landing_files": maker.landing_files(),
         "trusted_csv": maker.csv_files(),
+        "election_results": maker.election_results(),
     }
 
 
@@ -95,6 +96,16 @@ class _Maker(random.Random):
         ancient = (5001, 1, 1, 7, 1, 1, 0.0, *[date(1500, 3, 1)] * 3, 5)
         return [*rows, *republished, *crowded, ancient, *self.sample(rows, 300), *[rows[40]] * 50]
 
+    def election_results(self) -> list[tuple]:
+        odd = [None, -1.0, 5.0, 100.5]
+        rows = [
+            (parliament, day, party, self.sometimes(odd, self.randint(0, 300) / 10, 0.3))
+            for parliament in (0, 1, 2, 50, 99)
+            for day in {date(2023, 9, 1) + timedelta(self.randrange(400)) for _ in range(6)}
+            for party in self.sample([0, 1, 2, 3, 4, 10, 77], self.randint(1, 7))
+        ]
+        return [*rows, *self.sample(rows, 20), (3, date(2024, 5, 5), 1, None)]
+
     def header(self) -> tuple:
         published = date(2023, 6, 1) + timedelta(int(self.triangular(0, 500, 420)))
         ended = published - timedelta(self.randint(-1, 4))

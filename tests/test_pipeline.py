@@ -6,19 +6,23 @@ from pathlib import Path
 import pytest
 
 from pollhouse import cli
+from pollhouse.analytics.trends import monthly_party_trend
 from pollhouse.lake import Lake
 from pollhouse.plans import daily
 from pollhouse.plans.daily import DailyRun, daily_refresh, resume_stopped_refresh
+from pollhouse.plans.exports import export_named_json_arrays
 from pollhouse.plans.gate import strict_load_gate
 from pollhouse.plans.journal import read_journal
 from pollhouse.plans.landing import land_api_snapshots
 from pollhouse.plans.load import (
     FaultyInput,
     load_dimensions,
+    load_survey_results,
     load_trusted_zone,
     quarantine_faulty_entries,
 )
 from pollhouse.plans.report import REPORT_TABLE, REPORT_VIEW, read_report
+from pollhouse.plans.retention import expire_landing_files
 from pollhouse.plans.transform import transform_trusted_zone
 from pollhouse.quality.deliveries import landing_field_census
 from pollhouse.schemas import ENRICHED, ENTITIES, PERCENT, TRUSTED_TABLES
@@ -304,3 +308,83 @@ class TestCommandLine:
         cli.main(["query", "daily_refresh", *places], spark)
         assert_reported(spark.read.parquet(f"{tmp_path}/saved"))
         assert files_below(lake.curated)
+
+
+class TestExactJson:
+    """The documents are made up for these tests."""
+
+    NUMBERS = ["1.50", "1e2", "20250101.5", "1e400", "-0", f"0.{'123' * 20}", "9" * 1_200]
+    # Closes an array that the text might have been pasted into, and opens it again.
+    REOPENING = '{}],"items":['
+
+    def test_landed_documents_keep_their_numbers_and_keys(self, spark, tmp_path):
+        others = json.dumps(RESPONSE).removesuffix("}")
+        listed = f'{{"a":[{",".join(self.NUMBERS)}],"b":"1.50, \\" 1.50]"}}'
+        documents = [*self.NUMBERS, listed, f'{{"{"k" * 60_000}":1.50}}', '"{}"', "null"]
+        bodies = [f'{others}, "Database": {document}}}' for document in documents]
+        bodies.append(self.REOPENING + json.dumps(RESPONSE))
+        snapshots = [(number, NOON, body) for number, body in enumerate(bodies)]
+        landed = land_api_snapshots(spark, write_tables(tmp_path, api_snapshots=snapshots))
+        found = sorted(rows_of(landed.where("entity = 'database'")))
+        assert [row[4] for row in found] == documents
+        assert [row[3] for row in found[-4:]] == [2, 1, None, None]
+
+    def test_a_number_as_a_name_reads_as_it_was_written(self, spark, tmp_path):
+        names = [*self.NUMBERS, "[1.50]"]
+        body = ", ".join(f'"{key}": {{"Name": {name}}}' for key, name in enumerate(names))
+        data_dir = write_tables(tmp_path, landing_files=[landed_file(1, "taskers", f"{{{body}}}")])
+        assert [row[2] for row in sorted(rows_of(load_dimensions(spark, data_dir)))] == names
+
+    def test_an_odd_field_spoils_nothing_and_broken_text_loads_nothing(self, spark, tmp_path):
+        odd = f'"long": {"7" * 1_200}, "{"k" * 60_000}": 0.10'
+        survey = json.dumps(survey_entry({"1": 30.5})).removesuffix("}")
+        surveys = f'{{"5": {survey}, {odd}}}, "6": {survey}, "Tasker_ID": 7.0}}}}'
+        files = [
+            landed_file(1, "taskers", f'{{"1": {{"Name": "Ä", {odd}}}, "2": 1.50}}'),
+            landed_file(2, "surveys", surveys),
+            landed_file(3, "taskers", self.REOPENING + '{"9":{"Name":"not json"}}'),
+            landed_file(4, "taskers", '{1.5: {"Name": "no key"}}'),
+        ]
+        data_dir = write_tables(tmp_path, landing_files=files)
+        assert rows_of(load_dimensions(spark, data_dir)) == [("taskers", 1, "Ä", None, None, 1)]
+        loaded = load_survey_results(spark, data_dir).select("survey_id", PERCENT)
+        assert rows_of(loaded) == [(5, 30.5)]
+        faulty = sorted(rows_of(quarantine_faulty_entries(spark, data_dir)))
+        assert [row[3] for row in faulty] == ["not_object", "bad_integer", *["unreadable"] * 2]
+        assert faulty[0][4] == "1.50" and '"Tasker_ID":7.0' in faulty[1][4]
+
+
+def test_analyses_and_the_export_read_the_lake_of_a_daily_run(spark, tmp_path, lake):
+    listed = {key: RESPONSE[key] for key in ("Parliaments", "Parties", "Surveys")}
+    data_dir = write_tables(tmp_path / "data", api_snapshots=[(1, NOON, json.dumps(listed))])
+    places = [f"--data={data_dir}", f"--lake={lake.root}"]
+    cli.main(["daily", *places, "--arrays", "--entities", *listed], spark)
+    assert_reported(read_report(spark, lake.warehouse))
+    assert {path.name for path in Path(lake.trusted).iterdir()} == set(map(str.lower, listed))
+    assert len(json.loads(Path(lake.arrays, "North_2.json").read_text())) == 2
+
+    trend = monthly_party_trend(spark, lake.root).where("parliament_id = 1")
+    assert dict(rows_of(trend.select("party_shortcut", "mean_percent"))) == {"A": 30.5, "NA": 15}
+    exported = export_named_json_arrays(spark, lake.root).select("parliament_id", "record_count")
+    assert dict(rows_of(exported)) == {1: 2, 2: 2, 3: 1}
+
+
+def test_only_old_files_without_a_winning_entry_expire(spark, tmp_path, lake):
+    files = [
+        landed_file(1, "surveys", {"7": survey_entry({"1": 10})}, hours=-2),
+        landed_file(2, "surveys", {"7": survey_entry({})}, hours=-1),
+        landed_file(3, "surveys", {"7": 5}, hours=-0.001),
+        landed_file(4, "database", None, hours=0),
+        landed_file(5, "methods", {"1": {"Name": "Phone"}}, hours=30 * 24),
+    ]
+    found = expire_landing_files(spark, write_tables(tmp_path, landing_files=files), lake.root)
+    assert [row[3:] for row in sorted(rows_of(found))] == [
+        (0, "expired", False),
+        (1, "needed", True),
+        (0, "expired", False),
+        (0, "recent", True),
+        (1, "recent", True),
+    ]
+    assert expire_landing_files(spark, lake.folder("retained")).where("retained").count() == 3
+    with pytest.raises(ValueError, match="own input"):
+        expire_landing_files(spark, lake.folder("retained"), lake.root)
