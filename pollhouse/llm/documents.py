@@ -10,6 +10,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that costs far more than reading them.
+
+    One small file is mostly one row group, which a single task would get. It is dealt out first.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(docs.inputFiles()) == 1 and docs.rdd.getNumPartitions() <= cores
+    return docs.repartition(cores, "doc_id") if is_small else docs
+
+
 def identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """`doc_id` and the given columns, of the rows that have an id."""
     doc_id = F.col("doc_id").cast("bigint")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.llm import toxicity
 from pollhouse.llm.decontamination import find_contamination
-from pollhouse.llm.documents import read_corpus_table, text_bytes
+from pollhouse.llm.documents import read_corpus_table, read_documents, text_bytes
 from pollhouse.llm.language import identify_languages
 from pollhouse.llm.mixing import cyclic_weights, plan_mix
 from pollhouse.llm.packing import pack_documents
@@ -20,7 +20,7 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, ranks_file: str | None = None
 ) -> DataFrame:
     """Tokenize all documents and pack them into sequences of 2,048 ids."""
-    return pack_documents(_documents(spark, data_dir), Tokenizer(ranks_file))
+    return pack_documents(read_documents(spark, data_dir), Tokenizer(ranks_file))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each document the standard mix takes."""
-    return standard_mix(_documents(spark, data_dir))
+    return standard_mix(read_corpus_table(spark, data_dir, "documents"))
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(2, of=4)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return toxicity.score_toxicity(_documents(spark, data_dir), labels).select(
+    return toxicity.score_toxicity(read_documents(spark, data_dir), labels).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -64,7 +64,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all documents into 40 shards of nearly equal bytes, with equal texts together."""
     checksum = F.crc32(text_bytes()).alias("text_crc32")
-    return assign_shards(_documents(spark, data_dir), shards=40, keep=[checksum]).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return assign_shards(docs, shards=40, keep=[checksum]).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -78,13 +79,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benchmark items that occur in documents, verbatim or edited."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_contamination(_documents(spark, data_dir), benchmark)
+    return find_contamination(read_documents(spark, data_dir), benchmark)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of all documents, holding out a fifth of the labels for evaluation."""
     held_out = _in_fold(0, of=5)
-    predicted = identify_languages(_documents(spark, data_dir), F.when(~held_out, F.col("lang")))
+    label = F.when(~held_out, F.col("lang"))
+    predicted = identify_languages(read_documents(spark, data_dir), label)
     return predicted.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous"
     )
@@ -92,13 +94,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by steps of three bits at most."""
-    classes = near_duplicate_classes(_documents(spark, data_dir), shingle_words=3, max_distance=3)
+    docs = read_documents(spark, data_dir)
+    classes = near_duplicate_classes(docs, shingle_words=3, max_distance=3)
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all repeats of 100 bytes or more, and sum up what each document loses and keeps."""
-    return remove_repeats(_documents(spark, data_dir), min_length=100).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeats(docs, min_length=100).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -107,9 +111,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents")
-
-
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
