@@ -8,7 +8,7 @@ id are dropped; the operators say what becomes of other odd rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from pollhouse.llm.decontamination import drop_contaminated
-from pollhouse.llm.documents import read_corpus_table
+from pollhouse.llm.documents import read_corpus_table, read_documents
 from pollhouse.llm.mixing import apply_mix
 from pollhouse.llm.packing import pack_documents
 from pollhouse.llm.queries import standard_mix
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, writing each result to the shared folder for the next."""
-    docs, tables = read_corpus_table(spark, sf_dir, "documents"), StepTables(spark)
+    docs, tables = read_documents(spark, sf_dir), StepTables(spark)
     for _, stage in STAGES:
         docs = tables.advance(stage, spark, docs, sf_dir)
     return docs
