@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.scratch import materialize
+from pollhouse.sources import storage
+
+_WORTH_A_TASK_BYTES = 1 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,9 +19,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     One small file is mostly one row group, which a single task would get. It is dealt out first.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(docs.inputFiles()) == 1 and docs.rdd.getNumPartitions() <= cores
-    return docs.repartition(cores, "doc_id") if is_small else docs
+    files, cores = docs.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) != 1 or docs.rdd.getNumPartitions() > cores:
+        return docs
+    size = sum(storage.file_sizes(spark, f"{data_dir}/documents.parquet").values())
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return docs.repartition(tasks, "doc_id") if tasks > 1 else docs
 
 
 def identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
