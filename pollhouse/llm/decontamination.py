@@ -155,13 +155,15 @@ def calibrate(items: Joined, max_edit_rate: float, target_recall: float) -> Effo
 
 
 class _PieceIndex:
-    """The keys of the pieces at all words of all items. A short item is one piece."""
+    """The keys of the pieces at all words of all items. A tiny item is one piece."""
 
     def __init__(self, items: Joined, repetitions: list[int]):
         starts = _word_starts(items.data)
         owners = items.owners(starts)
         offsets = starts - items.bounds[owners]
-        lengths = np.minimum(items.lengths(), _PIECE_BYTES)[owners]
+        # A short item has few pieces. Halved, they have a better chance to escape its edits.
+        longest = np.where(items.lengths() < 3 * _PIECE_BYTES, _PIECE_BYTES // 2, _PIECE_BYTES)
+        lengths = np.minimum(items.lengths(), longest)[owners]
         fits = offsets + lengths <= items.lengths()[owners]
         starts, owners, offsets = starts[fits], owners[fits], offsets[fits]
         lengths, length_slots = np.unique(lengths[fits], return_inverse=True)

@@ -73,6 +73,11 @@ def test_more_edits_take_more_repetitions():
     assert min(few.recall, many.recall) >= 0.95
 
 
+def test_short_items_reach_the_target_recall_too():
+    items = plain_words(pa.array([prose(random.Random(seed), 6) for seed in range(30)]))
+    assert calibrate(items, MAX_EDIT_RATE, TARGET_RECALL).recall >= TARGET_RECALL
+
+
 def test_copies_edited_to_the_limit_are_found_with_their_true_distance(spark):
     rng = random.Random(1)
     items = [prose(rng, rng.randint(12, 50)) for _ in range(40)]
