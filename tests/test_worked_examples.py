@@ -200,6 +200,12 @@ def test_smoothing_trusts_a_survey_more_after_a_long_pause(check):
     check("smoothed_support", "smoothed_percent variance", [(10.0, 1.0), (25.0, 0.75)], *polls)
 
 
+def test_a_series_is_overdue_once_its_longest_pause_is_exceeded(check):
+    days = {1: (0, 2, 4, 6, 16), 2: (1, 3, 5, 7, 17), 3: (0, 1, 2, 3), 4: (27,)}
+    polls = [poll(100 * at + n, n, 5, institute_id=at) for at in days for n in days[at]]
+    check("overdue_polling_series", "institute_id usual_pause days_silent", [(1, 2.0, 11)], *polls)
+
+
 def test_a_fault_is_resolved_only_by_a_later_sound_entry(check):
     files = [
         landed_file(1, "methods", {"1": 5, "2": {"Name": "Phone"}}),
