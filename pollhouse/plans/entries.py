@@ -77,16 +77,8 @@ def raw_entries(files: DataFrame) -> DataFrame:
     """
     allow_repeated_keys(files.sparkSession)
     body, readable = F.col("body"), F.col("members").isNotNull()
-    needs_texts = (F.col("entity") != "surveys") | goes_beyond_ascii(body)
-    texts = F.when(needs_texts, F.map_values(object_members(body, "string"))).otherwise(F.array())
-    entries = F.zip_with(
-        F.map_entries("members"),
-        texts,
-        lambda member, text: F.struct(
-            member["key"].alias("entry_key"), member["value"].alias("value"), text.alias("text")
-        ),
-    )
-    documents = files.withColumn("members", object_members(body)).select(
+    members, entries = _members_and_entries()
+    documents = files.withColumn("members", members).select(
         *files.drop("body").columns,
         readable.alias("readable"),
         F.when(~readable, body).alias("unreadable_body"),
@@ -115,13 +107,12 @@ def check_entries(files: DataFrame) -> DataFrame:
         .when(F.isnull("member") & F.isnull("survey"), "not_object")
         .otherwise(F.coalesce("member.fault", "survey.fault"))
     )
-    offending = F.coalesce(json_text(F.col("value"), F.col("text")), "unreadable_body")
     return entries.select(
         *files.drop("body").columns,
         "position",
         "entry_key",
         reason.alias("reason"),
-        F.when(reason.isNotNull(), offending).alias("raw"),
+        F.when(reason.isNotNull(), _offending_text()).alias("raw"),
         "member_id",
         "member.values.*",
         "survey.values.*",
@@ -197,6 +188,27 @@ def member_rows(table: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+@cache
+def _members_and_entries() -> tuple[Column, Column]:
+    """A body's typed `members`, and these as a list of entries with their texts."""
+    body = F.col("body")
+    needs_texts = (F.col("entity") != "surveys") | goes_beyond_ascii(body)
+    texts = F.when(needs_texts, F.map_values(object_members(body, "string"))).otherwise(F.array())
+    entries = F.zip_with(
+        F.map_entries("members"),
+        texts,
+        lambda member, text: F.struct(
+            member["key"].alias("entry_key"), member["value"].alias("value"), text.alias("text")
+        ),
+    )
+    return object_members(body), entries
+
+
+@cache
+def _offending_text() -> Column:
+    return F.coalesce(json_text(F.col("value"), F.col("text")), "unreadable_body")
+
+
 @cache
 def _member() -> Column:
     """A dimension entry's `values` and `fault`; null for other entries and if it is no object."""
