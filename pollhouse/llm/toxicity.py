@@ -1,9 +1,10 @@
 """Toxicity scores from a document's nearest labelled examples by TF-IDF cosine.
 
 A few abusive words make a long text toxic, and would drown in a cosine over all its words. The
-vectors therefore hold only the words and word stems that the labels tie to toxicity. Neighbours
-vote with the inverse of their distance, and an isotonic fit to the examples' leave-one-out votes
-turns a vote into a probability.
+vectors therefore tell apart only the words and word stems that the labels tie to toxicity. One more
+term pools all words, so that a stray hit in a long text is far from a text full of abuse.
+Neighbours vote with the inverse of their distance, and an isotonic fit to the examples'
+leave-one-out votes turns a vote into a probability.
 """
 
 from collections.abc import Iterator
@@ -12,23 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.llm.arrays import (
-    SPACE,
-    Joined,
-    bounds_of,
-    listed,
-    numbered,
-    plain_words,
-    run_starts,
-    text_slices,
-    unlisted,
-)
+from pollhouse.llm.arrays import bounds_of, listed, numbered, run_starts, unlisted
 from pollhouse.llm.block_max import BlockMaxIndex, SparseVectors
 from pollhouse.llm.documents import identified, readable_text, without
+from pollhouse.llm.suspect_terms import choose_terms, count_terms
 from pollhouse.scratch import materialize
 
 THRESHOLD = 0.3
@@ -36,10 +27,6 @@ MAX_EXAMPLES = 40_000
 MAX_TERMS = 4_096
 NEIGHBOURS = 7
 
-_STEM_LETTERS = (4, 5, 6)
-# A term must raise the odds of toxicity this many times, with at least this G statistic (p < 1e-4).
-_LEAST_ODDS_RATIO = 10.0
-_LEAST_EVIDENCE = 15.2
 # Added to each cosine distance, so that an equal vector doesn't get all of the vote.
 _LEAST_DISTANCE = 0.1
 
@@ -69,16 +56,17 @@ def score_toxicity(
     """
     texts = identified(docs, readable_text())
     examples = materialize(_examples(texts, labels, max_examples))
-    terms = _suspect_terms(examples, max_terms)
+    terms = choose_terms(examples, max_terms)
 
     def counted(rows: DataFrame) -> DataFrame:
         schema = f"{rows.drop('text').schema.toDDL()}, terms array<int>, counts array<int>"
-        return rows.mapInArrow(partial(_count_terms, terms), schema)
+        return rows.mapInArrow(partial(count_terms, terms), schema)
 
     corpus = materialize(counted(texts))
-    weighting = _Weighting(terms, _inverse_frequencies(corpus, len(terms)))
-    model = _fit(counted(examples), weighting, neighbours)
-    return corpus.mapInArrow(model.score_batches, _SCORES)
+    profiles = _profiles(counted(examples))
+    longest = unlisted(profiles["counts"])[0].max(initial=1)
+    weighting = _Weighting(terms, _inverse_frequencies(corpus, len(terms)), longest)
+    return corpus.mapInArrow(_fit(profiles, weighting, neighbours).score_batches, _SCORES)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -100,13 +88,20 @@ def isotonic_fit(votes: np.ndarray, hits: np.ndarray, cases: np.ndarray) -> np.n
 
 @dataclass(frozen=True)
 class _Weighting:
+    """`inverse_frequencies` end in an entry for the pooled words.
+
+    Frequencies saturate at the length of the longest example, so filler can't dilute abuse further.
+    """
+
     terms: pa.Array
     inverse_frequencies: np.ndarray
+    saturation: int
 
     def vectors(self, counted: pa.Table | pa.RecordBatch) -> SparseVectors:
         """Unit vectors of logarithmic term frequency times inverse document frequency."""
         terms, lengths = unlisted(counted["terms"])
-        weights = (1 + np.log(unlisted(counted["counts"])[0])) * self.inverse_frequencies[terms]
+        counts = np.minimum(unlisted(counted["counts"])[0], self.saturation)
+        weights = (1 + np.log(counts)) * self.inverse_frequencies[terms]
         owners = numbered(lengths)
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
         return SparseVectors(terms.astype(np.int64), weights, bounds_of(lengths))
@@ -134,11 +129,12 @@ class _Model:
                 [self.example_ids[nearest[found]], similarities[found].clip(0, 1), shares[found]],
                 ["example_id", "similarity", "toxic_share"],
             )
+            suspect = shown.take(vectors.terms[vectors.terms < len(shown)])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "score": np.interp(_votes(similarities, shares), *self.calibration),
-                    "terms": listed(shown.take(vectors.terms), vectors.lengths()),
+                    "terms": listed(suspect, np.maximum(vectors.lengths() - 1, 0)),
                     "evidence": listed(evidence, found.sum(1)),
                 }
             )
@@ -150,21 +146,25 @@ def _votes(similarities: np.ndarray, toxic_shares: np.ndarray) -> np.ndarray:
     return (weights * toxic_shares).sum(1) / (weights.sum(1) + 1)
 
 
-def _fit(counted_examples: DataFrame, weighting: _Weighting, neighbours: int) -> _Model:
+def _profiles(counted_examples: DataFrame) -> pa.Table:
+    """The examples' distinct term counts, with how many `cases` have each, and how many `toxic`."""
     distinct = counted_examples.groupBy("terms", "counts").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("cases"), F.sum("toxic").alias("toxic")
     )
-    profiles = distinct.withColumn("key", F.xxhash64("terms", "counts")).toArrow()
+    return distinct.withColumn("key", F.xxhash64("terms", "counts")).toArrow()
+
+
+def _fit(profiles: pa.Table, weighting: _Weighting, neighbours: int) -> _Model:
     vectors = weighting.vectors(profiles)
     owners = numbered(vectors.lengths())
-    by_weight = np.lexsort([-vectors.weights, owners])
+    by_weight = np.lexsort([-vectors.weights, vectors.terms == len(weighting.terms), owners])
     heaviest = np.full(len(vectors), -1)
     heaviest[np.unique(owners)] = vectors.terms[by_weight[run_starts(owners)]]
     order = np.lexsort([profiles["key"].to_numpy(), vectors.lengths(), heaviest])
 
     vectors = vectors.take(order)
     ids, cases, toxic = (profiles[name].to_numpy()[order] for name in ("doc_id", "cases", "toxic"))
-    index = BlockMaxIndex(vectors, len(weighting.terms))
+    index = BlockMaxIndex(vectors, len(weighting.inverse_frequencies))
     model = _Model(weighting, index, np.append(ids, 0), np.append(toxic / cases, 0), neighbours)
 
     # Take out one toxic, or one clean, example of each vector, and let the rest vote on it.
@@ -197,72 +197,10 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     )
 
 
-def _suspect_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose examples are toxic far more often than others, and surely not by chance."""
-    base = examples.agg(F.avg("toxic")).first()[0]
-    if not base or base == 1:
-        return pa.array([], pa.string())
-    tallies = examples.mapInArrow(_tally_terms, "term string, toxic bigint, clean bigint")
-    totals = tallies.groupBy("term").sum("toxic", "clean").toDF(*tallies.columns)
-    toxic, clean = F.col("toxic"), F.col("clean")
-    evidence = 2 * sum(
-        F.coalesce(seen * F.log(F.try_divide(seen, (toxic + clean) * share)), F.lit(0.0))
-        for seen, share in ((toxic, base), (clean, 1 - base))
-    )
-    is_strong = toxic * (1 - base) >= _LEAST_ODDS_RATIO * clean * base
-    suspect = totals.where(is_strong & (evidence >= _LEAST_EVIDENCE))
-    chosen = suspect.orderBy(evidence.desc(), "term").limit(max_terms)
-    return pa.array([row.term for row in chosen.collect()], pa.string())
-
-
 def _inverse_frequencies(corpus: DataFrame, n_terms: int) -> np.ndarray:
-    """Smoothed, over all documents. These are counted as a further term that each of them has."""
+    """Smoothed, over all documents. The last term, the pooled words, is taken to be in each."""
     frequencies = np.zeros(n_terms + 1)
-    terms = corpus.select(F.explode(F.array_append("terms", n_terms)).alias("term"))
+    terms = corpus.select(F.explode(F.array_union("terms", F.lit([n_terms]))).alias("term"))
     for term, count in terms.groupBy("term").count().collect():
         frequencies[term] = count
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
-
-
-def _term_occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms, the text of each word, and a column with the numbers of its terms.
-
-    A word's terms are itself, marked by a leading space, and its first few letters.
-    """
-    plain = plain_words(texts)
-    spaces = np.flatnonzero(plain.data == SPACE)
-    spaced_words = Joined(plain.data, np.append(spaces, len(plain.data)))
-    words = spaced_words.to_arrow().view(pa.string()).dictionary_encode()
-    distinct = words.dictionary
-    beginnings = [pc.utf8_slice_codeunits(distinct, 1, 1 + letters) for letters in _STEM_LETTERS]
-    terms = pa.concat_arrays([distinct, *beginnings]).dictionary_encode()
-
-    is_word = spaced_words.lengths() > 1
-    owners = numbered(np.diff(np.searchsorted(spaces, plain.bounds)))[is_word]
-    terms_of = terms.indices.to_numpy().reshape(-1, len(distinct))
-    return terms.dictionary, owners, terms_of[:, words.indices.to_numpy()[is_word]]
-
-
-def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean examples hold each term."""
-    for batch in text_slices(batches, 2 << 20):
-        terms, owners, numbers = _term_occurrences(batch["text"])
-        pairs = np.sort((owners * len(terms) + numbers).ravel())
-        owners, numbers = np.divmod(pairs[run_starts(pairs)], len(terms))
-        is_toxic = batch["toxic"].to_numpy()[owners] == 1
-        toxic = np.bincount(numbers[is_toxic], minlength=len(terms))
-        clean = np.bincount(numbers[~is_toxic], minlength=len(terms))
-        yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
-
-
-def _count_terms(suspect: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text with the numbers of its suspect `terms`, and their `counts`."""
-    for batch in text_slices(batches):
-        terms, owners, numbers = _term_occurrences(batch["text"])
-        numbers = pc.index_in(terms, suspect).fill_null(-1).to_numpy()[numbers]
-        kind, word = np.nonzero(numbers >= 0)
-        pairs, counts = np.unique(owners[word] << 32 | numbers[kind, word], return_counts=True)
-        lengths = np.bincount(pairs >> 32, minlength=batch.num_rows)
-        found = listed(pairs.astype(np.int32), lengths)
-        counted = batch.drop_columns("text").append_column("terms", found)
-        yield counted.append_column("counts", listed(counts.astype(np.int32), lengths))
+    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))

@@ -73,6 +73,34 @@ def test_a_sample_of_the_labels_is_enough_to_filter(spark):
     assert {row.doc_id for row in kept.collect()} == {n for n, toxic in labels if not toxic}
 
 
+def test_words_that_only_stand_beside_abuse_are_not_suspect(spark):
+    texts, labels = labelled_corpus()
+    harmless = prose(random.Random(2), 30)
+    near_copies = [(300 + n, f"{harmless} {n} {' '.join(INSULTS)}") for n in range(12)]
+    labels += [(doc_id, 1) for doc_id, _ in near_copies]
+    docs = documents(spark, [*texts, *near_copies, (500, harmless)])
+    scored = score_toxicity(docs, table(spark, labels, LABELS)).where("doc_id = 500").first()
+    assert (scored.score, scored.terms) == (0, [])
+
+
+def test_a_few_examples_with_many_forms_teach_a_stem(spark):
+    texts, labels = labelled_corpus()
+    # The stem "qqppww" is made up for the test, and stands for abuse in a rare language.
+    rare = [(300 + n, " ".join(f"qqppww{n}{end}" for end in "abcde")) for n in range(3)]
+    labels += [(doc_id, 1) for doc_id, _ in rare]
+    docs = documents(spark, [*texts, *rare, (500, "a new form qqppwwing")])
+    scored = score_toxicity(docs, table(spark, labels, LABELS)).where("doc_id = 500").first()
+    assert scored.score > 0.5 and "qqpp*" in scored.terms
+
+
+@pytest.mark.parametrize("texts", [("one text", "another"), ("", "..."), (None, "a")])
+def test_labels_that_no_term_explains_give_their_share(spark, texts):
+    scored = score_toxicity(
+        documents(spark, enumerate(texts)), table(spark, [(0, 0), (1, 1)], LABELS)
+    )
+    assert [row.score for row in scored.collect()] == [0.5, 0.5]
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     no_labels = table(spark, [], LABELS)
     assert score_toxicity(documents(spark, [(1, "a")]), no_labels).first().score == 0
