@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
-`labels` and `benchmark`. All but the last return the columns that they were given. Rows without an
-id are dropped; the operators say what becomes of other odd rows.
+`labels` and `benchmark`. All but the last return the columns that they were given, whatever their
+names and with their nulls. Every stage drops the rows without an id, reads texts of any length
+whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,47 @@ from pollhouse.scratch import StepTables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose nearest labelled examples are toxic."""
+    """Drop the documents whose nearest labelled examples are toxic.
+
+    Null and empty texts score like any text without suspect words, and so normally stay. Rows that
+    share an id stay or go together. Null labels are ignored; without labels, everything stays.
+    """
     return drop_toxic(docs, read_corpus_table(spark, data_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies. Texts without words are one class."""
+    """Keep the first document of each class of near copies.
+
+    Null and empty texts are one class. The smallest id is first, and of rows that share it, the
+    one whose text sorts first, so that a repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited."""
+    """Drop the documents that hold a benchmark item, verbatim or edited.
+
+    Null and empty texts stay, and null and empty items match nothing. Rows that share an id stay or
+    go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share. Copies keep their id."""
+    """Repeat or leave out documents so that each source has its share. Copies keep their id.
+
+    Null is a source like any other. Null and empty texts weigh nothing, but are drawn like the rest
+    of their source. Equal sizes go by id, and a repeated row is drawn each time.
+    """
     return apply_mix(docs, standard_mix(docs))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize every row that has a text, and pack the ids into sequences."""
+    """Tokenize every row that has a text, and pack the ids into sequences.
+
+    Null and empty texts are left out, and overlong ones are split without loss. A repeated row is
+    packed each time, and pieces of equal length go in the order of the input.
+    """
     return pack_documents(docs, Tokenizer())
 
 
