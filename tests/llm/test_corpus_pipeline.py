@@ -1,13 +1,30 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from pollhouse.llm.packing import as_matrix
+from pollhouse.llm.tokenizer import Tokenizer
 from tests.llm.corpus import prose, table
 
 DOCS = "doc_id bigint, text string, source string"
 
+ITEM = prose(random.Random(1), 25)
+# "zxqwy" is made up for the test, and stands for abuse.
+ODD_ROWS = [
+    (1, None, "a"),
+    (2, "", "a"),
+    (3, "a repeated row", "a"),
+    (3, "a repeated row", "a"),
+    (4, "one of two equal texts", None),
+    (5, "one of two equal texts", None),
+    (6, f"{prose(random.Random(2), 100_000)} {ITEM}{' zxqwy' * 200}", "a"),
+    (None, "no id", "a"),
+    (None, None, None),
+]
+
 
 @pytest.fixture
 def folder_with(spark, tmp_path):
@@ -45,6 +62,53 @@ def test_every_stage_takes_effect(spark, folder_with):
     assert taken[302] == max(taken.values()) == 2
 
 
+@pytest.mark.parametrize(
+    "stage, kept_ids",
+    [
+        (corpus_pipeline.remove_toxic, [1, 2, 3, 3, 4, 5]),
+        (corpus_pipeline.remove_near_duplicates, [1, 3, 4, 6]),
+        (corpus_pipeline.remove_contaminated, [1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_a_filter_passes_the_right_odd_rows_on_unchanged(spark, folder_with, stage, kept_ids):
+    rng = random.Random(3)
+    labels = [(number, int(number % 4 == 0)) for number in range(100, 180)]
+    examples = [(number, prose(rng, 30) + " zxqwy" * toxic, "b") for number, toxic in labels]
+    items = [(1, ITEM), (1, ITEM), (2, None), (3, ""), (None, None)]
+    folder = folder_with(labels=[*labels, labels[0], (None, 1), (4, None)], items=items)
+    docs = table(spark, ODD_ROWS + examples, DOCS)
+
+    kept = stage(spark, docs, folder)
+    given = {row.doc_id: row for row in docs.collect()}
+    assert kept.dtypes == docs.dtypes
+    assert kept.where("NVL(doc_id, 0) < 100").sort("doc_id").collect() == [
+        given[doc_id] for doc_id in kept_ids
+    ]
+
+
+def test_mixing_draws_odd_rows_like_the_rest_of_their_source(spark):
+    docs = table(spark, ODD_ROWS, DOCS)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "unused").collect()
+    copies = Counter(row.doc_id for row in mixed)
+    assert set(mixed) == set(docs.dropna(subset="doc_id").collect())
+    # The small null source reaches its two epochs; the other is due just under one and a half.
+    assert (copies[4], copies[5], copies[3], copies[1] + copies[2]) == (2, 2, 3, 3)
+    assert copies[6] in (1, 2)
+
+
+def test_packed_odd_rows_decode_to_their_texts(spark):
+    packed = corpus_pipeline.pack_tokens(spark, table(spark, ODD_ROWS, DOCS), "unused").toArrow()
+    tokenizer, pieces = Tokenizer(), Counter()
+    for row, ids in zip(packed.to_pylist(), as_matrix(packed)):
+        segments = np.split(ids, row["cu_seqlens"][1:])
+        pieces.update(zip(row["doc_ids"], row["doc_offsets"], map(tokenizer.decode, segments)))
+    decoded = defaultdict(str)
+    for (doc_id, _, text), times in sorted(pieces.items()):
+        decoded[doc_id] += text
+        assert times == (2 if doc_id == 3 else 1)
+    assert decoded == {doc_id: text for doc_id, text, _ in ODD_ROWS if doc_id and text}
+
+
 def test_every_stage_takes_an_empty_table_and_keeps_its_columns(spark, folder_with):
     folder, docs = folder_with(), table(spark, [], DOCS)
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
