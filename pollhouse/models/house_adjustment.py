@@ -65,7 +65,8 @@ def fit_leans(cells: DataFrame, penalty: float = PENALTY) -> DataFrame:
     def leaning(values: np.ndarray, houses: DataFrame) -> np.ndarray:
         """Per level, the sum of its results' leans, if the levels had these values."""
         parts = houses.mapInArrow(partial(_lean_sums, values), "level bigint, leans double")
-        return parts.groupBy("level").sum("leans").toArrow().sort_by("level")[1].to_numpy()
+        level, leans = parts.groupBy("level").sum("leans").toArrow().columns
+        return np.bincount(level.to_numpy(), leans.to_numpy(), len(values))
 
     counts, unobserved = levels["n"].to_numpy(), houses.withColumn("total", F.lit(0.0))
     solved = _solve(
@@ -146,7 +147,8 @@ def _lean_sums(values: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
     for houses in batches:
         rows, levels, results = _cells_of(houses)
         np.add.at(sums, levels, results * _leans(values, houses)[rows])
-    yield pa.record_batch({"level": np.arange(len(sums)), "leans": sums})
+    touched = np.flatnonzero(sums)
+    yield pa.record_batch({"level": touched, "leans": sums[touched]})
 
 
 def house_adjusted_trend(
