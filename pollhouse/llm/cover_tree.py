@@ -102,11 +102,15 @@ class DualTreeSearch:
     """
 
     def __init__(self, queries: CoverTree, data: CoverTree, k: int):
-        self._queries, self._data, self._k = queries, data, k
+        self._queries, self._k, self._largest_norm = queries, k, 0.0
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.pairs_visited = 0
+        self.add(data)
 
+    def add(self, data: CoverTree) -> None:
+        """Search further data, which the scores found so far prune from the start."""
+        self._data, self._largest_norm = data, max(self._largest_norm, data.reach[0])
         root, yes = np.zeros(1, int), np.ones((1, 1), bool)
         descents = [iter([(root, root, yes, yes)])]
         while descents:
@@ -170,12 +174,12 @@ class DualTreeSearch:
         start, kth = self._queries.start[groups], self.scores[:, -1]
         found = _over_spans(np.minimum, kth, start, self._queries.stop[groups])
         radius = self._queries.radius[groups] + _SLACK * self._queries.reach[groups]
-        return np.maximum(found, kth[start] - radius * self._data.reach[0])
+        return np.maximum(found, kth[start] - radius * self._largest_norm)
 
     def _offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         k = self._k
         needed = self.scores[rows, -1]
-        if len(ids) > k:
+        if np.count_nonzero(scores > needed[:, None]) > k * len(rows):
             needed = np.maximum(needed, np.partition(scores, -k, axis=1)[:, -k])
         row, column = np.nonzero((scores >= needed[:, None]) & (scores > -np.inf))
         owners = np.concatenate([np.arange(len(rows)).repeat(k), row])

@@ -1,7 +1,9 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the data.
 
 Both sides are dealt into blocks of bounded size by a hash of their ids, so that even a vector with
-countless copies is spread evenly. Each pair of blocks is one dual-tree search.
+countless copies is spread evenly. A row travels once per block of the other side, so blocks are as
+large as a task can hold. The task cuts them into trees that fit the processor's cache, and takes
+each query tree through all data trees, keeping its kth scores from one to the next.
 """
 
 import math
@@ -12,10 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pollhouse.llm.arrays import numbered, ranges, run_starts, unlisted
+from pollhouse.llm.arrays import run_starts, unlisted
 from pollhouse.llm.cover_tree import CoverTree, DualTreeSearch, build_cover_tree
 
-BLOCK_ROWS = 4_096
+BLOCK_ROWS = 65_536
+TREE_ROWS = 4_096
+
+# Blocks of long vectors have fewer rows, so that none is much over 32 MB.
+_BLOCK_COMPONENTS = 1 << 22
+_BLOCK_PAIRS_PER_CORE = 4
+_FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
 
 
 def top_inner_products(
@@ -24,6 +32,7 @@ def top_inner_products(
     k: int,
     exclude_self: bool = True,
     block_rows: int = BLOCK_ROWS,
+    tree_rows: int = TREE_ROWS,
 ) -> DataFrame:
     """For each query, the `k` rows of `data` with the highest inner product, or all if fewer.
 
@@ -36,16 +45,12 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    blocks = {
-        "query_block": math.ceil(queries.count() / block_rows) or 1,
-        "data_block": math.ceil(data.count() / block_rows) or 1,
-    }
+    blocks = _block_counts(queries, data, block_rows, tree_rows)
+    search = partial(_search_blocks, k + exclude_self, tree_rows)
     found = (
         _in_block_pairs(queries, "query_block", blocks)
         .cogroup(_in_block_pairs(data, "data_block", blocks))
-        .applyInArrow(
-            partial(_search_blocks, k + exclude_self), "query_id long, vec_id long, score double"
-        )
+        .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     if exclude_self:
         found = found.where("query_id != vec_id")
@@ -53,6 +58,19 @@ def top_inner_products(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _block_counts(
+    queries: DataFrame, data: DataFrame, block_rows: int, tree_rows: int
+) -> dict[str, int]:
+    """The fewest blocks that fit into a task each, and still keep all cores busy."""
+    extent = F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))
+    (n_queries, n_data), dimensions = zip(*(side.agg(*extent).first() for side in (queries, data)))
+    block_rows = min(block_rows, math.ceil(_BLOCK_COMPONENTS / max(dimensions)))
+    query_blocks = math.ceil(n_queries / block_rows) or 1
+    pairs = _BLOCK_PAIRS_PER_CORE * data.sparkSession.sparkContext.defaultParallelism
+    data_blocks = max(n_data / block_rows, min(pairs / query_blocks, n_data / tree_rows), 1)
+    return {"query_block": query_blocks, "data_block": math.ceil(data_blocks)}
+
+
 def _in_block_pairs(rows: DataFrame, side: str, blocks: dict[str, int]) -> GroupedData:
     """Each usable row in one block of its own side, once for every block of the other."""
     vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
@@ -68,27 +86,32 @@ def _in_block_pairs(rows: DataFrame, side: str, blocks: dict[str, int]) -> Group
     return paired.repartition(partitions, *blocks).groupBy(*blocks)
 
 
-def _search_blocks(k: int, queries: pa.Table, data: pa.Table) -> pa.Table:
+def _search_blocks(k: int, tree_rows: int, queries: pa.Table, data: pa.Table) -> pa.Table:
     if not queries.num_rows or not data.num_rows:
-        return pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"}).empty_table()
+        return _FOUND.empty_table()
     dimensions = max(unlisted(side["embedding"])[1].max() for side in (queries, data))
-    query_tree = _tree(queries, dimensions)
-    best = DualTreeSearch(query_tree, _tree(data, dimensions), k)
-    row, place = np.nonzero(best.scores > -np.inf)
-    return pa.table(
-        {
-            "query_id": query_tree.ids[row],
-            "vec_id": best.ids[row, place],
-            "score": best.scores[row, place],
-        }
-    )
+    first, *further = _trees(data, dimensions, tree_rows)
+    found = []
+    for query_tree in _trees(queries, dimensions, tree_rows):
+        best = DualTreeSearch(query_tree, first, k)
+        for tree in further:
+            best.add(tree)
+        row, place = np.nonzero(best.scores > -np.inf)
+        columns = [query_tree.ids[row], best.ids[row, place], best.scores[row, place]]
+        found.append(pa.table(columns, schema=_FOUND))
+    return pa.concat_tables(found)
 
 
-def _tree(rows: pa.Table, dimensions: int) -> CoverTree:
+def _trees(rows: pa.Table, dimensions: int, tree_rows: int) -> list[CoverTree]:
+    """Trees over one vector per id, the longest first, since these tend to score highest."""
     components, lengths = unlisted(rows["embedding"])
     points = np.zeros((rows.num_rows, dimensions))
-    points[numbered(lengths), ranges(0, lengths)] = components
+    points[np.arange(dimensions) < lengths[:, None]] = components
     ids = rows["vec_id"].to_numpy()
-    order = np.lexsort([*points.T[::-1], ids])
-    order = order[run_starts(ids[order])]
-    return build_cover_tree(ids[order], points[order])
+    order = np.argsort(ids)
+    if not run_starts(ids[order]).all():
+        order = np.lexsort([*points.T[::-1], ids])
+        order = order[run_starts(ids[order])]
+    order = order[np.argsort(-np.einsum("ij,ij->i", points, points)[order], kind="stable")]
+    parts = np.array_split(order, math.ceil(len(order) / tree_rows))
+    return [build_cover_tree(ids[part], points[part]) for part in parts]

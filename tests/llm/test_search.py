@@ -47,7 +47,29 @@ def test_most_pairs_are_pruned_in_few_dimensions():
     assert DualTreeSearch(tree_of(queries), tree_of(data), 3).pairs_visited < 0.1 * 300 * 3000
 
 
-def test_blocks_change_nothing_even_with_a_hot_vector(spark):
+@pytest.mark.parametrize("scales", [(100, 10, 1), (1, 10, 100), (10, 10, 10)])
+def test_a_search_over_several_trees_equals_brute_force(scales):
+    rng = np.random.default_rng(0)
+    queries = rng.integers(-9, 9, (200, 3))
+    data = np.vstack([rng.integers(-2 * scale, 9 * scale, (300, 3)) for scale in scales])
+    query_tree = tree_of(queries)
+    found = DualTreeSearch(query_tree, tree_of(data[:300]), 5)
+    for ids in np.split(np.arange(300, 900), 2):
+        found.add(build_cover_tree(ids, data[ids].astype(float)))
+    scores = (queries @ data.T)[query_tree.ids]
+    assert (found.ids == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+
+
+def test_earlier_scores_prune_a_tree_of_short_vectors_at_its_root():
+    queries, long, short = np.random.default_rng(0).normal(size=(3, 500, 30))
+    found = DualTreeSearch(tree_of(queries), tree_of(20 * long), 3)
+    visited = found.pairs_visited
+    found.add(tree_of(short))
+    assert found.pairs_visited == visited + 1
+
+
+@pytest.mark.parametrize("sizes", [{"block_rows": 20}, {"tree_rows": 3}])
+def test_blocks_change_nothing_even_with_a_hot_vector(spark, sizes):
     points = np.random.default_rng(1).integers(-4, 4, (150, 4)).astype(float)
     points[::3] = 3
     vectors = table(spark, list(enumerate(points.tolist())), VECTORS)
@@ -55,7 +77,7 @@ def test_blocks_change_nothing_even_with_a_hot_vector(spark):
     for query in range(0, 150, 4):
         ranked = sorted((-(points[query] @ points[row]), row) for row in range(150) if row != query)
         expected += [(query, rank, row, -score) for rank, (score, row) in enumerate(ranked[:3], 1)]
-    found = top_inner_products(vectors.where("vec_id % 4 = 0"), vectors, 3, block_rows=20)
+    found = top_inner_products(vectors.where("vec_id % 4 = 0"), vectors, 3, **sizes)
     assert_same_rows(rows_of(found), expected)
 
 
