@@ -22,6 +22,9 @@ SLICE_ROWS = 16_000
 _FEWEST_CUTS = 8
 # A group's cuts are held in one array. Where it would grow beyond this, slices get longer instead.
 MOST_CUTS = 50_000
+# So many cuts in all are broadcast. Beyond that, a group's rows meet copies of them in many tasks.
+BROADCAST_CUTS = 500_000
+_MOST_COPIES = 1_024
 
 
 @dataclass(frozen=True)
@@ -126,19 +129,25 @@ def ordered_groups(
 
     slice_rows = slice_rows or SLICE_ROWS
     draws = drawn(slice_rows).agg(F.count("*").alias("_draws"))
-    most_cuts = draws.agg(F.max("_draws")).first()[0] or 0
-    if most_cuts < _FEWEST_CUTS:
+    large = draws.where(F.col("_draws") >= _FEWEST_CUTS)
+    most_cuts, all_cuts = large.agg(F.max("_draws"), F.sum("_draws")).first()
+    if not most_cuts:
         return OrderedGroups(rows, keys, order, has_cuts=False)
 
     position = F.struct(*order)
-    cuts = (
+    cuts = materialize(
         drawn(slice_rows * math.ceil(most_cuts / MOST_CUTS))
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
         .where(F.size("_cuts") >= _FEWEST_CUTS)
     )
-    sliced = left_join_null_safe(rows, materialize(cuts), keys).withColumns(
-        {"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)}
-    )
+    if all_cuts <= BROADCAST_CUTS:
+        sliced = left_join_null_safe(rows, F.broadcast(cuts), keys)
+    else:
+        copies = F.lit(min(most_cuts, _MOST_COPIES))
+        copied = cuts.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*order), copies))
+        sliced = left_join_null_safe(salted, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    sliced = sliced.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
     # A binary search for the number of cuts at or before the row.
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + 2**bit
