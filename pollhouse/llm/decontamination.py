@@ -37,6 +37,7 @@ from pollhouse.llm.arrays import (
 from pollhouse.llm.cgk import PieceHash, window_keys
 from pollhouse.llm.documents import identified, readable_text, without
 from pollhouse.operators.frames import union_all
+from pollhouse.scratch import materialize
 
 MAX_EDIT_RATE = 0.15
 TARGET_RECALL = 0.99
@@ -72,8 +73,9 @@ def find_contamination(
     are found at `target_recall`, or a warning says how far short of it the search falls.
 
     Items without an id, and those under `min_item_bytes`, which would occur by chance, match
-    nothing. Neither do null or empty documents. Repeated rows give one find. Tasks hold about
-    `pass_bytes` of items at a time; a larger benchmark takes several passes over the documents.
+    nothing. Neither do null or empty documents. Repeated rows give one find. A benchmark of over
+    `pass_bytes` takes several passes over the documents. Each is stored before the next one's items
+    are fetched, so no process holds much more than that, and a failure repeats no finished pass.
     """
     if not 0 <= max_edit_rate < 0.5 or not 0 < target_recall < 1:
         raise ValueError("max_edit_rate must be under 0.5, and target_recall between 0 and 1")
@@ -90,7 +92,7 @@ def find_contamination(
         if share.num_rows:
             effort = calibrate(plain_words(share["text"]), max_edit_rate, target_recall)
             search = partial(_search_batches, share, effort, max_edit_rate)
-            found.append(texts.mapInArrow(search, found[0].schema))
+            found.append(materialize(texts.mapInArrow(search, found[0].schema)))
     finds = union_all(found).groupBy("doc_id", "item_id")
     return finds.agg(F.min("edits").alias("edits"), F.max("similarity").alias("similarity"))
 
