@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from pollhouse.scratch import materialize
 from pollhouse.sources import storage
 
+# The columns by which a decision finds its row again.
+ROW_IDENTITY = ["doc_id", "row_key"]
+
 _WORTH_A_TASK_BYTES = 1 << 20
 
 
@@ -55,9 +58,18 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return named.join(ids, named["doc_id"] == ids["doc_id"], "left_anti")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Each `doc_id` with its `row` as a struct; of several, the one whose text sorts first."""
-    by_text = Window.partitionBy("doc_id").orderBy("row.text")
-    rows = identified(docs, F.struct("*").alias("row"))
-    ranked = rows.withColumn("n", F.row_number().over(by_text))
-    return ranked.where("n = 1").drop("n")
+def row_key(*further: str) -> Column:
+    """A hash of the `text` and any `further` columns, which tells apart rows that share an id."""
+    return F.xxhash64("text", F.isnull("text"), *further).alias("row_key")
+
+
+def with_rows(decisions: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """Give each decision the `row` of `docs`, as a struct, that has its `doc_id` and `row_key`.
+
+    Where several have, the one whose other columns sort first stands for all. Each task passes on
+    only one of them, and the join reuses that shuffle, so the texts move once.
+    """
+    others = F.col("row").dropFields("text").cast("string")
+    place = F.row_number().over(Window.partitionBy(*ROW_IDENTITY).orderBy(others))
+    rows = identified(docs, key, F.struct("*").alias("row"))
+    return rows.withColumn("n", place).where("n = 1").drop("n").join(decisions, ROW_IDENTITY)

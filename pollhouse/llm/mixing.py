@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.llm.documents import identified, one_row_per_id, word_count
+from pollhouse.llm.documents import ROW_IDENTITY, identified, row_key, with_rows, word_count
 from pollhouse.llm.prefix_sums import with_prefix_sum
 from pollhouse.operators.frames import left_join_null_safe
 from pollhouse.scratch import materialize
@@ -34,7 +34,8 @@ def plan_mix(
     The mix holds `volume` times the total `size` (words, by default), shared among the values of
     `source` by `weights` (`source`, `weight`). No source gives more than `max_epochs` times its own
     size; the others make up for it by weight, as far as they can. Returns a row per input row:
-    `doc_id`, `size`, `source_size`, the source's `target`, the size `taken`, `source` and `copies`.
+    `doc_id`, `size`, `source_size`, the source's `target`, the size `taken`, `source`, `copies`,
+    and a `row_key` that tells apart rows with the same id.
 
     Null is a source like any other. A source with no positive weight, or of size zero, gives
     nothing, and weights listed twice add up. An empty or null text has size 0 and is drawn like its
@@ -43,14 +44,15 @@ def plan_mix(
     if volume < 0 or max_epochs <= 0:
         raise ValueError("volume must not be negative, and max_epochs must be positive")
     size = word_count() if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
-    sized = materialize(identified(docs, "source", size.alias("size")))
+    sized = materialize(identified(docs, "source", size.alias("size"), row_key("source")))
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sources = _source_targets(sized, weights, volume, max_epochs).withColumn(
         "expected", F.round(rate * _ONE_COPY).cast("bigint")
     )
     due = left_join_null_safe(sized, materialize(sources), ["source"])
-    lined_up = with_prefix_sum(due, "before", F.col("expected"), ["source"], ["size", "doc_id"])
+    order = ["size", *ROW_IDENTITY]
+    lined_up = with_prefix_sum(due, "before", F.col("expected"), ["source"], order)
 
     start = F.col("before") + F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_ONE_COPY))
     end = start + F.col("expected")
@@ -63,16 +65,18 @@ def plan_mix(
         (copies * F.col("size")).alias("taken"),
         "source",
         copies.cast("int").alias("copies"),
+        "row_key",
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents, with all their columns, each as often as the plan says.
 
-    Of rows that share an id, the one whose text sorts first stands in for all their copies.
+    Rows that share an id keep their own texts and sources. Of rows that agree in all three, the one
+    whose other columns sort first stands in for all their copies.
     """
-    copies = plan.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies"))
-    taken = one_row_per_id(docs).join(copies, "doc_id")
+    copies = plan.groupBy(*ROW_IDENTITY).agg(F.sum("copies").cast("int").alias("copies"))
+    taken = with_rows(copies, docs, row_key("source"))
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 

@@ -38,7 +38,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each document the standard mix takes."""
-    return standard_mix(read_corpus_table(spark, data_dir, "documents"))
+    return standard_mix(read_corpus_table(spark, data_dir, "documents")).drop("row_key")
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:

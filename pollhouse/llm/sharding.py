@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.llm.documents import identified, one_row_per_id, text_bytes
+from pollhouse.llm.documents import ROW_IDENTITY, identified, row_key, text_bytes, with_rows
 from pollhouse.llm.prefix_sums import with_prefix_sum
 from pollhouse.operators.frames import union_all
 from pollhouse.scratch import materialize
@@ -40,7 +40,8 @@ def assign_shards(
     """Give each row a `shard` and, by id, a `slot` in it that counts from 0 without gaps.
 
     Rows with the same `group` (by default: the same text) share a shard. A row's `size` is the
-    UTF-8 length of its text plus 16. Returns `doc_id`, `size`, the `keep` columns, `shard`, `slot`.
+    UTF-8 length of its text plus 16. Returns `doc_id`, `size`, the `keep` columns, a `row_key` that
+    tells apart texts with the same id, `shard` and `slot`.
 
     Null texts have no bytes and form one group. A group beyond a shard's fair share stays whole and
     gets a shard to itself. With fewer groups than shards, some shards stay empty. Repeated rows get
@@ -52,21 +53,21 @@ def assign_shards(
     size = F.octet_length(text_bytes()).cast("bigint") + ROW_OVERHEAD_BYTES
     # Two groups whose keys collide merely travel together.
     key = F.xxhash64(group).alias("_key")
-    sized = materialize(identified(docs, size.alias("size"), *keep, key))
+    sized = materialize(identified(docs, size.alias("size"), *keep, row_key(), key))
     groups = materialize(sized.groupBy("_key").agg(F.sum("size").alias("size")))
     placed = _place_groups(groups, shards, max(groups_per_task, 8 * shards))
     sharded = materialize(sized.join(placed, "_key").drop("_key"))
-    return with_prefix_sum(sharded, "slot", F.lit(1), ["shard"], ["doc_id", "size"])
+    return with_prefix_sum(sharded, "slot", F.lit(1), ["shard"], ROW_IDENTITY)
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     """Write the documents to the new `folder`, as Parquet under `shard=N`, in order of `slot`.
 
-    A large shard consists of many files. Columns named `shard` or `slot` are replaced, and of rows
-    that share an id, the one whose text sorts first fills all their slots.
+    A large shard consists of many files. Columns named `shard` or `slot` are replaced. Of rows with
+    the same id and text, the one whose other columns sort first fills all their slots.
     """
-    rows = one_row_per_id(docs.drop("shard", "slot"))
-    placed = rows.join(assignment.select("doc_id", "shard", "slot"), "doc_id")
+    slots = assignment.select(*ROW_IDENTITY, "shard", "slot")
+    placed = with_rows(slots, docs.drop("shard", "slot"), row_key())
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.select("row.*", "shard", "slot").write.partitionBy("shard").parquet(folder)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.llm.arrays import bounds_of, text_slices, unlisted
-from pollhouse.llm.documents import identified, one_row_per_id, text_bytes
+from pollhouse.llm.documents import ROW_IDENTITY, identified, row_key, text_bytes, with_rows
 from pollhouse.operators.components import collapse_links, component_roots
 from pollhouse.operators.frames import union_all
 from pollhouse.scratch import materialize
@@ -43,34 +43,24 @@ def near_duplicate_classes(
     a word, null ones too, have the fingerprint 0 and are linked like any others. Repeated rows are
     all returned, in one class. Copies are reduced to one fingerprint before anything is compared.
     """
-    if shingle_words < 1 or not 0 <= max_distance <= 64 - _KEY_BLOCKS:
-        raise ValueError("shingle_words must be positive, and max_distance from 0 to 61")
-    fingerprinted = materialize(
-        identified(docs, text_bytes()).mapInArrow(
-            partial(_fingerprint_batches, shingle_words), "doc_id bigint, fingerprint bigint"
-        )
-    )
-    links = close_links(fingerprinted.select("fingerprint"), max_distance, bucket_limit)
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(
-        fingerprinted.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
-    )
+    fingerprinted, roots = _fingerprints_and_roots(docs, shingle_words, max_distance, bucket_limit)
+    rooted = materialize(_with_root(fingerprinted.drop("row_key"), roots))
     smallest = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return rooted.join(smallest, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Of each class, the document with the smallest id, with all its columns.
+    """Of each class, exactly one row, with all its columns: the one with the smallest id.
 
-    Of rows that share that id, the one whose text sorts first stays.
+    Where rows of a class share that id, the text with the lowest hash stays. Rows of different
+    classes have no bearing on each other, even if they share an id.
     """
-    classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    kept = classes.where("doc_id = component_id").select("doc_id")
-    return one_row_per_id(docs).join(kept, "doc_id", "left_semi").select("row.*")
+    fingerprinted, roots = _fingerprints_and_roots(docs, shingle_words, max_distance, bucket_limit)
+    firsts = fingerprinted.groupBy("fingerprint").agg(F.min(F.struct(*ROW_IDENTITY)).alias("first"))
+    kept = _with_root(firsts, roots).groupBy("root").agg(F.min("first").alias("first"))
+    return with_rows(kept.select("first.*"), docs, row_key()).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -117,6 +107,27 @@ def close_links(
     return buckets.drop("mask", "key").mapInArrow(spanning_links, "node bigint, root bigint")
 
 
+def _fingerprints_and_roots(
+    docs: DataFrame, shingle_words: int, max_distance: int, bucket_limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's `fingerprint`, and the `root` of each fingerprint that reaches a smaller one."""
+    if shingle_words < 1 or not 0 <= max_distance <= 64 - _KEY_BLOCKS:
+        raise ValueError("shingle_words must be positive, and max_distance from 0 to 61")
+    fingerprinted = materialize(
+        identified(docs, row_key(), text_bytes()).mapInArrow(
+            partial(_fingerprint_batches, shingle_words),
+            "doc_id bigint, row_key bigint, fingerprint bigint",
+        )
+    )
+    links = close_links(fingerprinted.select("fingerprint"), max_distance, bucket_limit)
+    return fingerprinted, component_roots(links).withColumnRenamed("node", "fingerprint")
+
+
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots, "fingerprint", "left")
+    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _with_finer_keys(
     members: DataFrame, masks: list[int], max_distance: int, key_blocks: int
 ) -> DataFrame:
@@ -154,4 +165,4 @@ def _fingerprint_batches(
     for batch in text_slices(batches):
         found = [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
         signed = np.array(found, np.uint64).view(np.int64)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": signed})
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(signed))

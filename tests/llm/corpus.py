@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 # Names that the operators use for columns of their own.
 CLASHING = (
     "size score terms label block anchor fingerprint component_id shard slot copies target weight "
-    "row n col count rank key root layout turns formatted _slice _key task"
+    "row n col count rank key root layout turns formatted _slice _key task row_key first"
 ).split()
 
 

@@ -68,5 +68,15 @@ def test_odd_rows_and_the_emitted_copies(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 6, 2: 3, 3: 3}
 
 
+def test_rows_that_share_an_id_keep_their_own_texts_and_sources(spark):
+    drawn = [(1, "a b", "x"), (1, "c d", "x"), (1, "c d", "y"), (1, None, "x"), (1, "", "x")]
+    docs = table(spark, [*drawn, (1, "a b", "unweighted")], DOCS)
+    docs = docs.withColumn("page.tags", F.create_map(F.lit("kind"), "source"))
+    plan = plan_mix(docs, table(spark, [("x", 1), ("y", 1)], WEIGHTS), volume=10, max_epochs=2)
+    mixed = apply_mix(docs, plan)
+    assert mixed.dtypes == docs.dtypes
+    assert Counter(row[:3] for row in mixed.collect()) == dict.fromkeys(drawn, 2)
+
+
 def test_no_documents_give_an_empty_plan(spark):
     assert standard_mix(table(spark, [], DOCS)).collect() == []

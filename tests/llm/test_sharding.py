@@ -68,3 +68,13 @@ def test_the_corpus_is_balanced_to_a_few_bytes(spark, medium_dir):
     }
     loads = loads_of(rows)
     assert len(loads) == 40 and np.ptp(loads) < 0.002 * loads[0]
+
+
+def test_texts_that_share_an_id_are_each_written_to_their_own_shard(spark, tmp_path):
+    rows = [(1, "aaaa"), (1, "bbbb"), (1, "bbbb"), (2, "aaaa")]
+    docs = documents(spark, rows)
+    write_shards(docs, assign_shards(docs, shards=2), f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert sorted((row.doc_id, row.text) for row in written) == rows
+    assert len({(row.text, row.shard) for row in written}) == 2
+    assert sorted((row.shard, row.slot) for row in written) == [(0, 0), (0, 1), (1, 0), (1, 1)]

@@ -14,7 +14,7 @@ from pollhouse.llm.simhash import (
     near_duplicate_classes,
 )
 from tests.llm.corpus import documents, prose, table
-from tests.support import input_rows, rows_of, smallest_connected
+from tests.support import input_rows, rows_of, settings, smallest_connected
 
 
 def plain_fingerprint(text: str) -> int:
@@ -55,6 +55,22 @@ def test_odd_rows_and_which_document_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 4, 7]
 
 
+def test_every_class_keeps_one_text_where_ids_are_shared(spark):
+    one, other, third = (prose(random.Random(seed), 50) for seed in range(3))
+    rows = [(1, one), (1, other), (1, other.upper()), (5, other), (5, third), (6, third)]
+    kept = rows_of(drop_near_duplicates(documents(spark, rows)).select("doc_id", "text"))
+    assert sorted((n, text.lower()) for n, text in kept) == sorted([*rows[:2], (5, third)])
+    backwards = drop_near_duplicates(documents(spark, reversed(rows)))
+    assert sorted(rows_of(backwards.select("doc_id", "text"))) == sorted(kept)
+
+
+def test_texts_are_shuffled_once_where_nothing_can_be_broadcast(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|text)#", columns)) for columns in shuffled) == 1
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
