@@ -31,8 +31,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each class of near copies.
 
-    Null and empty texts are one class. The smallest id is first, and of rows that share it, the
-    one whose text sorts first, so that a repeated row stays once.
+    Null and empty texts are one class. The smallest id is first, and of a class's rows that share
+    it, the text with the lowest hash. A repeated row stays once, and a shared id links no classes.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -50,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Repeat or leave out documents so that each source has its share. Copies keep their id.
 
     Null is a source like any other. Null and empty texts weigh nothing, but are drawn like the rest
-    of their source. Equal sizes go by id, and a repeated row is drawn each time.
+    of their source. Equal sizes go by id, a repeated row is drawn each time, and rows that share an
+    id keep their own texts and sources.
     """
     return apply_mix(docs, standard_mix(docs))
 
