@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.analytics.results import SERIES, distinct_results, publish_month
 from pollhouse.lake import Lake
+from pollhouse.operators.frames import union_all
 from pollhouse.schemas import PERCENT, PUBLISHED
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table
@@ -28,7 +29,7 @@ PENALTY = 10.0
 
 # No level or lean is further than this from the true minimiser.
 TOLERANCE = 1e-5
-# Bounds what is broadcast. It allows for a century of 40 parliaments with 100 parties each.
+# Bounds what is broadcast at once. It allows for a century of 40 parliaments with 100 parties each.
 MOST_LEVELS = 5_000_000
 _MOST_STEPS = 10_000
 
@@ -44,12 +45,46 @@ def result_cells(surveys: DataFrame) -> DataFrame:
     )
 
 
-def fit_leans(cells: DataFrame, penalty: float = PENALTY) -> DataFrame:
-    """The `lean` per institute and party. `cells` is read repeatedly."""
+def fit_leans(
+    cells: DataFrame, penalty: float = PENALTY, most_levels: int = MOST_LEVELS
+) -> DataFrame:
+    """The `lean` per institute and party. `cells` is read repeatedly.
+
+    Parties have no bearing on each other. Where they have more than `most_levels` between them, the
+    solver takes them in halves.
+    """
     sums = cells.groupBy(*_LEVEL).agg(F.sum("results").alias("n"), F.sum("total").alias("sum"))
-    levels = sums.limit(MOST_LEVELS + 1).toArrow().sort_by([(k, "ascending") for k in _LEVEL])
-    if levels.num_rows > MOST_LEVELS:
-        raise ValueError(f"Over {MOST_LEVELS} levels; look for stray ids, or fit party by party")
+    levels = sums.limit(most_levels + 1).toArrow()
+    if levels.num_rows <= most_levels:
+        return _fit_together(cells, levels.sort_by([(k, "ascending") for k in _LEVEL]), penalty)
+
+    party = F.col("party_id")
+    extent = F.min(party), F.percentile_approx(party, 0.5), F.max(party)
+    least, middle, most = sums.agg(*extent).first()
+    if least == most:
+        raise ValueError(f"Party {least} has over {most_levels} levels; look for stray ids")
+    is_lower = party <= max(least, min(middle, most - 1))
+    halves = cells.where(is_lower), cells.where(~is_lower)
+    return union_all(materialize(fit_leans(half, penalty, most_levels)) for half in halves)
+
+
+def adjusted_levels(cells: DataFrame, leans: DataFrame) -> DataFrame:
+    """Per series and month, the plain mean and the level that remains without the leans."""
+    results = F.sum("results")
+    return (
+        cells.join(leans, _HOUSE)
+        .groupBy(*_LEVEL)
+        .agg(
+            results.alias("survey_count"),
+            (F.sum("total") / results).alias("mean_percent"),
+            (F.sum(F.col("total") - F.col("results") * F.col("lean")) / results).alias(
+                "adjusted_percent"
+            ),
+        )
+    )
+
+
+def _fit_together(cells: DataFrame, levels: pa.Table, penalty: float) -> DataFrame:
     numbers = levels.select(_LEVEL).append_column("level", [np.arange(levels.num_rows)])
     numbered = cells.join(F.broadcast(cells.sparkSession.createDataFrame(numbers)), _LEVEL)
     houses = materialize(
@@ -62,19 +97,21 @@ def fit_leans(cells: DataFrame, penalty: float = PENALTY) -> DataFrame:
         )
     )
 
-    def leaning(values: np.ndarray, houses: DataFrame) -> np.ndarray:
-        """Per level, the sum of its results' leans, if the levels had these values."""
-        parts = houses.mapInArrow(partial(_lean_sums, values), "level bigint, leans double")
-        level, leans = parts.groupBy("level").sum("leans").toArrow().columns
-        return np.bincount(level.to_numpy(), leans.to_numpy(), len(values))
-
     counts, unobserved = levels["n"].to_numpy(), houses.withColumn("total", F.lit(0.0))
-    solved = _solve(
-        lambda values: counts * values + leaning(values, unobserved),
-        levels["sum"].to_numpy() - leaning(np.zeros(len(counts)), houses),
-        counts,
-        np.unique(levels["party_id"].to_numpy(), return_inverse=True)[1],
-    )
+
+    def per_level(parts: DataFrame, *terms: Column | str) -> list[np.ndarray]:
+        level, *sums = parts.groupBy("level").agg(*map(F.sum, terms)).toArrow().columns
+        return [np.bincount(level.to_numpy(), column.to_numpy(), len(counts)) for column in sums]
+
+    def apply(values: np.ndarray) -> np.ndarray:
+        parts = unobserved.mapInArrow(partial(_lean_sums, values), "level bigint, leans double")
+        return counts * values + per_level(parts, "leans")[0]
+
+    share = F.col("results") / F.col("weight")
+    all_cells = houses.select("weight", "total", F.inline("cells"))
+    margin, explained = per_level(all_cells, share * penalty, share * F.col("total"))
+    party = np.unique(levels["party_id"].to_numpy(), return_inverse=True)[1]
+    solved = _solve(apply, levels["sum"].to_numpy() - explained, margin, counts, party)
 
     def with_leans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,39 +120,23 @@ def fit_leans(cells: DataFrame, penalty: float = PENALTY) -> DataFrame:
     return houses.mapInArrow(with_leans, "institute_id bigint, party_id bigint, lean double")
 
 
-def adjusted_levels(cells: DataFrame, leans: DataFrame) -> DataFrame:
-    """Per series and month, the plain mean and the level that remains without the leans."""
-    results = F.sum("results")
-    return (
-        cells.join(leans, _HOUSE)
-        .groupBy(*_LEVEL)
-        .agg(
-            results.alias("survey_count"),
-            (F.sum("total") / results).alias("mean_percent"),
-            (F.sum(F.col("total") - F.col("results") * F.col("lean")) / results).alias(
-                "adjusted_percent"
-            ),
-        )
-    )
-
-
 def _solve(
     apply: Callable[[np.ndarray], np.ndarray],
     target: np.ndarray,
+    margin: np.ndarray,
     scale: np.ndarray,
     party: np.ndarray,
 ) -> np.ndarray:
     """Conjugate gradients for all parties at once, each with step lengths of its own.
 
-    The system's diagonal dominates each row by the row's sum. No value is therefore further off
-    than the largest ratio of a residual to that margin.
+    The system's diagonal dominates each row by the row's sum, its `margin`. No value is therefore
+    further off than the largest ratio of a residual to that margin.
     """
 
     def ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
         above, below = np.bincount(party, above), np.bincount(party, below)
         return np.divide(above, below, out=np.zeros(len(above)), where=below > 0)[party]
 
-    margin = apply(np.ones(len(target)))
     values = ratio(target, margin)
     residual = target - values * margin
     direction = residual / scale

@@ -60,6 +60,27 @@ class TestHouseAdjustment:
         _, leans = solve_directly(awkward_dir)
         assert {row[:2]: row[2] for row in found} == pytest.approx(leans, abs=1e-5)
 
+    def test_parties_with_too_many_levels_between_them_are_fitted_in_halves(self, spark):
+        parties = (-5, 0, 2**62 + 1)
+        rows = [
+            (1, party, date(2024, month, 1), institute, 1, 20.0 + month + 6 * institute)
+            for party in parties
+            for month in (1, 2)
+            for institute in (-1, 1)
+        ]
+        cells = spark.createDataFrame(
+            rows,
+            "parliament_id long, party_id long, publish_month date, institute_id long, "
+            "results long, total double",
+        )
+        # Two results that are 6 off, against a penalty of 10, give a lean of 12 / 12.
+        expected = {(institute, party): institute for party in parties for institute in (-1, 1)}
+        found = rows_of(house_adjustment.fit_leans(cells, most_levels=4))
+        assert len(found) == len(expected)
+        assert {row[:2]: row[2] for row in found} == pytest.approx(expected, abs=1e-5)
+        with pytest.raises(ValueError, match="Party 0 has over 1 levels"):
+            house_adjustment.fit_leans(cells.where("party_id = 0"), most_levels=1)
+
 
 class TestForecast:
     @pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])
