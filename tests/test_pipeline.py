@@ -1,5 +1,6 @@
 """What the land, load and transform jobs write, and how they behave when run again or stopped."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -213,7 +214,7 @@ class TestDailyRun:
         records = [
             (path.parent.name, json.loads(line))
             for path in files_below(lake.curated)
-            for line in path.read_text().splitlines()
+            for line in gzip.decompress(path.read_bytes()).decode().splitlines()
         ]
         assert sorted(folder for folder, _ in records) == [f"segment={at}" for at in "11223"]
         assert all(list(record) == ENRICHED.names for _, record in records)
