@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from pollhouse import scratch
 from pollhouse.queries import QUERIES
 from tests.support import files_below, result, write_tables
 
@@ -55,3 +56,16 @@ def test_segments_are_compressed_and_written_without_a_sort(spark, polls, tmp_pa
     assert records.count() == ROWS
     assert stored_bytes(tmp_path / "curated") < MOST_BYTES
     assert plans and not any(") Sort" in plan for plan in plans)
+
+
+def test_the_export_keeps_no_second_plain_copy(spark, polls, tmp_path, monkeypatch):
+    give_up, sizes = scratch._give_up, []
+
+    def measure_and_give_up(spark, folder):
+        sizes.append(stored_bytes(folder.removeprefix("file:")))
+        give_up(spark, folder)
+
+    monkeypatch.setattr(scratch, "_give_up", measure_and_give_up)
+    listed = QUERIES["export_named_json_arrays"](spark, polls, str(tmp_path)).collect()
+    assert sum(row.record_count for row in listed) == ROWS
+    assert 0 < sum(sizes) < MOST_BYTES
