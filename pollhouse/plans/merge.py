@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import distinct_matches, narrowed_to, union_all
+from pollhouse.operators.frames import by_survey, distinct_matches, narrowed_to, union_all
 from pollhouse.plans.curated import read_names, segment_records
 from pollhouse.plans.entries import (
     check_entries,
@@ -186,8 +186,9 @@ def refresh_changed_segments(
     """Curate the fact table, then rewrite only the segments that the landed surveys change."""
     curated = Lake.at(spark, out_dir).curated
     names = read_names(spark, data_dir)
+    distinct = by_survey(read_table(spark, data_dir, "surveys")).distinct()
     # Stored in order of parliament, so that rewriting a segment skips the rows of the others.
-    stored = read_table(spark, data_dir, "surveys").distinct().sortWithinPartitions("parliament_id")
+    stored = distinct.sortWithinPartitions("parliament_id", *RESULT_KEY)
     results, landed = run_together(
         spark, [lambda: materialize(stored), lambda: _landed_surveys(spark, data_dir)]
     )

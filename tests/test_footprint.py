@@ -1,13 +1,16 @@
 """How much the jobs write, shuffle and hold in memory. The surveys are made up for these tests."""
 
+import re
 from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
 
 from pollhouse import scratch
+from pollhouse.operators import frames
 from pollhouse.queries import QUERIES
-from tests.support import files_below, result, write_tables
+from pollhouse.schemas import PERCENT
+from tests.support import files_below, landed_file, result, settings, survey_entry, write_tables
 
 SURVEYS, PARTIES = 400, 10
 ROWS = SURVEYS * PARTIES
@@ -29,9 +32,18 @@ def polls(tmp_path_factory) -> str:
         surveys=[row for survey in range(SURVEYS) for row in rows_of_survey(survey)],
         parliaments=[(1, "North", "N", None), (2, "South", "S", None)],
         parties=[(party, f"Party {party}", "P") for party in range(PARTIES)],
+        landing_files=[landed_file(1, "surveys", {"0": survey_entry({"1": 30, "77": 5})})],
     )
 
 
+@pytest.fixture
+def ten_tasks(spark, monkeypatch):
+    """The results are enough for ten tasks, and nothing is broadcast."""
+    monkeypatch.setattr(frames, "TASK_ROWS", ROWS // 10, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def stored_bytes(folder) -> int:
     return sum(path.stat().st_size for path in files_below(folder))
 
@@ -50,6 +62,13 @@ def plans_run(spark):
     plans += [each.physicalPlanDescription() for each in executions() if each.executionId() > last]
 
 
+def shuffles_of(column: str, plans: list[str]) -> set[str]:
+    """The keys and the number of partitions of each hash shuffle that carries the column."""
+    text = re.sub(r"#\d+L?", "", "\n".join(plans))
+    found = re.findall(r"Exchange\nInput \S+ \[(.*)\]\nArguments: hashpartitioning\((.*)\), ", text)
+    return {keys for columns, keys in found if column in columns.split(", ")}
+
+
 def test_segments_are_compressed_and_written_without_a_sort(spark, polls, tmp_path):
     with plans_run(spark) as plans:
         records = QUERIES["curate_by_parliament"](spark, polls, str(tmp_path))
@@ -69,3 +88,12 @@ def test_the_export_keeps_no_second_plain_copy(spark, polls, tmp_path, monkeypat
     listed = QUERIES["export_named_json_arrays"](spark, polls, str(tmp_path)).collect()
     assert sum(row.record_count for row in listed) == ROWS
     assert 0 < sum(sizes) < MOST_BYTES
+
+
+@pytest.mark.usefixtures("ten_tasks")
+def test_a_refresh_of_segments_keeps_surveys_together(spark, polls, tmp_path):
+    with plans_run(spark) as plans:
+        changes = QUERIES["refresh_changed_segments"](spark, polls, str(tmp_path)).collect()
+    assert sorted(changes) == [(1, 2000, 1992, 2, 10, True), (2, 2000, 2000, 0, 0, False)]
+    assert "survey_id, 10" in shuffles_of(PERCENT, plans)
+    assert stored_bytes(tmp_path / "curated") < MOST_BYTES
