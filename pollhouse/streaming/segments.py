@@ -6,9 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pollhouse.lake import Lake
 from pollhouse.plans.curated import named_results, read_names
-from pollhouse.session import run_together
+from pollhouse.session import open_files, run_together
 from pollhouse.sources import storage
-from pollhouse.sources.segments import EXPLICIT_NULLS, SEGMENT, read_segments, with_segment
+from pollhouse.sources.segments import (
+    OPEN_TEXT_FILES,
+    PART_OPTIONS,
+    SEGMENT,
+    read_segments,
+    with_segment,
+)
 from pollhouse.streaming.job import StreamJob
 from pollhouse.streaming.repeats import SeenResults
 
@@ -41,8 +47,9 @@ class CurateSegments(StreamJob):
     def _add(self, results: DataFrame, number: int) -> None:
         records = with_segment(named_results(results, *self._names))
         writer = records.withColumn("batch", F.lit(number)).write.partitionBy(SEGMENT, "batch")
-        writer = writer.options(partitionOverwriteMode="dynamic", **EXPLICIT_NULLS)
-        writer.json(self.lake.curated, mode="overwrite")
+        writer = writer.options(partitionOverwriteMode="dynamic", **PART_OPTIONS)
+        with open_files(self.spark, OPEN_TEXT_FILES):
+            writer.json(self.lake.curated, mode="overwrite")
 
 
 def stream_curate_segments(

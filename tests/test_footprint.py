@@ -97,3 +97,11 @@ def test_a_refresh_of_segments_keeps_surveys_together(spark, polls, tmp_path):
     assert sorted(changes) == [(1, 2000, 1992, 2, 10, True), (2, 2000, 2000, 0, 0, False)]
     assert "survey_id, 10" in shuffles_of(PERCENT, plans)
     assert stored_bytes(tmp_path / "curated") < MOST_BYTES
+
+
+def test_streamed_segments_are_compressed_and_shuffled_only_by_survey(spark, polls, tmp_path):
+    with plans_run(spark) as plans:
+        records = QUERIES["stream_curate_segments"](spark, polls, str(tmp_path))
+    assert records.count() == ROWS
+    assert 0 < stored_bytes(tmp_path / "streams/curate_segments/curated") < MOST_BYTES
+    assert shuffles_of(PERCENT, plans) == {"survey_id, 4"}

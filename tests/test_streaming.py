@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and batches that run twice."""
 
+import gzip
 import json
 import os
 import shutil
@@ -199,4 +200,4 @@ def test_a_result_is_curated_once_however_often_it_arrives(spark, awkward_dir, i
     assert inbox.take_in(job, [undated, result(2, 1, 5.0)], "survey_id") == [(1,), (2,)]
     for path in files_below(job.lake.curated):
         assert path.parent.parent.name == "segment=1"
-        assert list(json.loads(path.read_text())) == ENRICHED.names
+        assert list(json.loads(gzip.decompress(path.read_bytes()))) == ENRICHED.names
