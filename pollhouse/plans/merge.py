@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import by_survey, distinct_matches, narrowed_to, union_all
+from pollhouse.operators.frames import by_survey, narrowed_to, union_all
 from pollhouse.plans.curated import read_names, segment_records
 from pollhouse.plans.entries import (
     check_entries,
@@ -76,18 +76,24 @@ def merge_members(table: MergeableTable, dimension: Dimension, landed: DataFrame
 
 def reconcile(surveys: DataFrame, landed: DataFrame) -> DataFrame:
     """Per landed survey, how its parties compare with the fact table, and the survey's status."""
-    values = F.struct(PERCENT, *SURVEY_HEADER)
-    new = result_rows(landed).select(*RESULT_KEY, values.alias("new"))
-    old = distinct_matches(surveys, landed, "survey_id").select(*RESULT_KEY, values.alias("old"))
-    counts = (
-        new.join(old, RESULT_KEY, "full")
-        .groupBy("survey_id")
-        .agg(
-            F.count_if(F.col("old").isNull()).alias("only_landed"),
-            F.count_if(F.col("new").isNull()).alias("only_trusted"),
-            F.count_if(F.col("new") != F.col("old")).alias("differing"),
-            F.count_if(F.col("new") == F.col("old")).alias("matching"),
-        )
+    old, new = F.col("old"), F.col("new")
+    stored = by_survey(surveys).distinct()
+    stored = stored.select(*RESULT_KEY, F.struct(PERCENT, *SURVEY_HEADER).alias("old"))
+    # An entry is shuffled as one row, and each stored result looks up its party in it.
+    percent = F.try_element_at(F.map_from_entries("results"), "party_id")
+    paired = landed.join(stored.hint("merge"), "survey_id", "left").withColumn(
+        "new", F.when(percent.isNotNull(), F.struct(percent.alias(PERCENT), *SURVEY_HEADER))
+    )
+    per_party = paired.groupBy(*RESULT_KEY).agg(
+        F.max(F.array_size("results")).alias("landed"),
+        F.count_if(old.isNotNull() & new.isNull()).alias("only_trusted"),
+        F.count_if(new != old).alias("differing"),
+        F.count_if(new == old).alias("matching"),
+    )
+    on_both_sides = F.count_if(F.col("differing") + F.col("matching") > 0)
+    counts = per_party.groupBy("survey_id").agg(
+        (F.zeroifnull(F.max("landed")) - on_both_sides).alias("only_landed"),
+        *(F.sum(name).alias(name) for name in ("only_trusted", "differing", "matching")),
     )
     only_landed, only_trusted = F.col("only_landed"), F.col("only_trusted")
     shared = F.col("differing") + F.col("matching")
@@ -98,8 +104,7 @@ def reconcile(surveys: DataFrame, landed: DataFrame) -> DataFrame:
         .when(F.col("differing") + only_landed + only_trusted == 0, "same")
         .otherwise("changed")
     )
-    every_survey = landed.select("survey_id").join(counts, "survey_id", "left").fillna(0)
-    return every_survey.withColumn("status", status)
+    return counts.withColumn("status", status)
 
 
 def segment_changes(results: DataFrame, landed: DataFrame, parliaments: DataFrame) -> DataFrame:

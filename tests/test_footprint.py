@@ -105,3 +105,11 @@ def test_streamed_segments_are_compressed_and_shuffled_only_by_survey(spark, pol
     assert records.count() == ROWS
     assert 0 < stored_bytes(tmp_path / "streams/curate_segments/curated") < MOST_BYTES
     assert shuffles_of(PERCENT, plans) == {"survey_id, 4"}
+
+
+@pytest.mark.usefixtures("ten_tasks")
+def test_reconciling_shuffles_the_results_once(spark, polls):
+    compared = QUERIES["reconcile_landing_with_trusted"](spark, polls)
+    with plans_run(spark) as plans:
+        assert compared.collect() == [(0, 1, 9, 1, 0, "changed")]
+    assert shuffles_of("survey_id", plans) == {"survey_id, 10"}
