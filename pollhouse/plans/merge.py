@@ -154,11 +154,11 @@ def upsert_survey_results(
 ) -> DataFrame:
     """Store the fact table, merge the landed surveys into it, and return the merged table."""
     table = fact_table(spark, Lake.at(spark, out_dir).folder("merged/surveys"))
-    start = read_table(spark, data_dir, "surveys").distinct()
+    start = read_table(spark, data_dir, "surveys").withColumn("file_id", F.lit(None).cast("bigint"))
     _, landed = run_together(
         spark,
         [
-            lambda: table.overwrite(start.withColumn("file_id", F.lit(None).cast("bigint"))),
+            lambda: table.overwrite_distinct(start, RESULT_KEY),
             lambda: _landed_surveys(spark, data_dir),
         ],
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pollhouse.operators.frames import no_rows
+from pollhouse.operators.frames import no_rows, tasks_for
 from pollhouse.sources import storage
 
 # Smaller files are not searched but rewritten by every merge, which keeps them from piling up.
@@ -54,7 +54,14 @@ class MergeableTable:
         return self._read(self._files_in_range(rows, live) | _small(live))
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._commit(len(self._manifests), self._write(rows))
+        self._commit(len(self._manifests), self._write(self._laid_out(rows)))
+
+    def overwrite_distinct(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store each distinct row, in order of `keys`. One shuffle lays out and finds repeats."""
+        version, order = len(self._manifests), ["_cluster", *keys]
+        rows = rows.select(self._clustering.alias("_cluster"), *self.schema.names)
+        distinct = rows.repartitionByRange(tasks_for(rows), *order).distinct()
+        self._commit(version, self._write(distinct.sortWithinPartitions(*order).drop("_cluster")))
 
     def merge(
         self,
@@ -73,7 +80,7 @@ class MergeableTable:
         if touched and keys:
             touched = self._files_holding(changes.select(*keys).distinct(), touched)
         touched |= _small(live)
-        written = self._write(combine(self._read(touched)))
+        written = self._write(self._laid_out(combine(self._read(touched))))
         self._commit(version, {file: live[file] for file in live.keys() - touched} | written)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -128,11 +135,19 @@ class MergeableTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> Files:
-        fresh = storage.own_folder(f"{self.folder}/data")
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
         # Small clusters are gathered into few files, and the hash spreads a large one over many.
-        rows.repartitionByRange(self._clustering, F.hash(*rows.columns)).write.parquet(fresh)
+        return rows.repartitionByRange(self._clustering, F.hash(*rows.columns))
+
+    def _laid_out_once_each(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(self._clustering.alias("_cluster"), *self.schema.names)
+        distinct = rows.repartitionByRange(tasks_for(rows), *rows.columns).distinct()
+        return distinct.sortWithinPartitions(*rows.columns).drop("_cluster")
+
+    def _write(self, rows: DataFrame) -> Files:
+        fresh = storage.own_folder(f"{self.folder}/data")
+        rows.write.parquet(fresh)
         sizes = storage.file_sizes(self.spark, fresh)
         path_of = {name: f"data/{basename(fresh)}/{name}" for name in sizes}
         files = {path_of[name]: [size] for name, size in sizes.items()}

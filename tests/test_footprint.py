@@ -113,3 +113,12 @@ def test_reconciling_shuffles_the_results_once(spark, polls):
     with plans_run(spark) as plans:
         assert compared.collect() == [(0, 1, 9, 1, 0, "changed")]
     assert shuffles_of("survey_id", plans) == {"survey_id, 10"}
+
+
+@pytest.mark.usefixtures("ten_tasks")
+def test_storing_the_fact_table_needs_no_shuffle_just_for_repeats(spark, polls):
+    with plans_run(spark) as plans:
+        merged = QUERIES["upsert_survey_results"](spark, polls)
+    assert merged.count() == ROWS - PARTIES + 2
+    reading = [plan for plan in plans if "surveys.parquet" in plan]
+    assert reading and shuffles_of(PERCENT, reading) == set()
