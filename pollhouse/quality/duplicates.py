@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollhouse.operators.components import component_roots
-from pollhouse.operators.frames import filled
+from pollhouse.operators.frames import by_survey, filled
 from pollhouse.schemas import ENDED, PERCENT, RESULT_KEY, SIZE, STARTED
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table
@@ -21,7 +21,7 @@ SHORTEST_NAME_WITH_TYPO = 8
 def republished(surveys: DataFrame) -> DataFrame:
     """The `equal_surveys` among the rows that say who asked what, when, and with what result."""
     required = "institute_id", "parliament_id", STARTED, ENDED, PERCENT
-    return equal_surveys(surveys.where(filled(*required)))
+    return equal_surveys(by_survey(surveys.where(filled(*required))))
 
 
 def equal_surveys(surveys: DataFrame) -> DataFrame:
