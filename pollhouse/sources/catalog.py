@@ -8,11 +8,15 @@ from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollhouse.session import open_files
 from pollhouse.sources import storage
 
 # Readers that began before a refresh can go on until so many versions have followed theirs.
 KEPT_VERSIONS = 2
 
+# Few, since each open Parquet file buffers a row group.
+_OPEN_FILES = 16
+
 
 def replace_catalog_table(
     rows: DataFrame, schema: str, table: str, folder: str, partition_by: str | None = None
@@ -26,7 +30,8 @@ def replace_catalog_table(
     versions = f"{folder}/{table}/versions"
     version = storage.own_folder(versions)
     try:
-        rows.write.parquet(version, partitionBy=partition_by)
+        with open_files(spark, _OPEN_FILES):
+            rows.write.parquet(version, partitionBy=partition_by)
     except Exception:
         storage.discard(spark, version)
         raise

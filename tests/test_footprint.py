@@ -164,3 +164,13 @@ def test_a_run_with_arrays_needs_little_scratch_space(spark, fetched, tmp_path,
     assert sum(row.exported_count for row in trend) == ROWS
     assert 0 < sum(scratch_sizes) < MOST_BYTES
     assert stored_bytes(tmp_path / "curated") < MOST_BYTES
+
+
+@pytest.mark.usefixtures("ten_tasks")
+def test_the_wide_table_meets_growing_dimensions_while_its_rows_are_narrow(spark, polls):
+    with plans_run(spark) as plans:
+        wide = QUERIES["build_wide_olap_table"](spark, polls)
+    assert wide.count() == ROWS
+    assert "survey_id, 10" in shuffles_of(PERCENT, plans)
+    assert not {"institute_id, 4", "tasker_id, 4"} & shuffles_of("parliament_name", plans)
+    assert not any(re.search(r"publish_year#\d+ ASC", plan) for plan in plans)
