@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollhouse.operators.frames import filled, union_all
+from pollhouse.operators.frames import by_survey, filled, union_all
 from pollhouse.operators.star import unused_members
 from pollhouse.schemas import (
     DIMENSIONS,
@@ -52,7 +52,8 @@ def plausibility_findings(surveys: DataFrame) -> DataFrame:
         "period_reversed": F.col(STARTED) > F.col(ENDED),
         "published_early": F.col(PUBLISHED) < F.col(ENDED),
     }
-    rows = surveys.withColumns(row_rules).groupBy(*RESULT_KEY, PERCENT, *row_rules).count()
+    flagged = by_survey(surveys.withColumns(row_rules))
+    rows = flagged.groupBy(*RESULT_KEY, PERCENT, *row_rules).count()
     total_is_off = ~F.round(F.sum(PERCENT), 6).between(*PLAUSIBLE_TOTALS)
     per_survey = rows.groupBy("survey_id").agg(
         *(F.count_if(rule).alias(rule) for rule in row_rules),

@@ -174,3 +174,10 @@ def test_the_wide_table_meets_growing_dimensions_while_its_rows_are_narrow(spark
     assert "survey_id, 10" in shuffles_of(PERCENT, plans)
     assert not {"institute_id, 4", "tasker_id, 4"} & shuffles_of("parliament_name", plans)
     assert not any(re.search(r"publish_year#\d+ ASC", plan) for plan in plans)
+
+
+@pytest.mark.usefixtures("ten_tasks")
+def test_the_audit_takes_more_tasks_for_more_results(spark, polls):
+    with plans_run(spark) as plans:
+        assert QUERIES["audit_survey_plausibility"](spark, polls).collect() == []
+    assert shuffles_of("survey_id", plans) == {"survey_id, 10"}
