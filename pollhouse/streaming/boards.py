@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from pollhouse.analytics.results import SERIES, sized_results, valid_results
 from pollhouse.functions.periods import days_between, month_start, week_start
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import filled, union_all
+from pollhouse.operators.frames import by_survey, filled, union_all
 from pollhouse.schemas import PERCENT, PUBLISHED, SIZE, SURVEYS, schema_of
 from pollhouse.scratch import materialize
 from pollhouse.session import run_together
@@ -109,7 +109,7 @@ class LatestResults(StreamJob):
         return self.table.read().drop("previous_survey_id", "previous_publish_date")
 
     def _merge(self, batch: DataFrame, _: int) -> None:
-        arrived = materialize(self._board(batch.distinct()), self.spark)
+        arrived = materialize(self._board(by_survey(batch).distinct()), self.spark)
 
         def updated(stored: DataFrame) -> DataFrame:
             return self._board(self._results_on(stored.unionByName(arrived)))

@@ -181,3 +181,16 @@ def test_the_audit_takes_more_tasks_for_more_results(spark, polls):
     with plans_run(spark) as plans:
         assert QUERIES["audit_survey_plausibility"](spark, polls).collect() == []
     assert shuffles_of("survey_id", plans) == {"survey_id, 10"}
+
+
+def assert_no_task_holds_a_whole_split(spark, polls, monkeypatch, name):
+    monkeypatch.setattr(frames, "TASK_ROWS", ROWS // 16, raising=False)
+    with plans_run(spark) as plans:
+        QUERIES[name](spark, polls)
+    (dealing,) = [plan for plan in plans if "surveys.parquet" in plan]
+    assert ") Sort" not in dealing
+    assert "survey_id, 6" in shuffles_of(PERCENT, plans)
+
+
+def test_the_board_takes_more_tasks_for_larger_batches(spark, polls, monkeypatch):
+    assert_no_task_holds_a_whole_split(spark, polls, monkeypatch, "stream_latest_results")
