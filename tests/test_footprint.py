@@ -194,3 +194,7 @@ def assert_no_task_holds_a_whole_split(spark, polls, monkeypatch, name):
 
 def test_the_board_takes_more_tasks_for_larger_batches(spark, polls, monkeypatch):
     assert_no_task_holds_a_whole_split(spark, polls, monkeypatch, "stream_latest_results")
+
+
+def test_the_trend_takes_more_tasks_for_larger_batches(spark, polls, monkeypatch):
+    assert_no_task_holds_a_whole_split(spark, polls, monkeypatch, "stream_weekly_trend")
