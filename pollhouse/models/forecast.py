@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollhouse.analytics.results import SERIES, distinct_results, settled
+from pollhouse.analytics.results import SERIES, settled, valid_results
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import filled, salted_join
+from pollhouse.operators.frames import by_survey, filled, salted_join
 from pollhouse.schemas import PERCENT, PUBLISHED, RESULT_KEY
 from pollhouse.scratch import materialize
 from pollhouse.sources.tables import read_table, replace_table
@@ -35,17 +35,20 @@ RIDGE = 1.0
 
 def forecast(surveys: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Each result from `cutoff` on whose series has history, with a baseline and a prediction."""
-    results = materialize(
-        distinct_results(surveys, "parliament_id", PUBLISHED, also=["institute_id"])
-    )
+    valid = valid_results(surveys, "parliament_id", PUBLISHED, also=["institute_id"])
+    results = materialize(by_survey(valid).distinct())
     is_past = F.col(PUBLISHED) < F.lit(cutoff)
     averages = materialize(_earlier_averages(results, is_past))
-    rows = materialize(salted_join(results, averages, [*SERIES, PUBLISHED], "results", "survey_id"))
+
+    # The averages are far larger than a result. They join last, so no result is moved with them.
+    def with_averages(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, averages, [*SERIES, PUBLISHED], "results", "survey_id")
 
     house = ["institute_id", "party_id"]
     surprise = F.col(PERCENT) - F.col(_ANCHOR)
     leans = (
-        rows.where(is_past)
+        with_averages(results)
+        .where(is_past)
         .groupBy(*house)
         .agg(F.sum(surprise).alias("surprises"), F.count("*").alias("seen"))
     )
@@ -55,7 +58,7 @@ def forecast(surveys: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     others = [name for name in averages.columns if name.startswith("mean_") and name != _ANCHOR]
     features = [F.coalesce(lean, F.lit(0.0)), *(F.col(name) - F.col(_ANCHOR) for name in others)]
 
-    rows = rows.join(materialize(leans), house, "left")
+    rows = with_averages(results.join(materialize(leans), house, "left"))
     weights = _fit_ridge(rows.where(is_past), features, surprise)
     predicted = F.col(_ANCHOR) + sum(feature * weight for feature, weight in zip(features, weights))
     return rows.where(~is_past).select(
@@ -127,7 +130,7 @@ def forecast_survey_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Predict the results published since the cut-off, and report how well that went."""
-    predictions = forecast(read_table(spark, data_dir, "surveys"))
+    predictions = materialize(forecast(read_table(spark, data_dir, "surveys")))
     folder = Lake.at(spark, out_dir).folder("models/forecast_errors")
     log.info("Forecast: %s", replace_table(forecast_errors(predictions), folder).first())
     return predictions

@@ -198,3 +198,12 @@ def test_the_board_takes_more_tasks_for_larger_batches(spark, polls, monkeypatch
 
 def test_the_trend_takes_more_tasks_for_larger_batches(spark, polls, monkeypatch):
     assert_no_task_holds_a_whole_split(spark, polls, monkeypatch, "stream_weekly_trend")
+
+
+@pytest.mark.usefixtures("ten_tasks")
+def test_the_forecast_shuffles_no_result_together_with_its_averages(spark, polls):
+    with plans_run(spark) as plans:
+        assert not QUERIES["forecast_survey_results"](spark, polls).isEmpty()
+    shuffled = re.findall(r"Exchange\nInput \S+ \[(.*)\]", "\n".join(plans))
+    with_averages = [columns for columns in shuffled if "mean_25" in columns]
+    assert with_averages and not any(PERCENT in columns for columns in with_averages)
