@@ -207,3 +207,8 @@ def test_the_forecast_shuffles_no_result_together_with_its_averages(spark, polls
     shuffled = re.findall(r"Exchange\nInput \S+ \[(.*)\]", "\n".join(plans))
     with_averages = [columns for columns in shuffled if "mean_25" in columns]
     assert with_averages and not any(PERCENT in columns for columns in with_averages)
+
+
+def test_a_resumed_run_leaves_compressed_segments(spark, fetched, tmp_path):
+    assert QUERIES["resume_stopped_refresh"](spark, fetched, str(tmp_path)).count() == ROWS
+    assert stored_bytes(tmp_path / "curated") < MOST_BYTES
