@@ -5,6 +5,7 @@ members that they came with.
 """
 
 from collections.abc import Sequence
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,10 @@ from pyspark.sql.types import StringType
 
 from pollhouse.functions.json_values import allow_repeated_keys, json_text, object_members
 from pollhouse.lake import Lake
-from pollhouse.operators.frames import any_of, evaluate_once, spread
+from pollhouse.operators.frames import any_of, evaluate_once, no_rows, spread
 from pollhouse.plans.entries import UNREADABLE
 from pollhouse.schemas import API_SNAPSHOTS, ENTITIES, TRUSTED_TABLES, schema_of
-from pollhouse.scratch import materialize
-from pollhouse.session import run_together
+from pollhouse.sources import storage
 from pollhouse.sources.tables import read_spread, replace_table
 
 LANDED_DOCUMENTS = schema_of(
@@ -26,6 +26,9 @@ LANDED_DOCUMENTS = schema_of(
     entity=StringType(),
 )
 
+# The folder in which Spark puts the rows whose entity is null.
+_NO_ENTITY = "entity=__HIVE_DEFAULT_PARTITION__"
+
 
 def split_snapshots(snapshots: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Per snapshot, either `documents`, a map from entity to JSON text, or a `reason` to reject it.
@@ -70,20 +73,33 @@ def _document(entity: str) -> Column:
 def land(
     snapshots: DataFrame, landing: str, quarantine: str, entities: Sequence[str] = ENTITIES
 ) -> DataFrame:
-    """Replace the landing folder and the list of rejected snapshots; return what was landed."""
-    split = materialize(split_snapshots(snapshots, entities))
-    documents = split.select(
-        "snapshot_id", "fetched_at", F.explode("documents").alias("entity", "document")
-    )
-    rejected = split.where(F.col("reason").isNotNull()).drop("documents")
-    landed, _ = run_together(
-        snapshots.sparkSession,
-        [
-            lambda: replace_table(documents, landing, partition_by="entity"),
-            lambda: replace_table(rejected, quarantine),
-        ],
-    )
-    return landed
+    """Replace the landing folder and the list of rejected snapshots; return what was landed.
+
+    The documents are written once, to a draft beside the landing folder, and then moved into it.
+    Until all responses have been read, the landing folder stays as it was.
+    """
+    spark = snapshots.sparkSession
+    texts = _texts_by_entity(split_snapshots(snapshots, entities))
+    draft = storage.own_folder(f"{dirname(storage.qualified(spark, landing))}/_drafts")
+    try:
+        texts.write.parquet(draft, partitionBy="entity")
+        unsplit = spark.read.schema(texts.schema).parquet(draft).where(F.isnull("entity"))
+        rejected = split_snapshots(unsplit.withColumnRenamed("document", "body"), entities)
+        replace_table(rejected.drop("documents"), quarantine)
+        replace_table(no_rows(spark, texts.schema), landing, partition_by="entity")
+        for name in storage.list_names(spark, draft):
+            if name != _NO_ENTITY:
+                storage.move(spark, f"{draft}/{name}", f"{landing}/{name}")
+    finally:
+        storage.discard(spark, draft)
+    return spark.read.schema(texts.schema).parquet(landing).select(*texts.columns)
+
+
+def _texts_by_entity(split: DataFrame) -> DataFrame:
+    """One row per document. A rejected snapshot has one without an entity, with its whole text."""
+    about = "snapshot_id", "fetched_at"
+    rows = split.select(*about, "raw", F.explode_outer("documents").alias("entity", "document"))
+    return rows.select(*about, "entity", F.coalesce("document", "raw").alias("document"))
 
 
 def read_landing(spark: SparkSession, lake: Lake) -> DataFrame:

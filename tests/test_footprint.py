@@ -102,6 +102,11 @@ def shuffles_of(column: str, plans: list[str]) -> set[str]:
     return {keys for columns, keys in found if column in columns.split(", ")}
 
 
+def writes_of_documents(plans: list[str]) -> list[str]:
+    reading = (plan for plan in plans if "Scan parquet" in plan)
+    return [plan for plan in reading if re.search(r"WriteFiles\nInput .*documents?#", plan)]
+
+
 def test_segments_are_compressed_and_written_without_a_sort(spark, polls, tmp_path):
     with plans_run(spark) as plans:
         records = QUERIES["curate_by_parliament"](spark, polls, str(tmp_path))
@@ -166,6 +171,14 @@ def test_a_run_with_arrays_needs_little_scratch_space(spark, fetched, tmp_path,
     assert stored_bytes(tmp_path / "curated") < MOST_BYTES
 
 
+def test_a_run_writes_each_document_once(spark, fetched, tmp_path):
+    with plans_run(spark) as plans:
+        trend = QUERIES["refresh_lake_for_analysts"](spark, fetched, str(tmp_path))
+    assert sum(row.exported_count for row in trend.collect()) == ROWS
+    assert len(writes_of_documents(plans)) == 1
+    assert {path.parent for path in tmp_path.rglob("entity=*")} == {tmp_path / "landing"}
+
+
 @pytest.mark.usefixtures("ten_tasks")
 def test_the_wide_table_meets_growing_dimensions_while_its_rows_are_narrow(spark, polls):
     with plans_run(spark) as plans:

@@ -127,6 +127,14 @@ class TestLand:
         assert sorted(rows_of(landed.select("snapshot_id", "key_count"))) == [(1, 7), (2, 1)]
         assert {path.parent.name for path in files_below(lake.landing)} == {"entity=surveys"}
 
+    def test_a_run_that_cannot_read_its_responses_keeps_the_documents(self, spark, responses, lake):
+        land_api_snapshots(spark, responses, lake.root)
+        stored = files_below(lake.root)
+        lost = read_table(spark, responses, "api_snapshots").where("raise_error('lost') IS NULL")
+        with pytest.raises(Exception, match="lost"):
+            DailyRun(lost, lake).land()
+        assert stored and files_below(lake.root) == stored
+
 
 class TestLoad:
     @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
