@@ -16,6 +16,7 @@ from pollhouse.lake import Lake
 from pollhouse.operators.frames import any_of, evaluate_once, no_rows, spread
 from pollhouse.plans.entries import UNREADABLE
 from pollhouse.schemas import API_SNAPSHOTS, ENTITIES, TRUSTED_TABLES, schema_of
+from pollhouse.session import open_files
 from pollhouse.sources import storage
 from pollhouse.sources.tables import read_spread, replace_table
 
@@ -82,7 +83,8 @@ def land(
     texts = _texts_by_entity(split_snapshots(snapshots, entities))
     draft = storage.own_folder(f"{dirname(storage.qualified(spark, landing))}/_drafts")
     try:
-        texts.write.parquet(draft, partitionBy="entity")
+        with open_files(spark, len(entities) + 2):
+            texts.write.parquet(draft, partitionBy="entity", compression="zstd")
         unsplit = spark.read.schema(texts.schema).parquet(draft).where(F.isnull("entity"))
         rejected = split_snapshots(unsplit.withColumnRenamed("document", "body"), entities)
         replace_table(rejected.drop("documents"), quarantine)

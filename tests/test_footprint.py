@@ -225,3 +225,13 @@ def test_the_forecast_shuffles_no_result_together_with_its_averages(spark, polls
 def test_a_resumed_run_leaves_compressed_segments(spark, fetched, tmp_path):
     assert QUERIES["resume_stopped_refresh"](spark, fetched, str(tmp_path)).count() == ROWS
     assert stored_bytes(tmp_path / "curated") < MOST_BYTES
+
+
+def test_a_resumed_run_lands_compressed_documents_without_a_sort(spark, fetched, tmp_path):
+    with plans_run(spark) as plans:
+        records = QUERIES["resume_stopped_refresh"](spark, fetched, str(tmp_path))
+    assert records.count() == ROWS
+    (landing,) = writes_of_documents(plans)
+    assert ") Sort" not in landing
+    plain = spark.read.parquet(f"{fetched}/api_snapshots.parquet").first().body
+    assert 0 < stored_bytes(tmp_path / "landing/entity=surveys") < len(plain) / 40
