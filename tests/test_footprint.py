@@ -8,9 +8,12 @@ from datetime import date, timedelta
 import pytest
 
 from pollhouse import scratch
+from pollhouse.lake import Lake
 from pollhouse.operators import frames
 from pollhouse.queries import QUERIES
 from pollhouse.schemas import ENTITIES, PERCENT
+from pollhouse.session import RECOMMENDED_SETTINGS
+from pollhouse.streaming.boards import WeeklyTrend
 from tests.support import (
     NOON,
     files_below,
@@ -213,6 +216,32 @@ def test_the_trend_takes_more_tasks_for_larger_batches(spark, polls, monkeypatch
     assert_no_task_holds_a_whole_split(spark, polls, monkeypatch, "stream_weekly_trend")
 
 
+def test_the_trend_takes_more_tasks_for_a_longer_history(spark, polls, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", ROWS // 10)
+    job, inbox = WeeklyTrend(spark, Lake(str(tmp_path))), str(tmp_path / "inbox")
+    late = write_tables(tmp_path / "late", surveys=[result(0, 1, 6.5), result(0, PARTIES, 1)])
+    for delivery in (polls, late):
+        spark.read.parquet(f"{delivery}/surveys.parquet").write.mode("append").parquet(inbox)
+        with plans_run(spark) as plans:
+            job.catch_up(inbox)
+    assert sum(row.survey_count for row in job.result().collect()) == 2 * (ROWS + 1)
+    assert shuffles_of("survey_id", plans) == {"survey_id, 11"}
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_the_trend_reads_small_splits_in_a_plain_session(spark, polls, tmp_path, monkeypatch):
+    setting, splits = "spark.sql.files.maxPartitionBytes", []
+    plain, inbox = spark.newSession(), str(tmp_path / "inbox")
+    plain.conf.unset(setting)
+    monkeypatch.setitem(RECOMMENDED_SETTINGS, setting, "64k")
+    job = WeeklyTrend(plain, Lake(str(tmp_path)))
+    monkeypatch.setattr(job, "_take_in", lambda rows, _: splits.append(rows.rdd.getNumPartitions()))
+    spark.read.parquet(f"{polls}/surveys.parquet").repartition(16).write.parquet(inbox)
+    job.catch_up(inbox)
+    assert splits == [16]
+    assert plain.conf.get(setting, None) is None
+
+
 @pytest.mark.usefixtures("ten_tasks")
 def test_the_forecast_shuffles_no_result_together_with_its_averages(spark, polls):
     with plans_run(spark) as plans:
